@@ -1,0 +1,64 @@
+"""Plain SQL statements of what the core queries return.
+
+Each ``sql/<name>.sql`` file states one relation over the landed tables
+(order_rows, catalog_docs, landing_files, task_runs) or over other relations
+of this folder, in portable SQL. They are an independent statement of the
+rules, used by the tests to check the DataFrame plans on any engine that can
+read the landed tables (the tests use DuckDB).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+# Relations each statement reads, besides the landed tables.
+DEPENDS = {
+    "parse_order_fields": (),
+    "resolve_order_layout": ("parse_order_fields",),
+    "typed_order_records": ("resolve_order_layout",),
+    "validate_order_rows": ("typed_order_records",),
+    "order_rejects": ("typed_order_records",),
+    "file_load_audit": ("typed_order_records",),
+    "route_landing_files": (),
+    "parse_catalog_docs": (),
+    "catalog_upsert_state": ("parse_catalog_docs",),
+    "stg_sales_orders": ("validate_order_rows",),
+    "stg_product_catalog": ("catalog_upsert_state",),
+    "dim_products": ("stg_product_catalog",),
+    "dim_stores": ("stg_sales_orders",),
+    "dim_customers": ("stg_sales_orders",),
+    "dim_date": ("stg_sales_orders",),
+    "fct_sales": ("stg_sales_orders",),
+    "fct_sales_with_city": ("stg_sales_orders",),
+    "sales_kpis": ("fct_sales",),
+    "revenue_by_category": ("fct_sales", "dim_products"),
+    "revenue_by_month": ("fct_sales", "dim_date"),
+    "revenue_by_city": ("fct_sales_with_city",),
+}
+
+
+def statement(name: str) -> str:
+    """The SQL text of one relation, without its dependencies."""
+    text = resources.files("retailstar.plans").joinpath("sql", f"{name}.sql").read_text()
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
+
+
+def reference_sql(name: str) -> str:
+    """A self-contained query for ``name``: its upstream relations as CTEs."""
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for d in DEPENDS[n]:
+            visit(d)
+        if n not in order:
+            order.append(n)
+
+    visit(name)
+    ctes = [f"{n} AS (\n{statement(n)}\n)" for n in order[:-1]]
+    body = statement(name)
+    return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
+
+
+def all_reference_sql() -> dict[str, str]:
+    """Self-contained SQL for every relation that is a query of its own."""
+    return {n: reference_sql(n) for n in DEPENDS if n != "typed_order_records"}
