@@ -7,7 +7,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.plans import catalog_bronze, gold, orders_bronze, quality, reports, silver
+from retailstar.plans import (
+    catalog_attributes,
+    catalog_bronze,
+    customers,
+    estimates,
+    forecast,
+    gold,
+    history,
+    orders_bronze,
+    propensity,
+    quality,
+    reports,
+    silver,
+    tasks,
+)
 from retailstar.sources.landing import route_landing_files as _route
 from retailstar.sources.tables import read_source
 
@@ -249,3 +263,114 @@ def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return o.select(F.lit("raw_sales_orders").alias("table_name"), "row_count").unionByName(
         c.select(F.lit("raw_product_catalog").alias("table_name"), "row_count")
     )
+
+
+# ---- history -------------------------------------------------------------
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions, files, load period and statuses of every order."""
+    bronze = validate_order_rows(spark, data_dir)
+    return history.order_version_history(bronze, silver.stg_sales_orders(bronze))
+
+
+def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order versions loaded more than seven days after the sale."""
+    return history.late_arriving_orders(stg_sales_orders(spark, data_dir))
+
+
+def price_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders sold at a price other than the current catalog price."""
+    return history.price_mismatch_orders(fct_sales(spark, data_dir), dim_products(spark, data_dir))
+
+
+def total_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose total is not quantity times unit price."""
+    return history.total_mismatch_orders(fct_sales(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog price periods of every product."""
+    return history.product_price_history(parse_catalog_docs(spark, data_dir))
+
+
+def store_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of the city and province shown for each store."""
+    return history.store_city_history(validate_order_rows(spark, data_dir))
+
+
+# ---- customers -----------------------------------------------------------
+def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue, units, purchase period and stores per customer."""
+    return customers.customer_purchase_summary(fct_sales(spark, data_dir))
+
+
+def repeat_customer_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's customers who bought in an earlier month."""
+    return customers.repeat_customer_rate_by_month(fct_sales(spark, data_dir))
+
+
+def monthly_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention by first-purchase month."""
+    return customers.monthly_customer_cohorts(fct_sales(spark, data_dir))
+
+
+def store_city_grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct shipping locations per store."""
+    return customers.store_city_grain_profile(fct_sales_with_city(spark, data_dir))
+
+
+def customer_city_grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct shipping locations per customer."""
+    return customers.customer_city_grain_profile(fct_sales_with_city(spark, data_dir))
+
+
+# ---- run log -------------------------------------------------------------
+def recent_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest task's runs in the two hours up to its latest schedule."""
+    return tasks.recent_task_runs(_task_runs(spark, data_dir))
+
+
+def task_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run outcomes, failure rate, last success and last error per task."""
+    return tasks.task_failure_summary(_task_runs(spark, data_dir))
+
+
+# ---- catalog attributes --------------------------------------------------
+def product_attributes_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current product attribute with its value and JSON type."""
+    return catalog_attributes.product_attributes_long(stg_product_catalog(spark, data_dir))
+
+
+def catalog_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute keys and value types of the current catalog."""
+    return catalog_attributes.catalog_attribute_profile(product_attributes_long(spark, data_dir))
+
+
+# ---- estimates, samples, models ------------------------------------------
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+    return estimates.approx_distinct_customers_by_month(fct_sales(spark, data_dir))
+
+
+def approx_order_value_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated order value quantiles per category."""
+    return estimates.approx_order_value_quantiles_by_category(fct_sales(spark, data_dir), dim_products(spark, data_dir))
+
+
+def approx_top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products selling at least one percent of all units."""
+    return estimates.top_products_by_units_share(fct_sales(spark, data_dir))
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of facts within each store."""
+    return estimates.stratified_order_sample(fct_sales(spark, data_dir))
+
+
+def return_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold return probability of delivered and returned orders."""
+    return propensity.return_propensity(fct_sales(spark, data_dir), dim_products(spark, data_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue forecast for four weeks after the last sale date."""
+    return forecast.daily_revenue_forecast(daily_revenue(spark, data_dir))
