@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 FOLDS = 5
 SMOOTHING = 20.0  # pseudo-orders at the overall rate added to every value
-FEATURES = ("product_id", "category", "subcategory", "store_id", "quantity_band", "price_band")
+FEATURES = ("category", "quantity_band", "price_band")
 
 
 def _logit(p: Column) -> Column:

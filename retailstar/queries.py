@@ -374,3 +374,107 @@ def return_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue forecast for four weeks after the last sale date."""
     return forecast.daily_revenue_forecast(daily_revenue(spark, data_dir))
+
+
+# ---- jobs that publish tables --------------------------------------------
+def _store(spark: SparkSession, job: str):
+    from retailstar.session import new_run_dir
+    from retailstar.tables import TableStore
+
+    return TableStore(spark, new_run_dir(spark, job))
+
+
+def load_sales_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace bronze orders from every listed order file; the published table."""
+    from retailstar.jobs import ingest
+
+    store = _store(spark, "load_sales_orders")
+    ingest.load_sales_orders(store, _order_rows(spark, data_dir), _landing_files(spark, data_dir))
+    return store.read(ingest.RAW_ORDERS)
+
+
+def load_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every listed catalog file; the published bronze catalog."""
+    from retailstar.jobs import ingest
+
+    store = _store(spark, "load_product_catalog")
+    ingest.load_product_catalog(store, _catalog_docs(spark, data_dir), _landing_files(spark, data_dir))
+    return store.read(ingest.RAW_CATALOG)
+
+
+def ingest_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalog then the orders; the per-feed load report."""
+    from retailstar.jobs import ingest
+
+    store = _store(spark, "ingest_landing_zone")
+    return ingest.ingest_landing_zone(
+        store, _order_rows(spark, data_dir), _catalog_docs(spark, data_dir), _landing_files(spark, data_dir)
+    )
+
+
+def purge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files a completed load read and may remove."""
+    from retailstar.jobs import ingest
+
+    return ingest.purge_candidates(_landing_files(spark, data_dir))
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, then rebuild silver and gold; row counts of the seven tables."""
+    from retailstar.jobs import build, ingest
+
+    store = _store(spark, "build_star_schema")
+    ingest.load_product_catalog(store, _catalog_docs(spark, data_dir), _landing_files(spark, data_dir))
+    ingest.load_sales_orders(store, _order_rows(spark, data_dir), _landing_files(spark, data_dir))
+    return build.build_star_schema(store)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run: ingest, rebuild, test, refresh; one row per stage."""
+    from retailstar.jobs import build
+
+    store = _store(spark, "daily_refresh")
+    return build.daily_refresh(
+        store, _order_rows(spark, data_dir), _catalog_docs(spark, data_dir), _landing_files(spark, data_dir)
+    )
+
+
+def evolve_order_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze orders read across the change that added order_status."""
+    from retailstar.jobs import incremental
+
+    store = _store(spark, "evolve_order_schema")
+    return incremental.load_with_schema_history(store, _order_rows(spark, data_dir))
+
+
+def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact built up to the middle of the landing history, then merged
+    with the later files."""
+    from retailstar.jobs import incremental
+
+    rows = _order_rows(spark, data_dir)
+    store = _store(spark, "incremental_fact_merge")
+    return incremental.incremental_fact_merge(store, rows, incremental.midpoint(rows, "landed_at"))
+
+
+def dim_products_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension as of the middle of the catalog history."""
+    from retailstar.jobs import incremental
+
+    docs = _catalog_docs(spark, data_dir)
+    return incremental.dim_products_as_of(docs, incremental.midpoint(docs, "landed_at"))
+
+
+def sales_kpis_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline KPIs as of the middle of the order history."""
+    from retailstar.jobs import incremental
+
+    rows = _order_rows(spark, data_dir)
+    return incremental.sales_kpis_as_of(rows, incremental.midpoint(rows, "landed_at"))
+
+
+def backfill_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily 07:30 runs replayed over the whole history."""
+    from retailstar.jobs import incremental
+
+    return incremental.backfill_daily_ingest(_order_rows(spark, data_dir), _catalog_docs(spark, data_dir))
