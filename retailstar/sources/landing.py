@@ -110,3 +110,30 @@ def read_landing_json(spark: SparkSession, paths: Sequence[str], multi_line: boo
             "file_name", F.lit(None).cast("int").alias("doc_no"), F.col("value").alias("payload")
         )
     return docs.select("file_name", F.col("doc_no").cast("int"), "payload")
+
+
+# Schemas of the landed tables, for stream sources (streams need a schema up front).
+ORDER_ROWS_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType())]
+    + [T.StructField(f, T.StringType()) for f in ORDER_CSV_FIELDS]
+    + [T.StructField("landed_at", T.TimestampNTZType())]
+)
+CATALOG_DOCS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("doc_no", T.IntegerType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+    ]
+)
+TASK_RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("task_name", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("scheduled_time", T.TimestampNTZType()),
+        T.StructField("completed_time", T.TimestampNTZType()),
+        T.StructField("error_message", T.StringType()),
+        T.StructField("attempt", T.IntegerType()),
+    ]
+)

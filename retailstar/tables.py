@@ -150,7 +150,7 @@ def replace_partitioned(store: TableStore, name: str, df: DataFrame, column: str
     folder is listed on its own, so later versions can swap single folders."""
     version = store._new_version(name)
     data = f"{version}/data"
-    df.write.mode("errorifexists").partitionBy(column).parquet(data)
+    df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(data)
     folders = _partition_folders(store, data, column)
     return store._publish(name, version, folders, T.StructType([f for f in df.schema.fields if f.name != column]))
 
@@ -160,7 +160,7 @@ def rewrite_partitions(store: TableStore, name: str, df: DataFrame, column: str,
     ``df`` (rows of exactly those values); every other folder is kept as is."""
     version = store._new_version(name)
     data = f"{version}/data"
-    df.write.mode("errorifexists").partitionBy(column).parquet(data)
+    df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(data)
     touched = {f"{column}={v}" for v in values}
     kept = [p for p in store.data_paths(name) if p.rstrip("/").rsplit("/", 1)[-1] not in touched]
     return store._publish(name, version, kept + _partition_folders(store, data, column), store.schema(name))
