@@ -14,19 +14,14 @@ from retailstar.operators.latest import latest_per_key
 
 DEFAULT_TASK = "tsk_auto_ingest_bronze"
 
-_RUN_ORDER = [
-    F.col("completed_time").desc_nulls_last(),
-    F.col("state").desc_nulls_last(),
-    F.col("error_message").desc_nulls_last(),
-    F.col("scheduled_time").desc_nulls_last(),
-    F.col("task_name").desc_nulls_last(),
-    F.col("attempt").desc_nulls_last(),
-]
+# Columns that order the rows of one run, best first after completed_time.
+_RUN_TIE_BREAKERS = ("state", "error_message", "scheduled_time", "task_name", "attempt")
 
 
 def latest_run_rows(task_runs: DataFrame) -> DataFrame:
     """One row per run_id: the row with the latest completed_time."""
-    return latest_per_key(task_runs, ["run_id"], _RUN_ORDER)
+    order = [F.col("completed_time").desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in _RUN_TIE_BREAKERS]]
+    return latest_per_key(task_runs, ["run_id"], order)
 
 
 def recent_task_runs(task_runs: DataFrame, as_of: Column | None = None, task: str = DEFAULT_TASK, hours: int = 2) -> DataFrame:

@@ -238,6 +238,14 @@ def file_quality_stream(spark: SparkSession, source: str, root: str, checkpoint:
 
 
 # ---- hourly task failures ----------------------------------------------------
+def hour_start(ts: F.Column) -> F.Column:
+    """The whole hour containing a wall-clock timestamp, as timestamp_ntz
+    (no time zone is involved)."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
 def task_failures_stream(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
     """Hourly failed and total distinct runs per task from the run log read
     as a stream, in any order, repeated rows counted once.
@@ -250,7 +258,7 @@ def task_failures_stream(spark: SparkSession, source: str, root: str, checkpoint
     runs = file_stream(spark, source, TASK_RUNS_SCHEMA, files_per_batch=1)
     facts = runs.select(
         "task_name",
-        F.date_trunc("hour", "scheduled_time").alias("window_start"),
+        hour_start(F.col("scheduled_time")).alias("window_start"),
         "run_id",
         (F.col("state") == "FAILED").alias("failed"),
     ).dropDuplicates(["task_name", "window_start", "run_id", "failed"])

@@ -145,22 +145,34 @@ class TableStore:
         return self._publish(name, version, self.data_paths(name), wider)
 
 
-def replace_partitioned(store: TableStore, name: str, df: DataFrame, column: str) -> DataFrame:
+def _spread(df: DataFrame, column: str, spread: int) -> DataFrame:
+    """Rows of one ``column`` value go to ``spread`` tasks, so each folder
+    gets ``spread`` files: 1 for small tables, more when a folder would
+    otherwise be too large for one task."""
+    from pyspark.sql import functions as F
+
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
+    return df.repartition(F.col(column), salt)
+
+
+def replace_partitioned(store: TableStore, name: str, df: DataFrame, column: str, spread: int = 1) -> DataFrame:
     """Publish ``df`` written as one folder per value of ``column``; each
     folder is listed on its own, so later versions can swap single folders."""
     version = store._new_version(name)
     data = f"{version}/data"
-    df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(data)
+    _spread(df, column, spread).write.mode("errorifexists").partitionBy(column).parquet(data)
     folders = _partition_folders(store, data, column)
     return store._publish(name, version, folders, T.StructType([f for f in df.schema.fields if f.name != column]))
 
 
-def rewrite_partitions(store: TableStore, name: str, df: DataFrame, column: str, values: list) -> DataFrame:
+def rewrite_partitions(
+    store: TableStore, name: str, df: DataFrame, column: str, values: list, spread: int = 1
+) -> DataFrame:
     """Publish a version in which the folders of ``values`` are replaced by
     ``df`` (rows of exactly those values); every other folder is kept as is."""
     version = store._new_version(name)
     data = f"{version}/data"
-    df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(data)
+    _spread(df, column, spread).write.mode("errorifexists").partitionBy(column).parquet(data)
     touched = {f"{column}={v}" for v in values}
     kept = [p for p in store.data_paths(name) if p.rstrip("/").rsplit("/", 1)[-1] not in touched]
     return store._publish(name, version, kept + _partition_folders(store, data, column), store.schema(name))
