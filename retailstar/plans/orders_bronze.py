@@ -137,34 +137,55 @@ def type_order_records(resolved: DataFrame, whole_units: bool = False) -> DataFr
     return typed.withColumn("reject_reason", reason)
 
 
+def _rows_where(typed: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """The ``columns`` of the records where ``keep`` holds.
+
+    Written as an inline of a zero-or-one element array rather than a
+    filter: a filter on the reject reason would be pushed below the typing
+    projection and rewritten into one branch per reason, each re-running the
+    full parsing, while a projection evaluates every parse once (common
+    subexpressions are shared) and the generator drops the other rows.
+    """
+    row = F.struct(*columns)
+    return typed.select(F.inline(F.filter(F.array(F.when(keep, row)), lambda r: r.isNotNull())))
+
+
 def accepted_orders(typed: DataFrame) -> DataFrame:
     """Bronze order rows from typed records: the accepted ones, in table
     columns, with load time and source file as lineage."""
-    return typed.where(F.col("reject_reason").isNull()).select(
-        "order_id",
-        "customer_id",
-        "store_id",
-        "city",
-        "province",
-        "product_id",
-        F.col("__quantity").alias("quantity"),
-        F.col("__unit_price").alias("unit_price_cad"),
-        F.col("__total").alias("total_amount_cad"),
-        "order_status",
-        F.col("__ts").alias("transaction_timestamp"),
-        F.col("landed_at").alias("_ingested_at"),
-        F.col("file_name").alias("_file_name"),
+    return _rows_where(
+        typed,
+        F.col("reject_reason").isNull(),
+        [
+            F.col("order_id"),
+            F.col("customer_id"),
+            F.col("store_id"),
+            F.col("city"),
+            F.col("province"),
+            F.col("product_id"),
+            F.col("__quantity").alias("quantity"),
+            F.col("__unit_price").alias("unit_price_cad"),
+            F.col("__total").alias("total_amount_cad"),
+            F.col("order_status"),
+            F.col("__ts").alias("transaction_timestamp"),
+            F.col("landed_at").alias("_ingested_at"),
+            F.col("file_name").alias("_file_name"),
+        ],
     )
 
 
 def rejected_orders(typed: DataFrame) -> DataFrame:
     """Quarantine rows: the raw text of each rejected record with its file,
     landing time and reason."""
-    return typed.where(F.col("reject_reason").isNotNull()).select(
-        "file_name",
-        *RESOLVED_TEXT,
-        "landed_at",
-        F.col("reject_reason").alias("reason"),
+    return _rows_where(
+        typed,
+        F.col("reject_reason").isNotNull(),
+        [
+            F.col("file_name"),
+            *[F.col(c) for c in RESOLVED_TEXT],
+            F.col("landed_at"),
+            F.col("reject_reason").alias("reason"),
+        ],
     )
 
 

@@ -10,5 +10,14 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Parquet keeps column pruning and filter pushdown: later ``select`` and
     ``where`` calls reach the scan as ReadSchema and PushedFilters.
+
+    A scan with fewer splits than the session has cores (one small file
+    with few row groups) is spread over all cores first, because the typing
+    that follows is CPU-bound. Large inputs have many more splits than cores,
+    so for them this adds nothing.
     """
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
