@@ -16,6 +16,7 @@ from retailstar.functions.numbers import parse_money, parse_whole_number
 from retailstar.functions.text import full_match, null_if_token
 from retailstar.functions.times import parse_order_time
 from retailstar.sources.landing import ORDER_CSV_FIELDS, ORDER_FILE_PATTERN, feed_of
+from retailstar.sources.tables import spread_small
 
 # Text columns of a record once its layout is resolved.
 RESOLVED_TEXT = (
@@ -72,7 +73,7 @@ def parse_order_fields(order_rows: DataFrame) -> DataFrame:
     test is applied while scanning and no shuffle is needed.
     """
     rows = order_rows.where(full_match(F.col("file_name"), ORDER_FILE_PATTERN))
-    rows = rows.where(~F.col("order_id").eqNullSafe(F.lit("order_id")))
+    rows = spread_small(rows.where(~F.col("order_id").eqNullSafe(F.lit("order_id"))))
     return rows.select(
         "file_name", *[null_if_token(F.col(f)).alias(f) for f in ORDER_CSV_FIELDS], "landed_at"
     )

@@ -10,14 +10,19 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Parquet keeps column pruning and filter pushdown: later ``select`` and
     ``where`` calls reach the scan as ReadSchema and PushedFilters.
+    """
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when it has fewer partitions than cores.
 
-    A scan with fewer splits than the session has cores (one small file
-    with few row groups) is spread over all cores first, because the typing
-    that follows is CPU-bound. Large inputs have many more splits than cores,
-    so for them this adds nothing.
+    Used before CPU-bound steps: one small file with few row groups is read
+    by one or two tasks. Large inputs have many more splits than cores, so
+    for them this adds nothing. Apply it after filters and projections so
+    they still reach the scan.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        return df.repartition(cores)
     return df
