@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -97,7 +98,9 @@ def load_sales_orders(
     if fields.isEmpty() and not allow_empty and store.exists(RAW_ORDERS):
         table = store.read(RAW_ORDERS)
         return FeedReport("orders", n_files, 0, 0, 0, table.count())
+    # Typed once and kept for both outputs; a lost block is recomputed from lineage.
     typed = orders_bronze.type_order_records(orders_bronze.resolve_order_layout(fields), whole_units)
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     seen = Observation("orders")
     typed = typed.observe(
         seen,
@@ -111,9 +114,8 @@ def load_sales_orders(
     else:
         table = store.replace(RAW_ORDERS, accepted)
     counts = seen.get
-    store.append(ORDER_QUARANTINE, orders_bronze.rejected_orders(
-        orders_bronze.type_order_records(orders_bronze.resolve_order_layout(fields), whole_units)
-    ))
+    store.append(ORDER_QUARANTINE, orders_bronze.rejected_orders(typed))
+    typed.unpersist()
     return FeedReport("orders", n_files, counts["read"], counts["loaded"], counts["rejected"], table.count())
 
 

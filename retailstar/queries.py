@@ -90,6 +90,18 @@ def catalog_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- silver and gold -----------------------------------------------------
+def _shared_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders written once to the session's checkpoint folder, for
+    queries that read them several times (each gold model, each check).
+    Recomputing silver would re-type and re-shuffle the raw rows per use;
+    the checkpoint also cuts the lineage, so a lost executor recomputes
+    from the written silver, not from the raw rows."""
+    from retailstar.session import shared_dir
+
+    shared_dir(spark)
+    return stg_sales_orders(spark, data_dir).checkpoint(eager=True)
+
+
 def stg_sales_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders: the latest loaded version of each order."""
     return silver.stg_sales_orders(validate_order_rows(spark, data_dir))
@@ -132,7 +144,7 @@ def fct_sales_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact joined to all four dimensions."""
-    stg = stg_sales_orders(spark, data_dir)
+    stg = _shared_silver(spark, data_dir)
     return gold.sales_star_view(
         gold.fct_sales_with_city(stg),
         dim_products(spark, data_dir),
@@ -201,7 +213,7 @@ def order_status_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard figure: KPIs and revenue by month, category, city."""
-    stg = stg_sales_orders(spark, data_dir)
+    stg = _shared_silver(spark, data_dir)
     fact = gold.fct_sales(stg)
     return reports.dashboard_figures(
         reports.sales_kpis(fact),
@@ -213,7 +225,7 @@ def refresh_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- checks --------------------------------------------------------------
 def _gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    stg = stg_sales_orders(spark, data_dir)
+    stg = _shared_silver(spark, data_dir)
     return {
         "dim_products": dim_products(spark, data_dir),
         "dim_stores": gold.dim_stores(stg),
