@@ -34,6 +34,58 @@ DEPENDS = {
     "revenue_by_category": ("fct_sales", "dim_products"),
     "revenue_by_month": ("fct_sales", "dim_date"),
     "revenue_by_city": ("fct_sales_with_city",),
+    "sales_kpis_by_status": ("fct_sales",),
+    "daily_revenue": ("fct_sales",),
+    "revenue_by_month_category": ("fct_sales", "dim_date", "dim_products"),
+    "revenue_by_store_month": ("fct_sales",),
+    "top_products_by_revenue": ("fct_sales", "dim_products"),
+    "order_status_mix_by_month": ("fct_sales",),
+    "check_unique_bronze_order_id": ("validate_order_rows",),
+    "check_null_fact_keys": ("fct_sales",),
+    "check_orphan_product_ids": ("fct_sales", "dim_products"),
+    "orphan_revenue_by_key": ("fct_sales", "dim_products", "dim_stores", "dim_customers", "dim_date"),
+    "check_product_dimension_nulls": ("dim_products",),
+    "bronze_row_counts": ("validate_order_rows", "catalog_upsert_state"),
+    "order_version_history": ("validate_order_rows", "stg_sales_orders"),
+    "late_arriving_orders": ("stg_sales_orders",),
+    "price_mismatch_orders": ("fct_sales", "dim_products"),
+    "total_mismatch_orders": ("fct_sales",),
+    "customer_purchase_summary": ("fct_sales",),
+    "repeat_customer_rate_by_month": ("fct_sales",),
+    "monthly_customer_cohorts": ("fct_sales",),
+    "store_city_grain_profile": ("fct_sales_with_city",),
+    "customer_city_grain_profile": ("fct_sales_with_city",),
+    "catalog_key_conflicts": ("parse_catalog_docs",),
+    "purge_candidates": ("route_landing_files",),
+    "task_failure_summary": (),
+    "recent_task_runs": (),
+    "sales_star_view": ("fct_sales_with_city", "dim_products", "dim_stores", "dim_customers", "dim_date"),
+    "product_price_history": ("parse_catalog_docs",),
+    "store_city_history": ("validate_order_rows",),
+    "run_model_checks": ("dim_products", "dim_stores", "dim_customers", "dim_date", "fct_sales"),
+    "refresh_sales_dashboard": ("sales_kpis", "revenue_by_month", "revenue_by_category", "revenue_by_city"),
+    "build_star_schema": (
+        "stg_sales_orders",
+        "stg_product_catalog",
+        "dim_products",
+        "dim_stores",
+        "dim_customers",
+        "dim_date",
+        "fct_sales",
+    ),
+    "ingest_landing_zone": ("route_landing_files", "parse_catalog_docs", "catalog_upsert_state", "typed_order_records"),
+}
+
+# Jobs and streams whose result is, by design, one of the relations above.
+SAME_AS = {
+    "load_sales_orders": "validate_order_rows",
+    "evolve_order_schema": "validate_order_rows",
+    "ingest_incremental_stream": "validate_order_rows",
+    "load_product_catalog": "catalog_upsert_state",
+    "streaming_latest_orders": "stg_sales_orders",
+    "streaming_product_dimension": "dim_products",
+    "streaming_daily_revenue": "daily_revenue",
+    "incremental_fact_merge": "fct_sales",
 }
 
 
@@ -56,9 +108,13 @@ def reference_sql(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{statement(n)}\n)" for n in order[:-1]]
     body = statement(name)
+    if ctes and body.upper().startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n)"
     return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
 
 
 def all_reference_sql() -> dict[str, str]:
     """Self-contained SQL for every relation that is a query of its own."""
-    return {n: reference_sql(n) for n in DEPENDS if n != "typed_order_records"}
+    out = {n: reference_sql(n) for n in DEPENDS if n != "typed_order_records"}
+    out.update({n: reference_sql(r) for n, r in SAME_AS.items()})
+    return out
