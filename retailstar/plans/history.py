@@ -118,26 +118,44 @@ def product_price_history(parsed_docs: DataFrame) -> DataFrame:
     )
 
 
-def store_city_history(bronze_orders: DataFrame) -> DataFrame:
-    """The city and province the store dimension would show after each load,
-    as periods: per store and load time the candidate row (latest
-    transaction, then greatest order id, city, province), consecutive equal
-    locations merged.
-
-    The first step keeps one row per (store, load) with a partial window
-    limit before its shuffle, so the flagship store's many orders reduce to
-    one row per task; the period step then sees one row per store and load.
+def location_history(bronze_orders: DataFrame, key: str) -> DataFrame:
+    """The city and province a dimension keyed on ``key`` (store or
+    customer) would show after each load, as periods: per key and load time
+    the candidate row (latest transaction, then greatest order id, city,
+    province), consecutive equal locations merged.
+
+    The first step keeps one row per (key, load) with a partial window limit
+    before its shuffle, so a hot key's many orders reduce to one row per
+    task; the period step then sees one row per key and load.
     """
-    rows = bronze_orders.where(F.col("store_id").isNotNull())
+    rows = bronze_orders.where(F.col(key).isNotNull())
     per_load = latest_per_key(
         rows,
-        ["store_id", "_ingested_at"],
+        [key, "_ingested_at"],
         [
             F.col("transaction_timestamp").desc_nulls_last(),
             F.col("order_id").desc_nulls_last(),
             F.col("city").desc_nulls_last(),
             F.col("province").desc_nulls_last(),
         ],
-    ).select("store_id", "_ingested_at", "city", "province")
-    periods = collapse_periods(per_load, ["store_id"], "_ingested_at", [F.col("_ingested_at")], ["city", "province"])
-    return periods.select("store_id", "city", "province", "valid_from", "valid_to")
+    ).select(key, "_ingested_at", "city", "province")
+    periods = collapse_periods(per_load, [key], "_ingested_at", [F.col("_ingested_at")], ["city", "province"])
+    return periods.select(key, "city", "province", "valid_from", "valid_to")
+
+
+def store_city_history(bronze_orders: DataFrame) -> DataFrame:
+    """Periods of the city and province the store dimension shows."""
+    return location_history(bronze_orders, "store_id")
+
+
+def customer_city_history(bronze_orders: DataFrame) -> DataFrame:
+    """Periods of the city and province the customer dimension shows."""
+    return location_history(bronze_orders, "customer_id")
+
+
+def quarantine_reason_summary(rejects: DataFrame) -> DataFrame:
+    """Per order file and reject reason: rejected records and the smallest
+    order id among them as an example (NULL when all are keyless)."""
+    return rejects.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("rejected"), F.min("order_id").alias("example_order_id")
+    )

@@ -130,6 +130,14 @@ def revenue_by_store_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_province_month(fact_with_city: DataFrame) -> DataFrame:
+    """Revenue, orders and units per shipping province and calendar month
+    (NULL province or date form NULL groups), for regional trend charts."""
+    return fact_with_city.groupBy("province", *_month_of()).agg(
+        revenue().alias("revenue"), order_count().alias("orders"), units().alias("units")
+    )
+
+
 def top_products_by_revenue(fact: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products by revenue in each category (NULL one group),
     ranked by revenue descending, then product_id. Only products with a

@@ -309,6 +309,21 @@ def store_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.store_city_history(validate_order_rows(spark, data_dir))
 
 
+def customer_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of the city and province shown for each customer."""
+    return history.customer_city_history(validate_order_rows(spark, data_dir))
+
+
+def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected order records per file and reason, with an example order id."""
+    return history.quarantine_reason_summary(order_rejects(spark, data_dir))
+
+
+def revenue_by_province_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and units per shipping province and month."""
+    return reports.revenue_by_province_month(fct_sales_with_city(spark, data_dir))
+
+
 # ---- customers -----------------------------------------------------------
 def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, units, purchase period and stores per customer."""
