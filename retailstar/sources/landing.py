@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,7 +62,7 @@ def list_landing(spark: SparkSession, path: str) -> DataFrame:
         .select("path", "length", "modificationTime")
     )
     return files.select(
-        F.col("path").alias("file_name"),
+        F.url_decode(F.col("path")).alias("file_name"),
         F.col("length").alias("byte_size"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
@@ -74,18 +74,19 @@ def read_landing_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Every field is read as text (no inference), one header line per file is
     skipped by position, fields may be quoted with '"', short rows are padded
     with NULL, and the null tokens become NULL. file_name is the source path.
-    The result has the columns of ``parse_order_fields`` minus landed_at.
+    landed_at is the file's modification time. The result has the columns
+    of the landed order-row table, header lines already removed.
     """
     schema = T.StructType([T.StructField(f, T.StringType()) for f in ORDER_CSV_FIELDS])
     raw = (
         spark.read.schema(schema)
-        .options(header=True, enforceSchema=True, quote='"', escape='"', mode="PERMISSIVE", nullValue=None)
-        .option("emptyValue", "")
+        .options(header=True, enforceSchema=True, quote='"', escape='"', mode="PERMISSIVE")
         .csv(list(paths))
     )
     return raw.select(
         F.url_decode(F.col("_metadata.file_path")).alias("file_name"),
         *[null_if_token(F.col(f)).alias(f) for f in ORDER_CSV_FIELDS],
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
     )
 
 
@@ -96,20 +97,53 @@ def read_landing_json(spark: SparkSession, paths: Sequence[str], multi_line: boo
     ``multi_line=True`` reads files that each hold one JSON array (one task
     per file); ``multi_line=False`` reads JSON Lines, one document per line.
     """
+    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")
+    name = F.url_decode(F.col("_metadata.file_path")).alias("file_name")
     if multi_line:
         files = spark.read.format("text").option("wholetext", "true").load(list(paths))
-        docs = files.select(
-            F.url_decode(F.col("_metadata.file_path")).alias("file_name"),
-            F.from_json(F.col("value"), "array<string>").alias("docs"),
-        ).select("file_name", F.posexplode("docs").alias("doc_no", "payload"))
+        docs = files.select(name, F.from_json(F.col("value"), "array<string>").alias("docs"), landed).select(
+            "file_name", F.posexplode("docs").alias("doc_no", "payload"), "landed_at"
+        )
     else:
         lines = spark.read.format("text").load(list(paths)).select(
-            F.url_decode(F.col("_metadata.file_path")).alias("file_name"), "value"
+            name, "value", landed, F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__id")
         )
-        docs = lines.where(F.trim("value") != "").select(
-            "file_name", F.lit(None).cast("int").alias("doc_no"), F.col("value").alias("payload")
+        docs = _number_lines(lines).where(F.trim("value") != "").select(
+            "file_name", "doc_no", F.col("value").alias("payload"), "landed_at"
         )
-    return docs.select("file_name", F.col("doc_no").cast("int"), "payload")
+    return docs.select("file_name", F.col("doc_no").cast("int"), "payload", "landed_at")
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Add doc_no, the line's position in its file from 0, without putting a
+    file in one task: a file read in several splits is numbered per split
+    (ids increase within a split, splits in order), and each split's offset
+    is the number of the file's lines in earlier splits, from a per-split
+    count."""
+    segments = lines.groupBy("file_name", "__part").agg(
+        F.min("__id").alias("__start"), F.count(F.lit(1)).alias("__n")
+    )
+    before = Window.partitionBy("file_name").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    numbered = lines.join(segments, ["file_name", "__part"])
+    return numbered.withColumn("doc_no", F.col("__id") - F.col("__start") + F.col("__offset")).drop(
+        "__part", "__id", "__start", "__n", "__offset"
+    )
+
+
+def landed_tables(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(order_rows, catalog_docs, landing_files) read from the files of a
+    landing folder: the listing is routed by name, order CSVs and catalog
+    JSON files of their feeds are read, and landing time is each file's
+    modification time. The results feed the same plans as the landed
+    tables."""
+    listing = list_landing(spark, landing_dir)
+    routed = route_landing_files(listing)
+    orders = [r["file_name"] for r in routed.where(F.col("feed") == "orders").select("file_name").collect()]
+    catalogs = [r["file_name"] for r in routed.where(F.col("feed") == "catalog").select("file_name").collect()]
+    order_rows = read_landing_csv(spark, orders) if orders else spark.createDataFrame([], ORDER_ROWS_SCHEMA)
+    catalog_docs = read_landing_json(spark, catalogs) if catalogs else spark.createDataFrame([], CATALOG_DOCS_SCHEMA)
+    return order_rows, catalog_docs, listing
 
 
 # Schemas of the landed tables, for stream sources (streams need a schema up front).
