@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 _SCALE = 1 << 53
 
 
-def uniform_hash(row_key: Column, seed: int) -> Column:
+def uniform_hash(row_key: list[Column], seed: int) -> Column:
     """A value in [0, 1) that depends only on the row key and the seed.
 
     Unlike ``rand(seed)`` it does not change with the partitioning, so the same
     input and seed always select the same rows.
     """
-    return F.pmod(F.xxhash64(row_key, F.lit(seed)), F.lit(_SCALE)) / F.lit(float(_SCALE))
+    return F.pmod(F.xxhash64(*row_key, F.lit(seed)), F.lit(_SCALE)) / F.lit(float(_SCALE))
 
 
-def stratified_sample(df: DataFrame, row_key: Column, fraction: float, seed: int) -> DataFrame:
+def stratified_sample(df: DataFrame, row_key: list[Column], fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
     Rows are drawn by a hash of their key, so every stratum (a store, say)

@@ -65,5 +65,4 @@ def stratified_order_sample(fact: DataFrame, fraction: float = 0.01, seed: int =
     """A reproducible Bernoulli sample of fact rows, drawn independently in
     every store (NULL store one stratum): each row is kept when a hash of its
     columns and the seed falls below ``fraction``."""
-    key = F.struct(*[F.col(c) for c in fact.columns])
-    return stratified_sample(fact, F.to_json(key), fraction, seed)
+    return stratified_sample(fact, [F.col(c) for c in fact.columns], fraction, seed)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.calendar import calendar_columns
+from retailstar.operators.joins import skew_safe_left_join
 from retailstar.operators.latest import latest_per_key
 
 FACT_COLUMNS = (
@@ -136,11 +137,12 @@ def sales_star_view(
     row is kept and a key with no dimension row gives NULL attributes.
 
     Each dimension has one row per key, so no join multiplies rows. Only the
-    needed dimension columns are read. Join strategies are left to adaptive
-    execution: small dimensions become broadcast joins from their measured
-    size at run time, while the customer dimension, which grows with the
-    data, stays a shuffle join whose skewed partitions (the walk-in customer)
-    adaptive execution splits.
+    needed dimension columns are read. Products, stores and dates are looked
+    up with plain joins: adaptive execution turns them into broadcast joins
+    when their measured size allows, and falls back to shuffle joins when it
+    does not. The customer dimension grows with the data and the walk-in
+    customer can hold a large share of the fact, so that lookup salts hot
+    keys over several tasks.
     """
     p = products.select("product_id", "product_name", "category")
     s = stores.select("store_id", F.col("city").alias("store_city"))
@@ -150,9 +152,9 @@ def sales_star_view(
         fact_with_city.withColumnRenamed("city", "order_city")
         .join(p, "product_id", "left")
         .join(s, "store_id", "left")
-        .join(c, "customer_id", "left")
         .join(d, "date_key", "left")
     )
+    out = skew_safe_left_join(out, c, "customer_id")
     return out.select(
         *FACT_COLUMNS,
         "order_city",

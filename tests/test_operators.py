@@ -44,3 +44,18 @@ def test_grain_profile(spark):
     df = spark.createDataFrame([("s", "x", "AB"), ("s", "y", "AB"), ("s", "x", "AB"), (None, None, None)], "k string, c string, p string")
     got = {r["k"]: (r["combinations"], r["orders"]) for r in grain_profile(df, "k", ["c", "p"]).collect()}
     assert got == {"s": (2, 3), None: (1, 1)}
+
+
+def test_skew_safe_left_join_equals_plain_join(spark):
+    from collections import Counter
+
+    from retailstar.operators.joins import skew_safe_left_join
+
+    fact = spark.createDataFrame(
+        [(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)] + [(1000, None), (1001, "missing")],
+        "id int, key string",
+    )
+    dim = spark.createDataFrame([("hot", "H"), ("k0", "A"), ("k3", "B")], "key string, attr string")
+    plain = Counter(tuple(r) for r in fact.join(dim, "key", "left").collect())
+    salted = Counter(tuple(r) for r in skew_safe_left_join(fact, dim, "key", buckets=4).collect())
+    assert salted == plain
