@@ -32,11 +32,13 @@ def parse_whole_number(text: Column, limit: int = QUANTITY_LIMIT) -> Column:
 def parse_money(text: Column, whole_units: bool = False) -> Column:
     """Read an amount in dollars as decimal(10,2).
 
-    The text must be a plain decimal ('$' or ',' fail). It is rounded half up
+    The text must be a plain decimal ('$' or ',' fail) whose value rounded to
+    cents is below 10^8 in magnitude; otherwise NULL. It is rounded half up
     to cents, or to whole dollars when ``whole_units`` is set (the behaviour
-    of a loader that casts through a scale-0 number). NULL when it does not
-    parse or is not below 10^8 in magnitude.
+    of a loader that casts through a scale-0 number; acceptance is the same).
     """
-    value = F.round(text.try_cast(_WIDE), 0 if whole_units else 2)
-    ok = text.rlike(DECIMAL_TEXT) & (F.abs(value) < F.lit(MONEY_LIMIT))
-    return F.when(ok, value.cast("decimal(10,2)"))
+    wide = text.try_cast(_WIDE)
+    ok = text.rlike(DECIMAL_TEXT) & (F.abs(F.round(wide, 2)) < F.lit(MONEY_LIMIT))
+    if whole_units:
+        return F.when(ok, F.round(wide, 0).try_cast("decimal(10,2)"))
+    return F.when(ok, F.round(wide, 2).cast("decimal(10,2)"))

@@ -11,18 +11,36 @@ from retailstar.operators.periods import collapse_periods
 
 _US_PER_DAY = 86_400_000_000
 
-
-def order_version_history(bronze_orders: DataFrame, stg_orders: DataFrame) -> DataFrame:
+# Bronze columns in the order that picks an order's silver version (greatest first).
+SILVER_ORDER = (
+    "_ingested_at",
+    "transaction_timestamp",
+    "_file_name",
+    "customer_id",
+    "store_id",
+    "city",
+    "province",
+    "product_id",
+    "quantity",
+    "unit_price_cad",
+    "total_amount_cad",
+    "order_status",
+)
+
+
+def order_version_history(bronze_orders: DataFrame) -> DataFrame:
     """Per non-NULL order id: versions loaded (repeats included), distinct
     files, first and last load time, distinct status texts, and the status of
     its silver row.
 
-    The bronze side is one aggregation on order_id. Distinct files and
-    statuses are sets whose size is bounded by the files and statuses one
-    order appears in, not by its rows. The silver row is joined on order_id,
-    which both sides are already partitioned by.
+    One aggregation on order_id. Distinct files and statuses are sets whose
+    size is bounded by the files and statuses one order appears in, not by
+    its rows. The silver row is the greatest version under the silver order
+    with NULLs lowest, which is exactly the maximum of a struct of those
+    columns, so its status comes from the same aggregation.
     """
-    per_order = (
+    best = F.max(F.struct(*SILVER_ORDER, F.col("order_status").alias("__status")))
+    return (
         bronze_orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
@@ -31,12 +49,9 @@ def order_version_history(bronze_orders: DataFrame, stg_orders: DataFrame) -> Da
             F.min("_ingested_at").alias("first_loaded_at"),
             F.max("_ingested_at").alias("last_loaded_at"),
             F.size(F.collect_set("order_status")).cast("bigint").alias("statuses"),
+            best["__status"].alias("final_status"),
         )
     )
-    final = stg_orders.where(F.col("order_id").isNotNull()).select(
-        "order_id", F.col("order_status").alias("final_status")
-    )
-    return per_order.join(final, "order_id", "left")
 
 
 def late_arriving_orders(stg_orders: DataFrame, lag_days: int = 7) -> DataFrame:

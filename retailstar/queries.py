@@ -280,8 +280,7 @@ def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- history -------------------------------------------------------------
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions, files, load period and statuses of every order."""
-    bronze = validate_order_rows(spark, data_dir)
-    return history.order_version_history(bronze, silver.stg_sales_orders(bronze))
+    return history.order_version_history(validate_order_rows(spark, data_dir))
 
 
 def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
