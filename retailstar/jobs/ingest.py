@@ -90,12 +90,13 @@ def load_sales_orders(
     mode: str = "replace",
 ) -> FeedReport:
     """Replace (or append to) bronze orders with every listed order file,
-    typing fields and quarantining rejected records. With no order records to
-    load the previous table is kept unless ``allow_empty``."""
+    typing fields and quarantining rejected records. When no listed file
+    matches the orders feed, the previous table is kept unless
+    ``allow_empty``."""
     rows, files = _listed(order_rows, landing_files, "orders")
     fields = orders_bronze.parse_order_fields(rows)
     n_files = files.count()
-    if fields.isEmpty() and not allow_empty and store.exists(RAW_ORDERS):
+    if n_files == 0 and not allow_empty and store.exists(RAW_ORDERS):
         table = store.read(RAW_ORDERS)
         return FeedReport("orders", n_files, 0, 0, 0, table.count())
     # Typed once and kept for both outputs; a lost block is recomputed from lineage.
