@@ -97,7 +97,10 @@ def check_product_dimension_nulls(products: DataFrame) -> DataFrame:
     return products.where(bad).select("product_id", "product_name", "category", "updated_at")
 
 
-def grain_profiles_law(profile: DataFrame) -> DataFrame:
-    """Sum of combinations, which equals the number of distinct key-attribute
-    tuples (used to test a grain profile)."""
-    return profile.agg(F.sum("combinations").alias("tuples"))
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table: table_name and row_count, as one union of counts."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

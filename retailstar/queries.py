@@ -268,12 +268,11 @@ def check_product_dimension_nulls(spark: SparkSession, data_dir: str) -> DataFra
 
 def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each bronze table."""
-    from pyspark.sql import functions as F
-
-    o = validate_order_rows(spark, data_dir).agg(F.count(F.lit(1)).alias("row_count"))
-    c = catalog_upsert_state(spark, data_dir).agg(F.count(F.lit(1)).alias("row_count"))
-    return o.select(F.lit("raw_sales_orders").alias("table_name"), "row_count").unionByName(
-        c.select(F.lit("raw_product_catalog").alias("table_name"), "row_count")
+    return quality.row_counts(
+        {
+            "raw_sales_orders": validate_order_rows(spark, data_dir),
+            "raw_product_catalog": catalog_upsert_state(spark, data_dir),
+        }
     )
 
 

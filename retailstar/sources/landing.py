@@ -68,6 +68,22 @@ def list_landing(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def with_lineage(df: DataFrame, loaded_at, file_name: bool = True) -> DataFrame:
+    """Stamp rows with a load time (one literal per load, so every row of a
+    load carries the same time) and, if asked, the source file name taken
+    from the scan's file metadata (decoded from its URL form)."""
+    out = df.withColumn("_ingested_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    if file_name:
+        out = out.withColumn("_file_name", F.url_decode(F.col("_metadata.file_name")))
+    return out
+
+
+def csv_reader_options() -> dict[str, str]:
+    """Reader settings of the order feed: one header line per file skipped
+    by position, '"' quoting, short rows padded with NULL."""
+    return {"header": "true", "enforceSchema": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+
+
 def read_landing_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Positional scan of order CSV files into the raw order-row shape.
 
@@ -78,11 +94,14 @@ def read_landing_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     of the landed order-row table, header lines already removed.
     """
     schema = T.StructType([T.StructField(f, T.StringType()) for f in ORDER_CSV_FIELDS])
-    raw = (
-        spark.read.schema(schema)
-        .options(header=True, enforceSchema=True, quote='"', escape='"', mode="PERMISSIVE")
-        .csv(list(paths))
-    )
+    raw = spark.read.schema(schema).options(**csv_reader_options()).csv(list(paths))
+    return landed_order_columns(raw)
+
+
+def landed_order_columns(raw: DataFrame) -> DataFrame:
+    """Raw CSV columns in the landed order-row shape, from a batch or a
+    stream scan: decoded file path, null tokens as NULL, file time as
+    landing time."""
     return raw.select(
         F.url_decode(F.col("_metadata.file_path")).alias("file_name"),
         *[null_if_token(F.col(f)).alias(f) for f in ORDER_CSV_FIELDS],

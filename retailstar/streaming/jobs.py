@@ -29,6 +29,26 @@ def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
     )
 
 
+def order_csv_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """A stream of landed order CSV files (a folder or glob), in the landed
+    order-row shape, with each file's modification time as landing time. A
+    file stream reads each file name once, so feeds that overwrite a file
+    under the same name must use the batch loads instead."""
+    from pyspark.sql import types as T
+
+    from retailstar.sources.landing import ORDER_CSV_FIELDS, csv_reader_options, landed_order_columns
+
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in ORDER_CSV_FIELDS])
+    raw = (
+        spark.readStream.schema(schema)
+        .options(**csv_reader_options())
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", "*sales_orders*.csv")
+        .csv(path)
+    )
+    return landed_order_columns(raw)
+
+
 def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Process every available file through ``handle`` and stop. Progress is
     kept in ``checkpoint``; a restart resumes after the last committed batch."""
@@ -57,9 +77,12 @@ def read_batches(spark: SparkSession, root: str, table: str, schema=None) -> Dat
 
 
 # ---- bronze ingest ---------------------------------------------------------
-def ingest_order_stream(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
+def ingest_order_stream(
+    spark: SparkSession, source: str, root: str, checkpoint: str, raw_csv: bool = False
+) -> DataFrame:
     """Append every order file's accepted rows to bronze once, and its
-    rejected rows to quarantine; returns the bronze orders table."""
+    rejected rows to quarantine; returns the bronze orders table. ``source``
+    holds landed-row Parquet files, or raw order CSV files with ``raw_csv``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = orders_bronze.type_order_records(
@@ -69,7 +92,8 @@ def ingest_order_stream(spark: SparkSession, source: str, root: str, checkpoint:
         write_batch(orders_bronze.rejected_orders(typed), root, "order_rejects", batch_id)
         typed.unpersist()
 
-    run_to_end(file_stream(spark, source, ORDER_ROWS_SCHEMA), checkpoint, handle)
+    stream = order_csv_stream(spark, source) if raw_csv else file_stream(spark, source, ORDER_ROWS_SCHEMA)
+    run_to_end(stream, checkpoint, handle)
     return read_batches(spark, root, "raw_sales_orders")
 
 

@@ -187,3 +187,14 @@ def _partition_folders(store: TableStore, data: str, column: str) -> list[str]:
         for st in store._fs.listStatus(d)
         if st.isDirectory() and st.getPath().getName().startswith(f"{column}=")
     )
+
+
+def materialize(store: TableStore, df: DataFrame, name: str, kind: str = "table") -> DataFrame:
+    """Publish a model as a session view (recomputed on every read) or as a
+    fully rebuilt table version; returns what readers will see."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return store.spark.table(name)
+    if kind == "table":
+        return store.replace(name, df)
+    raise ValueError(f"kind must be 'view' or 'table', not {kind!r}")

@@ -65,3 +65,37 @@ def test_json_lines(spark):
     docs = read_landing_json(spark, [os.path.join(folder, "product_catalog_02.json")], multi_line=False)
     parsed = {r["doc_no"]: (r["product_id"], r["valid"]) for r in catalog_bronze.parse_catalog_docs(docs).collect()}
     assert parsed == {0: ("P1", True), 1: ("P2", True), 3: (None, False)}  # doc_no is the line number
+
+
+def test_csv_stream_loads_each_file_once(spark):
+    from retailstar.session import new_run_dir
+    from retailstar.streaming import jobs
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    write(folder, "sales_orders_old.csv", OLD_CSV, 1_767_000_000)
+    write(folder, "sales_orders_new.csv", NEW_CSV, 1_767_000_100)
+    write(folder, "readme.txt", "not data", 1_767_000_000)
+    work = new_run_dir(spark, "csv-stream")
+    first = jobs.ingest_order_stream(spark, folder, f"{work}/tables", f"{work}/chk", raw_csv=True)
+    assert first.count() == 8
+    write(folder, "sales_orders_later.csv", OLD_CSV.replace("O1,", "O10,").replace("O2,", "O20,"), 1_767_000_200)
+    second = jobs.ingest_order_stream(spark, folder, f"{work}/tables", f"{work}/chk", raw_csv=True)
+    assert second.count() == 10
+    assert {r["order_id"] for r in second.where("_file_name like '%later%'").collect()} == {"O10", "O20"}
+
+
+def test_lineage_and_materialize(spark):
+    import datetime as dt
+
+    from retailstar.session import new_run_dir
+    from retailstar.sources.landing import with_lineage
+    from retailstar.tables import TableStore, materialize
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    write(folder, "sales_orders_a b.csv", OLD_CSV, 1_767_000_000)
+    df = spark.read.option("header", "true").csv(folder)
+    stamped = with_lineage(df, dt.datetime(2027, 1, 2, 7, 30)).select("_ingested_at", "_file_name").distinct().collect()
+    assert [tuple(r) for r in stamped] == [(dt.datetime(2027, 1, 2, 7, 30), "sales_orders_a b.csv")]
+    store = TableStore(spark, new_run_dir(spark, "materialize"))
+    assert materialize(store, df, "orders_view", "view").count() == 2
+    assert materialize(store, df, "orders_table", "table").count() == 2
