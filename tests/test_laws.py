@@ -274,3 +274,24 @@ def test_daily_refresh_stages(spark, small):
     assert [s[1] for s in stages] == ["ingest_catalog", "ingest_orders", "build_models", "test_models", "refresh_dashboard"]
     assert stages[2][2] == Q.fct_sales(spark, small).count()
     assert stages[3][2] == Q.run_model_checks(spark, small).where("not passed").count()
+
+
+def test_daily_refresh_failure_keeps_tables_and_logs(spark, small):
+    from retailstar.jobs import build, ingest
+    from retailstar.session import new_run_dir
+    from retailstar.sources.tables import read_source
+    from retailstar.tables import TableStore
+
+    store = TableStore(spark, new_run_dir(spark, "refresh-failure"))
+    rows = read_source(spark, small, "order_rows")
+    docs = read_source(spark, small, "catalog_docs")
+    files = read_source(spark, small, "landing_files")
+    build.daily_refresh(store, rows, docs, files)
+    before = multiset(store.read("fct_sales"))
+    broken = rows.withColumn("quantity", F.raise_error("landing file unreadable"))  # the order load fails
+    with pytest.raises(Exception):
+        build.daily_refresh(store, broken, docs, files)
+    assert multiset(store.read("fct_sales")) == before
+    log = store.read(build.RUN_LOG)
+    assert log.where("state = 'FAILED' and stage = 'ingest_orders'").count() == 1
+    assert store.read(ingest.RAW_ORDERS).count() == Q.validate_order_rows(spark, small).count()
