@@ -98,7 +98,7 @@ def statement(name: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
 
 
-def reference_sql(name: str) -> str:
+def assembled_sql(name: str) -> str:
     """A self-contained query for ``name``: its upstream relations as CTEs."""
     order: list[str] = []
 
@@ -116,8 +116,8 @@ def reference_sql(name: str) -> str:
     return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_statements() -> dict[str, str]:
     """Self-contained SQL for every relation that is a query of its own."""
-    out = {n: reference_sql(n) for n in DEPENDS if n != "typed_order_records"}
-    out.update({n: reference_sql(r) for n, r in SAME_AS.items()})
+    out = {n: assembled_sql(n) for n in DEPENDS if n != "typed_order_records"}
+    out.update({n: assembled_sql(r) for n, r in SAME_AS.items()})
     return out
