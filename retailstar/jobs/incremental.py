@@ -177,9 +177,12 @@ def backfill_daily_ingest(order_rows: DataFrame, catalog_docs: DataFrame) -> Dat
         .agg(F.count(F.lit(1)).alias("new_products"))
     )
 
-    bounds = bronze.select("run_date").unionByName(docs.select("run_date")).agg(
-        F.min("run_date").alias("lo"), F.max("run_date").alias("hi")
+    # Runs start on the first landing date (a run before the first file
+    # loads nothing) and continue until the run that loads the last file.
+    landed = bronze.select(F.to_date("_ingested_at").alias("d"), "run_date").unionByName(
+        docs.select(F.to_date("landed_at").alias("d"), "run_date")
     )
+    bounds = landed.agg(F.min("d").alias("lo"), F.max("run_date").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("run_date"))
     days = calendar.join(loaded, "run_date", "left").join(per_run, "run_date", "left").join(products, "run_date", "left")
     running = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
