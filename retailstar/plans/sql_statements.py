@@ -76,6 +76,7 @@ DEPENDS = {
     "customer_city_history": ("validate_order_rows",),
     "quarantine_reason_summary": ("order_rejects",),
     "revenue_by_province_month": ("fct_sales_with_city",),
+    "backfill_daily_ingest": ("validate_order_rows", "parse_catalog_docs"),
     "ingest_landing_zone": ("route_landing_files", "parse_catalog_docs", "catalog_upsert_state", "typed_order_records"),
 }
 
