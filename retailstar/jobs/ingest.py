@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -99,9 +98,10 @@ def load_sales_orders(
     if n_files == 0 and not allow_empty and store.exists(RAW_ORDERS):
         table = store.read(RAW_ORDERS)
         return FeedReport("orders", n_files, 0, 0, 0, table.count())
-    # Typed once and kept for both outputs; a lost block is recomputed from lineage.
+    # Accepted and rejected rows are two passes over the input. Keeping the
+    # typed rows between them would spill the whole typed input to executor
+    # disks at large scale; typing again is a narrow scan without a shuffle.
     typed = orders_bronze.type_order_records(orders_bronze.resolve_order_layout(fields), whole_units)
-    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     seen = Observation("orders")
     typed = typed.observe(
         seen,
@@ -116,7 +116,6 @@ def load_sales_orders(
         table = store.replace(RAW_ORDERS, accepted)
     counts = seen.get
     store.append(ORDER_QUARANTINE, orders_bronze.rejected_orders(typed))
-    typed.unpersist()
     return FeedReport("orders", n_files, counts["read"], counts["loaded"], counts["rejected"], table.count())
 
 

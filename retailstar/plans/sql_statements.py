@@ -77,6 +77,14 @@ DEPENDS = {
     "quarantine_reason_summary": ("order_rejects",),
     "revenue_by_province_month": ("fct_sales_with_city",),
     "backfill_daily_ingest": ("validate_order_rows", "parse_catalog_docs"),
+    "streaming_task_failures": (),
+    "daily_refresh": (
+        "catalog_upsert_state",
+        "validate_order_rows",
+        "fct_sales",
+        "run_model_checks",
+        "refresh_sales_dashboard",
+    ),
     "ingest_landing_zone": ("route_landing_files", "parse_catalog_docs", "catalog_upsert_state", "typed_order_records"),
 }
 
