@@ -103,13 +103,13 @@ def load_sales_orders(
     # disks at large scale; typing again is a narrow scan without a shuffle.
     typed = orders_bronze.type_order_records(orders_bronze.resolve_order_layout(fields), whole_units)
     seen = Observation("orders")
-    typed = typed.observe(
+    observed = typed.observe(
         seen,
         F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("reject_reason").isNull()).alias("loaded"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
     )
-    accepted = orders_bronze.accepted_orders(typed)
+    accepted = orders_bronze.accepted_orders(observed)
     if mode == "append" and store.exists(RAW_ORDERS):
         table = store.append(RAW_ORDERS, accepted)
     else:
