@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from retailstar.jobs import ingest
@@ -30,20 +30,28 @@ def build_star_schema(store: TableStore) -> DataFrame:
 
     Silver orders are written first and the gold tables read the written
     table: the silver deduplication runs once and its lineage is cut before
-    the four marts that share it. Every step is deterministic, so a rerun on
-    unchanged bronze writes identical tables.
+    the four marts that share it. Row counts are observed while writing, so
+    no table is read again to count it. Every step is deterministic, so a
+    rerun on unchanged bronze writes identical tables.
     """
     orders = _snapshot(store, ingest.RAW_ORDERS)
     catalog = _snapshot(store, ingest.RAW_CATALOG)
-    stg_orders = store.replace("stg_sales_orders", silver.stg_sales_orders(orders))
-    stg_products = store.replace("stg_product_catalog", silver.stg_product_catalog(catalog))
-    store.replace("dim_products", gold.dim_products(stg_products))
-    store.replace("dim_stores", gold.dim_stores(stg_orders))
-    store.replace("dim_customers", gold.dim_customers(stg_orders))
-    store.replace("dim_date", gold.dim_date(stg_orders))
-    store.replace("fct_sales", gold.fct_sales_with_extra(stg_orders, ("city", "province")))
-    counts = [(n, store.read(n).count()) for n in SILVER + GOLD]
-    return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
+    counts: list[tuple[str, Observation]] = []
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        seen = Observation(name)
+        counts.append((name, seen))
+        return store.replace(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+
+    stg_orders = publish("stg_sales_orders", silver.stg_sales_orders(orders))
+    stg_products = publish("stg_product_catalog", silver.stg_product_catalog(catalog))
+    publish("dim_products", gold.dim_products(stg_products))
+    publish("dim_stores", gold.dim_stores(stg_orders))
+    publish("dim_customers", gold.dim_customers(stg_orders))
+    publish("dim_date", gold.dim_date(stg_orders))
+    publish("fct_sales", gold.fct_sales_with_extra(stg_orders, ("city", "province")))
+    rows = [(name, seen.get["rows"]) for name, seen in counts]
+    return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def gold_tables(store: TableStore) -> dict[str, DataFrame]:
