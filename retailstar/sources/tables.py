@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,5 +25,7 @@ def spread_small(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # A hash of the whole row places rows deterministically without the
+        # local sort a round-robin repartition does first.
+        return df.repartition(cores, F.xxhash64(*df.columns))
     return df
