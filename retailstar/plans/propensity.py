@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS = 5
@@ -74,6 +74,5 @@ def return_propensity(fact: DataFrame, products: DataFrame, features: Sequence[s
 
 
 def _all():
-    from pyspark.sql import Window
-
+    """One window over the few per-fold rows."""
     return Window.partitionBy()

@@ -60,19 +60,20 @@ def stg_sales_orders(bronze_orders: DataFrame) -> DataFrame:
     )
 
 
-def attributes_json(doc: str) -> F.Column:
-    """The document's 'attributes' value as compact JSON text.
+def attributes_json(text: str, parsed: str) -> F.Column:
+    """The document's 'attributes' value as compact JSON text, from the
+    document ``text`` column and its ``parsed`` variant column.
 
     Objects and arrays keep the key order and number spelling of the landed
     text (``get_json_object`` re-emits the parsed tokens); scalars are written
     as JSON; a missing key or JSON null gives NULL.
     """
-    value = F.try_variant_get(F.col("__doc"), "$.attributes", "variant")
+    value = F.try_variant_get(F.col(parsed), "$.attributes", "variant")
     kind = F.schema_of_variant(value)
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     return (
         F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(nested, F.get_json_object(F.col(doc), "$.attributes"))
+        .when(nested, F.get_json_object(F.col(text), "$.attributes"))
         .otherwise(F.to_json(value))
     )
 
@@ -97,6 +98,6 @@ def stg_product_catalog(catalog_state: DataFrame) -> DataFrame:
         F.try_variant_get("__doc", "$.subcategory", "string").alias("subcategory"),
         F.try_variant_get("__doc", "$.price_cad", "decimal(10,2)").alias("unit_price_cad"),
         F.try_variant_get("__doc", "$.is_active", "boolean").alias("is_active"),
-        attributes_json("raw_payload").alias("extra_attributes_json"),
+        attributes_json("raw_payload", "__doc").alias("extra_attributes_json"),
         F.col("_ingested_at").alias("ingested_at"),
     )

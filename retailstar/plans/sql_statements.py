@@ -85,6 +85,7 @@ DEPENDS = {
         "run_model_checks",
         "refresh_sales_dashboard",
     ),
+    "sales_kpis_whole_units": ("typed_order_records",),
     "ingest_landing_zone": ("route_landing_files", "parse_catalog_docs", "catalog_upsert_state", "typed_order_records"),
 }
 
