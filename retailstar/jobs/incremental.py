@@ -38,7 +38,9 @@ def _bucket(key: Column, buckets: int = FACT_BUCKETS) -> Column:
 
 
 # ---- incremental fact merge ----------------------------------------------
-def incremental_fact_merge(store: TableStore, order_rows: DataFrame, cutoff: Column) -> DataFrame:
+def incremental_fact_merge(
+    store: TableStore, order_rows: DataFrame, cutoff: Column, buckets: int = FACT_BUCKETS
+) -> DataFrame:
     """Build fct_sales from the files landed at or before ``cutoff``, then
     merge the files landed after it, and return the merged fact.
 
@@ -53,14 +55,15 @@ def incremental_fact_merge(store: TableStore, order_rows: DataFrame, cutoff: Col
     first = typed.where(F.col("_ingested_at") <= cutoff)
     store.replace("raw_sales_orders", first)
     fact = gold.fct_sales(silver.stg_sales_orders(store.read("raw_sales_orders")))
-    replace_partitioned(store, "fct_sales", fact.withColumn("bucket", _bucket(F.col("order_id"))), "bucket")
+    replace_partitioned(store, "fct_sales", fact.withColumn("bucket", _bucket(F.col("order_id"), buckets)), "bucket")
     store.replace("merged_files", first.select("_file_name").distinct())
-    merge_new_orders(store, typed.where(F.col("_ingested_at") > cutoff))
+    merge_new_orders(store, typed.where(F.col("_ingested_at") > cutoff), buckets)
     return store.read("fct_sales")
 
 
-def merge_new_orders(store: TableStore, new_rows: DataFrame) -> None:
-    """Merge bronze rows of newly landed files into bronze and fct_sales."""
+def merge_new_orders(store: TableStore, new_rows: DataFrame, buckets: int = FACT_BUCKETS) -> None:
+    """Merge bronze rows of newly landed files into bronze and fct_sales
+    (stored in ``buckets`` hash buckets of order_id)."""
     merged = store.read("merged_files")
     new_rows = new_rows.join(merged, "_file_name", "left_anti")
     if new_rows.isEmpty():
@@ -69,9 +72,11 @@ def merge_new_orders(store: TableStore, new_rows: DataFrame) -> None:
     bronze = store.append("raw_sales_orders", new_rows)
     keys = new_rows.select(F.col("order_id").alias("__key")).distinct()
     versions = bronze.join(keys, bronze["order_id"].eqNullSafe(keys["__key"]), "left_semi")
-    redecided = gold.fct_sales(silver.stg_sales_orders(versions)).withColumn("bucket", _bucket(F.col("order_id")))
-    touched = [r["bucket"] for r in keys.select(_bucket(F.col("__key")).alias("bucket")).distinct().collect()]
-    old = store.read("fct_sales").withColumn("bucket", _bucket(F.col("order_id")))
+    redecided = gold.fct_sales(silver.stg_sales_orders(versions)).withColumn(
+        "bucket", _bucket(F.col("order_id"), buckets)
+    )
+    touched = [r["bucket"] for r in keys.select(_bucket(F.col("__key"), buckets).alias("bucket")).distinct().collect()]
+    old = store.read("fct_sales").withColumn("bucket", _bucket(F.col("order_id"), buckets))
     old = old.where(F.col("bucket").isin(touched))
     kept = old.join(keys, old["order_id"].eqNullSafe(keys["__key"]), "left_anti")
     rewrite_partitions(store, "fct_sales", kept.unionByName(redecided), "bucket", touched)

@@ -117,8 +117,8 @@ def ingest_catalog_stream(spark: SparkSession, source: str, store: TableStore, c
 
 
 # ---- silver orders ---------------------------------------------------------
-def _bucket(c) -> F.Column:
-    return F.pmod(F.xxhash64(c), F.lit(SILVER_BUCKETS)).cast("int")
+def _bucket(c, buckets: int = SILVER_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
 def _as_bronze(stg: DataFrame) -> DataFrame:

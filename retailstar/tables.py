@@ -93,10 +93,12 @@ class TableStore:
     # -- reading and writing -----------------------------------------------
     def read(self, name: str) -> DataFrame:
         """The current version of ``name``; raises if it was never published."""
-        paths = self.data_paths(name)
-        if not paths:
+        if self.current(name) is None:
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
+        paths = self.data_paths(name)
         schema = self.schema(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

@@ -295,3 +295,15 @@ def test_daily_refresh_failure_keeps_tables_and_logs(spark, small):
     log = store.read(build.RUN_LOG)
     assert log.where("state = 'FAILED' and stage = 'ingest_orders'").count() == 1
     assert store.read(ingest.RAW_ORDERS).count() == Q.validate_order_rows(spark, small).count()
+
+
+@pytest.mark.parametrize("cutoff", ["2000-01-01 00:00:00", "2100-01-01 00:00:00"])
+def test_incremental_merge_at_extreme_cutoffs(spark, small, cutoff):
+    from retailstar.session import new_run_dir
+    from retailstar.sources.tables import read_source
+    from retailstar.tables import TableStore
+
+    store = TableStore(spark, new_run_dir(spark, "merge-cutoff"))
+    rows = read_source(spark, small, "order_rows")
+    merged = incremental.incremental_fact_merge(store, rows, F.lit(cutoff).cast("timestamp_ntz"), buckets=8)
+    assert multiset(merged) == multiset(Q.fct_sales(spark, small))
