@@ -307,3 +307,30 @@ def test_incremental_merge_at_extreme_cutoffs(spark, small, cutoff):
     rows = read_source(spark, small, "order_rows")
     merged = incremental.incremental_fact_merge(store, rows, F.lit(cutoff).cast("timestamp_ntz"), buckets=8)
     assert multiset(merged) == multiset(Q.fct_sales(spark, small))
+
+
+def test_recent_task_runs_matches_brute_force(spark, medium):
+    import datetime as dt
+
+    from retailstar.plans import tasks
+    from retailstar.sources.tables import read_source
+
+    runs = read_source(spark, medium, "task_runs")
+    rows = [r for r in runs.collect() if r["task_name"] == "tsk_auto_ingest_bronze"]
+    as_of = max(r["scheduled_time"] for r in rows) - dt.timedelta(days=30)
+    got = tasks.recent_task_runs(runs, F.lit(as_of).cast("timestamp_ntz"), hours=24 * 20).collect()
+    window = [r for r in rows if as_of - dt.timedelta(hours=24 * 20) <= r["scheduled_time"] <= as_of]
+    best = {}
+    for r in window:
+        key = (r["completed_time"] is not None, r["completed_time"] or dt.datetime.min)
+        if r["run_id"] not in best or key > best[r["run_id"]][0]:
+            best[r["run_id"]] = (key, r)
+    expected = sorted(
+        (r for _, r in best.values()),
+        key=lambda r: (r["completed_time"] is not None, -(r["completed_time"] or dt.datetime.min).timestamp(), -r["run_id"]),
+    )
+    assert [r["position"] for r in got] == list(range(1, len(expected) + 1))
+    assert [(r["run_id"], r["completed_time"]) for r in sorted(got, key=lambda r: r["position"])] == [
+        (r["run_id"], r["completed_time"]) for r in expected
+    ]
+    assert len(expected) > 1
