@@ -334,3 +334,14 @@ def test_recent_task_runs_matches_brute_force(spark, medium):
         (r["run_id"], r["completed_time"]) for r in expected
     ]
     assert len(expected) > 1
+
+
+def test_daily_revenue_forecast_shape(spark, small):
+    import datetime as dt
+
+    last = Q.daily_revenue(spark, small).where("date_key is not null").agg(F.max("date_key")).first()[0]
+    rows = Q.daily_revenue_forecast(spark, small).collect()
+    assert [r["date_key"] for r in rows] == [last + dt.timedelta(days=i) for i in range(1, 29)]
+    assert all(r["day_of_week"] == r["date_key"].strftime("%a") for r in rows)
+    assert all(r["based_on_days"] == 12 for r in rows)
+    assert all(r["forecast_revenue"] is not None for r in rows)
