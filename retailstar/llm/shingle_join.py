@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.components import connected_components
@@ -60,19 +60,24 @@ def describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 def deal_counters(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The counter of every token, two bytes each, in one row per range of counters."""
+
+    def dealt(tokens: list[np.ndarray]) -> pa.RecordBatch:
+        at = np.sort(np.concatenate(tokens))
+        cuts = np.searchsorted(at, np.arange(0, COUNTERS + 1, WIDTH, dtype=np.int64))
+        low = (at % WIDTH).astype(np.uint16)
+        used = np.flatnonzero(np.diff(cuts))
+        rows = [low[cuts[r] : cuts[r + 1]].tobytes() for r in used]
+        return pa.record_batch({"range": pa.array(used, pa.int32()), "tokens": pa.array(rows, pa.binary())})
+
+    held: list[np.ndarray] = []
     for batch in batches:
-        for part in chunks(batch, "text", 16_000_000):
-            sets = shingle_sets(part.column("text"), size)
-            at = np.sort((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.uint32))
-            cuts = np.searchsorted(at, np.arange(0, COUNTERS + 1, WIDTH))
-            low = (at % WIDTH).astype(np.uint16)
-            used = np.flatnonzero(np.diff(cuts))
-            yield pa.record_batch(
-                {
-                    "range": pa.array(used, pa.int32()),
-                    "tokens": pa.array([low[cuts[r] : cuts[r + 1]].tobytes() for r in used], pa.binary()),
-                }
-            )
+        for part in chunks(batch, "text"):
+            held += [(s & np.uint64(COUNTERS - 1)).astype(np.uint32) for s in shingle_sets(part.column("text"), size)]
+            if sum(map(len, held)) > 2_000_000:
+                yield dealt(held)
+                held = []
+    if held:
+        yield dealt(held)
 
 
 def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +139,7 @@ def pack_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
     for batch in batches:
         for part in chunks(batch, "text"):
             sets = shingle_sets(part.column("text"), size)
-            yield pa.record_batch({"node": part.column("node"), "tokens": pa.array([s.tobytes() for s in sets], pa.binary())})
+            yield pa.record_batch({"node": pa.array(map(node_of, sets), pa.int64()), "tokens": pa.array([s.tobytes() for s in sets], pa.binary())})
 
 
 def keep_similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -165,12 +170,14 @@ def near_duplicate_groups(
         functools.partial(index, frequent=frequent_tokens(docs, size), size=size, percent=percent),
         "key bigint, node bigint, size int",
     )
-    met = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    each = F.struct("node", "size")
+    met = keys.groupBy("key").agg(F.min(each).alias("first"), F.max(each).alias("last")).where("first.node < last.node")
     shared = saved(keys.join(met.select("key", "first"), "key"))
 
-    strongest = shared.where("node <> first").groupBy("node", "first").count()
-    strongest = strongest.groupBy("node").agg(F.max(F.struct("count", "first")).alias("best"))
-    near = similar_pairs(docs, members, strongest.select(F.col("node").alias("a"), F.col("best.first").alias("b")), size, percent)
+    strongest = shared.where("node <> first.node").groupBy("node", "size", "first").agg(F.count("*").alias("keys"))
+    strongest = strongest.where(enough_keys(F.col("keys"), F.col("size"), F.col("first.size"), percent))
+    strongest = strongest.groupBy("node").agg(F.max(F.struct("keys", "first.node")).alias("best"))
+    near = similar_pairs(docs, members, strongest.select(F.col("node").alias("a"), F.col("best.node").alias("b")), size, percent)
     roots = connected_components(near)
     rest = similar_pairs(docs, members, pairs_between_groups(shared, roots, percent), size, percent)
     roots = connected_components(near.union(rest))
@@ -196,20 +203,28 @@ def pairs_between_groups(shared: DataFrame, roots: DataFrame, percent: int) -> D
     m, n = F.abs("m"), F.abs("n")
     meet = x.join(y, "key").where("ra <> rb and (rb = main or a < b)").where(100 * F.least(m, n) >= percent * F.greatest(m, n))
     pairs = meet.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.count("*").alias("keys"), F.min(F.least("m", "n")).alias("plain"), F.max(m + n).alias("total"), F.max(F.greatest(m, n)).alias("longer")
+        F.count("*").alias("keys"), F.min(F.least("m", "n")).alias("less"), F.max(F.greatest("m", "n")).alias("more")
     )
-    # What lies behind the prefixes can add percent/100 of the longer set at most.
-    enough = F.ceil(percent * F.col("total") / (100 + percent)) - F.ceil(percent * F.col("longer") / 100) + 1
-    return pairs.where((F.col("plain") < 0) | (F.col("keys") >= enough)).select("a", "b")
+    return pairs.where(enough_keys(F.col("keys"), F.col("less"), F.col("more"), percent)).select("a", "b")
+
+
+def enough_keys(keys: Column, m: Column, n: Column, percent: int) -> Column:
+    """Whether sets of sizes m and n that share so many keys can be similar.
+
+    What lies behind the prefixes adds percent/100 of the longer set at most.
+    Where a negative size says that keys are more than prefix tokens, any number is enough.
+    """
+    least = F.ceil(percent * (m + n) / (100 + percent)) - F.ceil(percent * F.greatest(m, n) / 100) + 1
+    return (m < 0) | (n < 0) | (keys >= least)
 
 
 def similar_pairs(docs: DataFrame, members: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs of nodes whose whole shingle sets are similar enough."""
     pairs = saved(pairs)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sources = members.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(needed, "node")
-    texts = docs.join(sources, "doc_id").select("node", "text")
-    sets = saved(texts.mapInArrow(functools.partial(pack_sets, size=size), "node bigint, tokens binary").dropDuplicates(["node"]))
+    sources = saved(members.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(needed, "node").select("doc_id"))
+    texts = docs.join(sources, "doc_id").select("text")
+    sets = saved(texts.mapInArrow(functools.partial(pack_sets, size=size), "node bigint, tokens binary"))
     x = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
     both = pairs.join(x, "a").join(y, "b")

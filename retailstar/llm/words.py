@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -102,7 +102,8 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
     out = []
     for a, b in zip(first[:-1], first[1:], strict=True):
         if b - a >= size:
-            out.append(np.unique(whole[a : b - size + 1]))
+            own = np.sort(whole[a : b - size + 1])
+            out.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
         elif b > a:
             out.append(mix((words[a:b] * PLACE[: b - a]).sum(keepdims=True, dtype=np.uint64) + PLACE[32 + b - a]))
         else:
