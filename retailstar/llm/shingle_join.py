@@ -58,30 +58,35 @@ def describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
             )
 
 
-def deal_counters(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The counter of every token, two bytes each, in one row per range of counters."""
+def by_range(tokens: np.ndarray) -> pa.RecordBatch:
+    """The counters of hashes, two bytes each, in one row per range of counters."""
+    at = np.sort((tokens & np.uint64(COUNTERS - 1)).astype(np.uint32))
+    cuts = np.searchsorted(at, np.arange(0, COUNTERS + 1, WIDTH, dtype=np.int64))
+    low = (at % WIDTH).astype(np.uint16)
+    used = np.flatnonzero(np.diff(cuts))
+    rows = [low[cuts[r] : cuts[r + 1]].tobytes() for r in used]
+    return pa.record_batch({"range": pa.array(used, pa.int32()), "tokens": pa.array(rows, pa.binary())})
 
-    def dealt(tokens: list[np.ndarray]) -> pa.RecordBatch:
-        at = np.sort(np.concatenate(tokens))
-        cuts = np.searchsorted(at, np.arange(0, COUNTERS + 1, WIDTH, dtype=np.int64))
-        low = (at % WIDTH).astype(np.uint16)
-        used = np.flatnonzero(np.diff(cuts))
-        rows = [low[cuts[r] : cuts[r + 1]].tobytes() for r in used]
-        return pa.record_batch({"range": pa.array(used, pa.int32()), "tokens": pa.array(rows, pa.binary())})
 
+def deal_tokens(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
     for batch in batches:
         for part in chunks(batch, "text"):
-            held += [(s & np.uint64(COUNTERS - 1)).astype(np.uint32) for s in shingle_sets(part.column("text"), size)]
+            held += shingle_sets(part.column("text"), size)
             if sum(map(len, held)) > 2_000_000:
-                yield dealt(held)
+                yield by_range(np.concatenate(held))
                 held = []
     if held:
-        yield dealt(held)
+        yield by_range(np.concatenate(held))
 
 
-def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per range of counters, one bit each: whether its tokens are frequent."""
+def deal_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield by_range(batch.column("node").to_numpy().view(np.uint64))
+
+
+def count_tokens(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[pa.RecordBatch]:
+    """Per range of counters, one bit each: whether it counted anything, or what only frequent tokens reach."""
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for r, tokens in zip(batch.column("range").to_pylist(), batch.column("tokens"), strict=True):
@@ -89,26 +94,29 @@ def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts[r] = counts[r] + new if r in counts else new
     for r, c in counts.items():
         mean = c.mean()
-        bits = np.packbits(c >= FREQUENT + mean + 6 * mean**0.5)
+        bits = np.packbits(c >= (FREQUENT + mean + 6 * mean**0.5 if frequent else 1))
         yield pa.record_batch({"range": pa.array([r], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary())})
 
 
-def frequent_tokens(docs: DataFrame, size: int) -> Broadcast:
-    """A bit per counter, 8 MB in all whatever the size of docs."""
-    dealt = docs.mapInArrow(functools.partial(deal_counters, size=size), "range int, tokens binary")
-    ranges = dealt.repartition("range").mapInArrow(count_tokens, "range int, bits binary").collect()
+def bitmap(dealt: DataFrame, frequent: bool) -> Broadcast:
+    """A bit per counter, 8 MB in all whatever the size of the data."""
+    ranges = dealt.repartition("range").mapInArrow(functools.partial(count_tokens, frequent=frequent), "range int, bits binary").collect()
     bits = np.zeros((COUNTERS // WIDTH, WIDTH // 8), np.uint8)
     for r in ranges:
         bits[r["range"]] = np.frombuffer(r["bits"], np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+    return dealt.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+
+def marked(bits: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    at = tokens & np.uint64(COUNTERS - 1)
+    return (bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1
 
 
 def keys_of(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
     """Index keys of a shingle set, and whether they are all of its prefix as single tokens."""
     n = len(tokens)
     prefix = n + percent * -n // 100 + 1
-    at = tokens & np.uint64(COUNTERS - 1)
-    often = (frequent[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1
+    often = marked(frequent, tokens)
     rare = tokens[~often]
     if len(rare) >= prefix:
         return rare[:prefix], True
@@ -135,18 +143,34 @@ def index(batches: Iterator[pa.RecordBatch], frequent: Broadcast, size: int, per
                 yield pa.record_batch([pa.array(c) for c in columns], ["key", "node", "size"])
 
 
-def pack_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def pack_sets(batches: Iterator[pa.RecordBatch], needed: Broadcast, size: int) -> Iterator[pa.RecordBatch]:
+    """Shingle sets of the needed nodes, and of a few others whose bits coincide with theirs."""
+    seen: set[int] = set()
     for batch in batches:
         for part in chunks(batch, "text"):
-            sets = shingle_sets(part.column("text"), size)
-            yield pa.record_batch({"node": pa.array(map(node_of, sets), pa.int64()), "tokens": pa.array([s.tobytes() for s in sets], pa.binary())})
+            sets = [s for s in shingle_sets(part.column("text"), size) if len(s)]
+            nodes = np.array([node_of(s) for s in sets], np.int64)
+            rows = [k for k in np.flatnonzero(marked(needed.value, nodes.view(np.uint64))) if nodes[k] not in seen]
+            rows = list({nodes[k]: k for k in rows}.values())
+            seen.update(nodes[rows].tolist())
+            yield pa.record_batch({"node": pa.array(nodes[rows]), "tokens": pa.array([packed(sets[k]) for k in rows], pa.binary())})
+
+
+def packed(tokens: np.ndarray) -> bytes:
+    """The upper 48 bits of each token; they tell the tokens of two texts apart."""
+    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(tokens: pa.Scalar) -> np.ndarray:
+    upper = np.frombuffer(tokens.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(upper, ((0, 0), (2, 0))).view("<u8").reshape(-1)
 
 
 def keep_similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = []
         for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-            s, t = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            s, t = unpacked(x), unpacked(y)
             both = len(np.intersect1d(s, t, assume_unique=True))
             kept.append(100 * both >= percent * (len(s) + len(t) - both))
         yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
@@ -161,25 +185,23 @@ def near_duplicate_groups(
     similarity of at least `percent` / 100 (above one half); component_id is
     the smallest id that links lead to. Words are split at white space, A-Z
     count as a-z. A text with fewer words is one shingle. A null or empty text
-    has none and is linked with nothing. Rows that repeat an id are kept. A row
-    without an id is only linked with equal texts. Other columns are ignored.
+    has none and is linked with nothing. Rows that repeat an id are kept, and a
+    null id never names a group that has another one. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     members = saved(docs.mapInArrow(functools.partial(describe, size=size), "doc_id bigint, n_shingles bigint, node bigint"))
-    keys = docs.mapInArrow(
-        functools.partial(index, frequent=frequent_tokens(docs, size), size=size, percent=percent),
-        "key bigint, node bigint, size int",
-    )
-    each = F.struct("node", "size")
-    met = keys.groupBy("key").agg(F.min(each).alias("first"), F.max(each).alias("last")).where("first.node < last.node")
+    frequent = bitmap(docs.mapInArrow(functools.partial(deal_tokens, size=size), "range int, tokens binary"), True)
+    keys = docs.mapInArrow(functools.partial(index, frequent=frequent, size=size, percent=percent), "key bigint, node bigint, size int")
+    met = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("rows")).where("rows > 1")
     shared = saved(keys.join(met.select("key", "first"), "key"))
 
-    strongest = shared.where("node <> first.node").groupBy("node", "size", "first").agg(F.count("*").alias("keys"))
-    strongest = strongest.where(enough_keys(F.col("keys"), F.col("size"), F.col("first.size"), percent))
-    strongest = strongest.groupBy("node").agg(F.max(F.struct("keys", "first.node")).alias("best"))
-    near = similar_pairs(docs, members, strongest.select(F.col("node").alias("a"), F.col("best.node").alias("b")), size, percent)
+    sizes = shared.select(F.col("node").alias("first"), F.col("size").alias("first_size")).distinct()
+    strongest = shared.where("node <> first").groupBy("node", "size", "first").agg(F.count("*").alias("keys")).join(sizes, "first")
+    strongest = strongest.where(enough_keys(F.col("keys"), F.col("size"), F.col("first_size"), percent))
+    strongest = strongest.groupBy("node").agg(F.max(F.struct("keys", "first")).alias("best"))
+    near = similar_pairs(docs, strongest.select(F.col("node").alias("a"), F.col("best.first").alias("b")), size, percent)
     roots = connected_components(near)
-    rest = similar_pairs(docs, members, pairs_between_groups(shared, roots, percent), size, percent)
+    rest = similar_pairs(docs, pairs_between_groups(shared, roots, percent), size, percent)
     roots = connected_components(near.union(rest))
 
     grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -218,13 +240,11 @@ def enough_keys(keys: Column, m: Column, n: Column, percent: int) -> Column:
     return (m < 0) | (n < 0) | (keys >= least)
 
 
-def similar_pairs(docs: DataFrame, members: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs of nodes whose whole shingle sets are similar enough."""
     pairs = saved(pairs)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sources = saved(members.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(needed, "node").select("doc_id"))
-    texts = docs.join(sources, "doc_id").select("text")
-    sets = saved(texts.mapInArrow(functools.partial(pack_sets, size=size), "node bigint, tokens binary"))
+    needed = bitmap(pairs.select(F.explode(F.array("a", "b")).alias("node")).mapInArrow(deal_nodes, "range int, tokens binary"), False)
+    sets = docs.mapInArrow(functools.partial(pack_sets, needed=needed, size=size), "node bigint, tokens binary")
     x = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
     both = pairs.join(x, "a").join(y, "b")
