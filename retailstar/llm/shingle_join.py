@@ -3,11 +3,10 @@
 Two texts can only be similar if they share one of their first tokens in some
 common order (prefix filtering). The order puts rare tokens first. A rare
 token is indexed alone. Where frequent tokens reach into a text's prefix, the
-prefix is extended and pairs of neighbouring frequent tokens are indexed
-instead: with p percent similarity required, each token that two texts don't
-share parts at most one such pair, and the first (2 - 2p/100) n + 2 of n tokens
-hold more neighbours than can be parted. So no similar pair is missed, and a
-passage in many texts brings few candidates.
+prefix is extended to the whole set, and pairs of neighbouring frequent tokens
+are indexed instead: each token that two texts don't share parts at most one
+such pair, and similar texts have more neighbours than can be parted. So no
+similar pair is missed, and a passage in many texts brings few candidates.
 
 Texts with equal shingle sets are one node from the start. Every node is first
 compared with its strongest partner only, which joins most groups of copies;
@@ -34,9 +33,11 @@ from retailstar.llm.storage import saved
 from retailstar.llm.words import PLACE, chunks, mix, shingle_sets
 
 #: The counting sketch: so many counters, dealt out in ranges of one width.
-COUNTERS, WIDTH = 1 << 26, 1 << 16
+COUNTERS, WIDTH = 1 << 27, 1 << 16
 #: Counters this far above what chance fills them with mark frequent tokens.
-FREQUENT = 8
+FREQUENT = 3
+#: So many nodes stand for all that share a key while groups are being joined.
+HUBS = 4
 
 
 def node_of(tokens: np.ndarray) -> int:
@@ -94,12 +95,12 @@ def count_tokens(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[
             counts[r] = counts[r] + new if r in counts else new
     for r, c in counts.items():
         mean = c.mean()
-        bits = np.packbits(c >= (FREQUENT + mean + 6 * mean**0.5 if frequent else 1))
+        bits = np.packbits(c >= (FREQUENT + mean + 4 * mean**0.5 if frequent else 1))
         yield pa.record_batch({"range": pa.array([r], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary())})
 
 
 def bitmap(dealt: DataFrame, frequent: bool) -> Broadcast:
-    """A bit per counter, 8 MB in all whatever the size of the data."""
+    """A bit per counter, 16 MB in all whatever the size of the data."""
     ranges = dealt.repartition("range").mapInArrow(functools.partial(count_tokens, frequent=frequent), "range int, bits binary").collect()
     bits = np.zeros((COUNTERS // WIDTH, WIDTH // 8), np.uint8)
     for r in ranges:
@@ -120,7 +121,7 @@ def keys_of(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.
     rare = tokens[~often]
     if len(rare) >= prefix:
         return rare[:prefix], True
-    tail = tokens[often][: max(0, (200 - 2 * percent) * n // 100 + 2 - len(rare))]
+    tail = tokens[often]
     return np.concatenate([rare, mix(tail[:-1] * PLACE[1] + tail[1:] * PLACE[2])]), False
 
 
@@ -192,17 +193,16 @@ def near_duplicate_groups(
     members = saved(docs.mapInArrow(functools.partial(describe, size=size), "doc_id bigint, n_shingles bigint, node bigint"))
     frequent = bitmap(docs.mapInArrow(functools.partial(deal_tokens, size=size), "range int, tokens binary"), True)
     keys = docs.mapInArrow(functools.partial(index, frequent=frequent, size=size, percent=percent), "key bigint, node bigint, size int")
-    met = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    shared = saved(keys.join(met.select("key", "first"), "key"))
-
-    sizes = shared.select(F.col("node").alias("first"), F.col("size").alias("first_size")).distinct()
-    strongest = shared.where("node <> first").groupBy("node", "size", "first").agg(F.count("*").alias("keys")).join(sizes, "first")
-    strongest = strongest.where(enough_keys(F.col("keys"), F.col("size"), F.col("first_size"), percent))
-    strongest = strongest.groupBy("node").agg(F.max(F.struct("keys", "first")).alias("best"))
-    near = similar_pairs(docs, strongest.select(F.col("node").alias("a"), F.col("best.first").alias("b")), size, percent)
+    met = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+    shared = saved(keys.join(met.select("key"), "key"))
+
+    near = similar_pairs(docs, strongest_partners(shared, shared.select("node", F.col("node").alias("root")).distinct(), percent), size, percent)
+    roots = connected_components(near)
+    rest = similar_pairs(docs, strongest_partners(shared, roots, percent), size, percent)
+    near = near.union(rest)
+    roots = connected_components(near)
+    near = near.union(similar_pairs(docs, pairs_between_groups(shared, roots, percent), size, percent))
     roots = connected_components(near)
-    rest = similar_pairs(docs, pairs_between_groups(shared, roots, percent), size, percent)
-    roots = connected_components(near.union(rest))
 
     grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -211,6 +211,18 @@ def near_duplicate_groups(
     )
 
 
+def strongest_partners(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """For each node the one it shares most keys with, among a few of another group that stand for each key."""
+    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    one = F.struct(F.col("node").alias("partner"), F.col("root").alias("group"), F.col("size").alias("length"))
+    some = placed.groupBy("key").agg(F.array_distinct(F.array(*[F.min_by(one, F.xxhash64("node", F.lit(k))) for k in range(HUBS)])).alias("hubs"))
+    met = placed.join(some, "key").select("node", "root", "size", F.explode("hubs").alias("hub")).where("root <> hub.group")
+    counted = met.groupBy("node", "size", "hub").agg(F.count("*").alias("keys"))
+    counted = counted.where(enough_keys(F.col("keys"), F.col("size"), F.col("hub.length"), percent))
+    best = counted.groupBy("node").agg(F.max(F.struct("keys", "hub.partner")).alias("best"))
+    return best.select(F.col("node").alias("a"), F.col("best.partner").alias("b"))
+
+
 def pairs_between_groups(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs that share enough keys to be similar and that no links connect yet.
 
@@ -233,11 +245,14 @@ def pairs_between_groups(shared: DataFrame, roots: DataFrame, percent: int) -> D
 def enough_keys(keys: Column, m: Column, n: Column, percent: int) -> Column:
     """Whether sets of sizes m and n that share so many keys can be similar.
 
-    What lies behind the prefixes adds percent/100 of the longer set at most.
-    Where a negative size says that keys are more than prefix tokens, any number is enough.
+    Similar sets have at least `both` tokens in common. What lies behind a
+    prefix adds percent/100 of its set at most. A negative size says that a set
+    is indexed as a whole; of two such sets, each token that only one has parts
+    one pair of neighbours at most.
     """
-    least = F.ceil(percent * (m + n) / (100 + percent)) - F.ceil(percent * F.greatest(m, n) / 100) + 1
-    return (m < 0) | (n < 0) | (keys >= least)
+    total = F.abs(m) + F.abs(n)
+    both = F.ceil(percent * total / (100 + percent))
+    return keys >= F.when((m < 0) & (n < 0), 3 * both - total - 1).otherwise(both - F.ceil(percent * F.greatest(m, n) / 100) + 1)
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
