@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from retailstar.llm.storage import saved
 
 #: After a line break, or after the space that follows the end of a sentence.
-PIECE_ENDS = r"(?<=\n)|(?<=[.!?] )"
+PIECE_ENDS = r"(?<=[\n ])(?<![^.!?] )"
 #: A piece with so many words is a fingerprint on its own.
 LONG = 20
 
@@ -32,41 +32,49 @@ def word_count(piece: Column) -> Column:
     return F.when(piece == "", 0).otherwise(F.length(piece) - F.length(F.replace(piece, F.lit(" "), F.lit(""))) + 1)
 
 
-def fingerprints(hashes: Column, words: Column) -> Column:
-    """Fingerprint and position of window minima and of long pieces, each with its previous position in the text."""
-    n = F.size(hashes)
-    pairs = F.transform(
-        F.when(n > 1, F.sequence(F.lit(0), n - 2)).otherwise(F.array().cast("array<int>")),
-        lambda p: F.xxhash64(F.get(hashes, p), F.get(hashes, p + 1)),
+def shifted(values: Column, kind: str) -> Column:
+    """The same array with a null put in front."""
+    return F.concat(F.array(F.lit(None).cast(kind)), values)
+
+
+def after(values: Column) -> Column:
+    """The same array without its first element."""
+    return F.slice(values, 2, F.greatest(F.size(values), F.lit(1)))
+
+
+def fingerprints(lines: DataFrame) -> DataFrame:
+    """Marks of texts: key, doc_id, mark, at (its piece) and previous (where the text had that mark before).
+
+    lines has the hashes and word counts of each text's pieces. Marks are the
+    window minima over hashes of neighbouring pieces, and long pieces. Arrays
+    that are used more than once get columns of their own, so that they are
+    computed once; neighbours are reached by zipping shifted arrays.
+    """
+    pair = F.zip_with("hashes", after(F.col("hashes")), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    pairs = lines.withColumn("pairs", F.filter(pair, lambda g: g.isNotNull()))
+    around = F.zip_with(shifted(F.col("pairs"), "bigint"), after(F.col("pairs")), lambda left, right: F.struct(left.alias("left"), right.alias("right")))
+    smallest = F.zip_with(
+        "pairs", around, lambda g, x: F.when(x["left"].isNull() | x["right"].isNull() | (g < x["left"]) | (g <= x["right"]), g)
     )
-    minima = F.filter(
-        F.transform(pairs, lambda g, p: F.struct(g.alias("mark"), p.alias("at"), F.get(pairs, p - 1).alias("left"), F.get(pairs, p + 1).alias("right"))),
-        lambda x: x["left"].isNull() | x["right"].isNull() | (x["mark"] < x["left"]) | (x["mark"] <= x["right"]),
+    long = F.zip_with("hashes", "words", lambda h, n: F.when(n >= LONG, h))
+    placed = lambda marks: F.transform(marks, lambda g, at: F.struct(g.alias("mark"), at.alias("at")))
+    found = F.array_sort(F.filter(F.concat(placed(smallest), placed(long)), lambda x: x["mark"].isNotNull()))
+    chained = F.zip_with(
+        "found",
+        shifted(F.col("found"), "struct<mark:bigint,at:int>"),
+        lambda x, y: F.struct(x["mark"].alias("mark"), x["at"].alias("at"), F.when(x["mark"] == y["mark"], y["at"]).alias("previous")),
     )
-    long = F.filter(F.transform(hashes, lambda h, p: F.struct(h.alias("mark"), p.alias("at"))), lambda x: F.get(words, x["at"]) >= LONG)
-    return F.array_sort(F.concat(F.transform(minima, lambda x: F.struct(x["mark"].alias("mark"), x["at"].alias("at"))), long))
+    rows = pairs.select("key", "doc_id", found.alias("found")).select("key", "doc_id", F.explode(chained).alias("m"))
+    return rows.select("key", "doc_id", "m.*").where("mark is not null")
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """Per text (column key) the runs to delete: an array of first and last piece numbers."""
-    trimmed = F.transform(pieces(F.col("text")), lambda s: F.trim(F.rtrim(F.translate(s, "\n\r", "  "))))
+    trimmed = F.transform(pieces(F.col("text")), lambda s: F.rtrim(s, F.lit(" \r\n")))
+    hashed = F.transform("lines", lambda s: F.xxhash64(s)).alias("hashes")
     lines = docs.select("key", "doc_id", trimmed.alias("lines"))
-    lines = saved(lines.select("key", "doc_id", F.transform("lines", lambda s: F.xxhash64(s)).alias("hashes"), F.transform("lines", word_count).alias("words")).dropDuplicates(["key"]))
-
-    sorted_marks = lines.select("key", "doc_id", fingerprints(F.col("hashes"), F.col("words")).alias("marks"))
-    before = lambda k: F.get("marks", k - 1)
-    marks = sorted_marks.select(
-        "key",
-        "doc_id",
-        F.explode(
-            F.transform(
-                "marks",
-                lambda x, k: F.struct(
-                    x["mark"].alias("mark"), x["at"].alias("at"), F.when(before(k)["mark"] == x["mark"], before(k)["at"]).alias("previous")
-                ),
-            )
-        ).alias("m"),
-    ).select("key", "doc_id", "m.*")
+    lines = saved(lines.select("key", "doc_id", hashed, F.transform("lines", word_count).alias("words")))
+    marks = saved(fingerprints(lines))
 
     own = marks.where("previous is not null").select("key", F.col("key").alias("source"), (F.col("at") - F.col("previous")).alias("shift"))
     place = F.struct("doc_id", "key", "at")
