@@ -40,5 +40,6 @@ def parse_money(text: Column, whole_units: bool = False) -> Column:
     wide = text.try_cast(_WIDE)
     ok = text.rlike(DECIMAL_TEXT) & (F.abs(F.round(wide, 2)) < F.lit(MONEY_LIMIT))
     if whole_units:
-        return F.when(ok, F.round(wide, 0).try_cast("decimal(10,2)"))
+        # 99,999,999.60 is below the limit and rounds up to nine digits.
+        return F.when(ok, F.round(wide, 0).cast("decimal(11,2)"))
     return F.when(ok, F.round(wide, 2).cast("decimal(10,2)"))

@@ -108,7 +108,7 @@ def daily_refresh(
         try:
             rows = int(fn())
         except Exception as e:
-            log(seq, name, "FAILED", None, str(e)[:2000])
+            log(seq, name, "FAILED", None, str(e))
             raise
         log(seq, name, "SUCCEEDED", rows)
         done.append((seq, name, rows))

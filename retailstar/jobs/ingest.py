@@ -23,6 +23,7 @@ RAW_ORDERS = "raw_sales_orders"
 RAW_CATALOG = "raw_product_catalog"
 ORDER_QUARANTINE = "order_rejects"
 CATALOG_QUARANTINE = "catalog_rejects"
+CATALOG_DOCUMENTS = "catalog_documents"
 LOAD_LOG = "load_log"
 
 REPORT_SCHEMA = "feed string, files bigint, rows_read bigint, rows_loaded bigint, rows_rejected bigint, table_rows bigint"
@@ -49,18 +50,31 @@ def _listed(rows: DataFrame, landing_files: DataFrame, feed: str) -> tuple[DataF
     return rows.join(files, "file_name", "left_semi"), files
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Rows of ``target`` whose key no ``source`` row has, plus all ``source``
-    rows. NULL keys never match, so keyless rows are always kept and
-    inserted. The source must hold at most one row per non-NULL key."""
-    keys = source.select(key).where(F.col(key).isNotNull()).distinct()
-    return target.join(keys, key, "left_anti").unionByName(source)
+def replace_files(store: TableStore, name: str, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Publish ``name`` with the rows of ``files`` replaced by ``rows``, so
+    that loading a file again changes nothing."""
+    if store.exists(name):
+        rows = store.read(name).join(files.distinct(), "file_name", "left_anti").unionByName(rows)
+    return store.replace(name, rows)
+
+
+def merge_catalog(store: TableStore, parsed: DataFrame) -> DataFrame:
+    """Merge parsed catalog documents into the stored ones and publish the
+    bronze catalog that all of them give.
+
+    Documents are stored by file and position, so the result depends neither
+    on the order of the batches nor on how often one is merged. Malformed
+    documents go to quarantine."""
+    files = parsed.select("file_name")
+    replace_files(store, CATALOG_QUARANTINE, catalog_bronze.malformed_catalog_docs(parsed), files)
+    documents = replace_files(store, CATALOG_DOCUMENTS, parsed.where("valid"), files)
+    return store.replace(RAW_CATALOG, catalog_bronze.catalog_upsert_state(documents))
 
 
 def load_product_catalog(store: TableStore, catalog_docs: DataFrame, landing_files: DataFrame) -> FeedReport:
     """Upsert every listed catalog file's valid documents into the bronze
-    catalog, one version per product per batch (the last in landing order);
-    malformed documents go to quarantine and the rest of their file loads."""
+    catalog, the last in landing order per product; malformed documents go to
+    quarantine and the rest of their file loads. Loading again adds nothing."""
     rows, files = _listed(catalog_docs, landing_files, "catalog")
     parsed = catalog_bronze.parse_catalog_docs(rows)
     counts = parsed.agg(
@@ -68,13 +82,7 @@ def load_product_catalog(store: TableStore, catalog_docs: DataFrame, landing_fil
         F.count_if(F.col("valid")).alias("loaded"),
         F.count_if(~F.col("valid")).alias("rejected"),
     ).first()
-    batch = catalog_bronze.catalog_upsert_state(parsed)
-    if store.exists(RAW_CATALOG):
-        merged = upsert(store.read(RAW_CATALOG), batch, "product_id")
-    else:
-        merged = batch
-    table = store.replace(RAW_CATALOG, merged)
-    store.append(CATALOG_QUARANTINE, catalog_bronze.malformed_catalog_docs(parsed))
+    table = merge_catalog(store, parsed)
     return FeedReport(
         "catalog", files.count(), counts["read"], counts["loaded"], counts["rejected"], table.count()
     )
@@ -115,7 +123,7 @@ def load_sales_orders(
     else:
         table = store.replace(RAW_ORDERS, accepted)
     counts = seen.get
-    store.append(ORDER_QUARANTINE, orders_bronze.rejected_orders(typed))
+    replace_files(store, ORDER_QUARANTINE, orders_bronze.rejected_orders(typed), files)
     return FeedReport("orders", n_files, counts["read"], counts["loaded"], counts["rejected"], table.count())
 
 

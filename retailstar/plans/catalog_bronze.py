@@ -24,9 +24,15 @@ _OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*\z"
 
 
 def json_object_or_null(text: Column) -> Column:
-    """The text parsed to a variant when it is one well-formed JSON object,
-    else NULL (malformed, truncated, an array or a scalar)."""
-    return F.when(text.rlike(_OBJECT_TEXT), F.try_parse_json(text))
+    """The text parsed to a variant when it is exactly one well-formed JSON
+    object, else NULL (malformed, truncated, several values, an array or a
+    scalar). An object that repeats a key is malformed.
+
+    The parser stops after the first value. Inside an array with a closing 0,
+    anything that follows the object shows."""
+    boxed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = (F.try_variant_get(boxed, "$[1]", "int") == 0) & F.try_variant_get(boxed, "$[2]", "variant").isNull()
+    return F.when(text.rlike(_OBJECT_TEXT) & alone, F.try_variant_get(boxed, "$[0]", "variant"))
 
 
 def parse_catalog_docs(catalog_docs: DataFrame) -> DataFrame:

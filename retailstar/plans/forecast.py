@@ -1,8 +1,8 @@
 """Daily revenue forecast for the weeks after the last loaded date.
 
 A seasonal-naive model with a level: each future date gets the mean revenue
-of the same weekday over the trailing weeks, scaled by the ratio of the
-recent four weeks to the whole trailing window. The history is the daily
+of the same weekday over the whole history, scaled by the ratio of the recent
+four weeks to all of it. The history is the daily
 revenue table (one row per date), so the model works on a few hundred rows
 per year of data, whatever the order volume.
 """
@@ -12,17 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HISTORY_WEEKS = 12
 HORIZON_DAYS = 28
 
 
-def daily_revenue_forecast(daily: DataFrame, horizon_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
+def daily_revenue_forecast(daily: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """date_key, day_of_week, forecast_revenue (decimal), based_on_days,
     for ``horizon_days`` dates after the last dated sale."""
     dated = daily.where(F.col("date_key").isNotNull()).select("date_key", F.col("revenue").cast("double").alias("revenue"))
     last = dated.select(F.max("date_key")).scalar()
-    start = F.date_sub(last, history_weeks * 7 - 1)
-    # Calendar of the trailing window, so days without sales count as zero.
+    start = dated.select(F.min("date_key")).scalar()
+    # Calendar of the whole history, so days without sales count as zero.
     calendar = dated.sparkSession.range(1).select(F.explode(F.sequence(start, last)).alias("date_key"))
     hist = calendar.join(dated, "date_key", "left").select(
         "date_key",

@@ -3,11 +3,12 @@ slowly changing histories of prices and store locations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.operators.latest import latest_per_key
 from retailstar.operators.periods import collapse_periods
+from retailstar.plans.reports import order_count, revenue, units
 
 _US_PER_DAY = 86_400_000_000
 
@@ -133,6 +134,38 @@ def product_price_history(parsed_docs: DataFrame) -> DataFrame:
     )
 
 
+def catalog_price_change_impact(fact: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Revenue, orders and units sold during each catalog price period, next
+    to the product's previous price. Periods without sales have zeros; sales
+    outside all periods form one row without a product.
+
+    Each product's periods travel as one array, so a sale finds its period
+    without a range join, and best-selling products can be split over tasks."""
+    in_order = Window.partitionBy("product_id").orderBy("valid_from")
+    periods = price_history.where("valid_to is null or valid_from < valid_to").select(
+        "product_id",
+        "unit_price_cad",
+        F.lag("unit_price_cad").over(in_order).alias("previous_price_cad"),
+        "valid_from",
+        "valid_to",
+    )
+    spans = periods.groupBy("product_id").agg(F.collect_list(F.struct("valid_from", "valid_to")).alias("spans"))
+    at = F.col("transaction_at")
+    holds = F.filter("spans", lambda p: (p["valid_from"] <= at) & (p["valid_to"].isNull() | (at < p["valid_to"])))
+    sold = fact.join(spans, "product_id", "left").withColumn("valid_from", F.get(holds, F.lit(0))["valid_from"])
+    sold = sold.withColumn("product_id", F.when(F.col("valid_from").isNotNull(), F.col("product_id")))
+    sums = sold.groupBy("product_id", "valid_from").agg(
+        revenue().alias("revenue"), order_count().alias("orders"), units().alias("units")
+    )
+    figures = [
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("orders", "units")],
+    ]
+    within = periods.join(sums, ["product_id", "valid_from"], "left").select(*periods.columns, *figures)
+    outside = sums.where(F.col("product_id").isNull())
+    return within.unionByName(outside.select("product_id", "valid_from", *figures), allowMissingColumns=True)
+
+
 def location_history(bronze_orders: DataFrame, key: str) -> DataFrame:
     """The city and province a dimension keyed on ``key`` (store or
     customer) would show after each load, as periods: per key and load time

@@ -38,7 +38,7 @@ def labelled_orders(fact: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce("category", F.lit("")).alias("category"),
         F.coalesce("subcategory", F.lit("")).alias("subcategory"),
         F.coalesce("store_id", F.lit("")).alias("store_id"),
-        F.least(F.coalesce("quantity", F.lit(0)), F.lit(13)).cast("string").alias("quantity_band"),
+        F.coalesce(F.floor(F.log2(F.col("quantity").cast("double") + 1)), F.lit(-1)).cast("string").alias("quantity_band"),
         F.coalesce(F.floor(F.log2(F.col("unit_price_cad").cast("double") + 1)), F.lit(-1)).cast("string").alias("price_band"),
     )
 

@@ -138,6 +138,14 @@ def revenue_by_province_month(fact_with_city: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_store_city(fact_with_city: DataFrame) -> DataFrame:
+    """Revenue, orders and units per selling store and shipping city (NULL
+    forms a group in each), to see how far each store ships."""
+    return fact_with_city.groupBy("store_id", "city").agg(
+        revenue().alias("revenue"), order_count().alias("orders"), units().alias("units")
+    )
+
+
 def top_products_by_revenue(fact: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products by revenue in each category (NULL one group),
     ranked by revenue descending, then product_id. Only products with a

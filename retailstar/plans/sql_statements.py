@@ -76,6 +76,8 @@ DEPENDS = {
     "customer_city_history": ("validate_order_rows",),
     "quarantine_reason_summary": ("order_rejects",),
     "revenue_by_province_month": ("fct_sales_with_city",),
+    "revenue_by_store_city": ("fct_sales_with_city",),
+    "catalog_price_change_impact": ("fct_sales", "product_price_history"),
     "backfill_daily_ingest": ("validate_order_rows", "parse_catalog_docs"),
     "streaming_task_failures": (),
     "daily_refresh": (

@@ -236,8 +236,14 @@ def _gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def run_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty declared key checks on gold."""
-    return quality.run_model_checks(_gold(spark, data_dir))
+    """Publish gold from the landed files, then run the twenty declared key checks on it."""
+    from retailstar.jobs import build, ingest
+
+    store = _store(spark, "run_model_checks")
+    ingest.load_product_catalog(store, _catalog_docs(spark, data_dir), _landing_files(spark, data_dir))
+    ingest.load_sales_orders(store, _order_rows(spark, data_dir), _landing_files(spark, data_dir))
+    build.build_star_schema(store)
+    return build.run_model_checks(store)
 
 
 def check_unique_bronze_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,6 +328,16 @@ def revenue_by_province_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_province_month(fct_sales_with_city(spark, data_dir))
 
 
+def revenue_by_store_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and units per selling store and shipping city."""
+    return reports.revenue_by_store_city(fct_sales_with_city(spark, data_dir))
+
+
+def catalog_price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales under each catalog price period of a product."""
+    return history.catalog_price_change_impact(fct_sales(spark, data_dir), product_price_history(spark, data_dir))
+
+
 # ---- customers -----------------------------------------------------------
 def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, units, purchase period and stores per customer."""

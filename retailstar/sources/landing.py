@@ -52,6 +52,12 @@ def route_landing_files(listing: DataFrame) -> DataFrame:
     )
 
 
+def plain_name(encoded: Column) -> Column:
+    """A file name as written, from the URL form in a scan's file metadata,
+    where a plus sign stands for itself."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def list_landing(spark: SparkSession, path: str) -> DataFrame:
     """List the files under ``path`` on any Hadoop-compatible filesystem as
     file_name, byte_size, modified_at, without reading their contents."""
@@ -62,7 +68,7 @@ def list_landing(spark: SparkSession, path: str) -> DataFrame:
         .select("path", "length", "modificationTime")
     )
     return files.select(
-        F.url_decode(F.col("path")).alias("file_name"),
+        F.col("path").alias("file_name"),
         F.col("length").alias("byte_size"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
@@ -74,7 +80,7 @@ def with_lineage(df: DataFrame, loaded_at, file_name: bool = True) -> DataFrame:
     from the scan's file metadata (decoded from its URL form)."""
     out = df.withColumn("_ingested_at", F.lit(loaded_at).cast("timestamp_ntz"))
     if file_name:
-        out = out.withColumn("_file_name", F.url_decode(F.col("_metadata.file_name")))
+        out = out.withColumn("_file_name", plain_name(F.col("_metadata.file_name")))
     return out
 
 
@@ -103,7 +109,7 @@ def landed_order_columns(raw: DataFrame) -> DataFrame:
     stream scan: decoded file path, null tokens as NULL, file time as
     landing time."""
     return raw.select(
-        F.url_decode(F.col("_metadata.file_path")).alias("file_name"),
+        plain_name(F.col("_metadata.file_path")).alias("file_name"),
         *[null_if_token(F.col(f)).alias(f) for f in ORDER_CSV_FIELDS],
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
     )
@@ -115,12 +121,18 @@ def read_landing_json(spark: SparkSession, paths: Sequence[str], multi_line: boo
 
     ``multi_line=True`` reads files that each hold one JSON array (one task
     per file); ``multi_line=False`` reads JSON Lines, one document per line.
+    A file with a single object has one document. A damaged array is cut
+    between its objects, so every readable document is kept and the rest
+    stays as text for the quarantine.
     """
     landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")
-    name = F.url_decode(F.col("_metadata.file_path")).alias("file_name")
+    name = plain_name(F.col("_metadata.file_path")).alias("file_name")
     if multi_line:
         files = spark.read.format("text").option("wholetext", "true").load(list(paths))
-        docs = files.select(name, F.from_json(F.col("value"), "array<string>").alias("docs"), landed).select(
+        body = F.regexp_replace(F.col("value"), r"^\s*\[|\s+\z", "")
+        cut = F.filter(F.split(body, r"(?<=\})\s*,\s*(?=\{)"), lambda d: F.trim(d) != "")
+        whole = F.when(F.col("value").rlike(r"^\s*\["), F.from_json(F.col("value"), "array<string>"))
+        docs = files.select(name, F.coalesce(whole, cut).alias("docs"), landed).select(
             "file_name", F.posexplode("docs").alias("doc_no", "payload"), "landed_at"
         )
     else:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,18 +13,3 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when it has fewer partitions than cores.
-
-    Used before CPU-bound steps: one small file with few row groups is read
-    by one or two tasks. Large inputs have many more splits than cores, so
-    for them this adds nothing. Apply it after filters and projections so
-    they still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # A hash of the whole row places rows deterministically without the
-        # local sort a round-robin repartition does first.
-        return df.repartition(cores, F.xxhash64(*df.columns))
-    return df

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailstar.jobs.ingest import upsert
+from retailstar.jobs.ingest import merge_catalog
 from retailstar.operators.latest import latest_per_key
 from retailstar.plans import catalog_bronze, gold, orders_bronze, reports, silver
 from retailstar.sources.landing import CATALOG_DOCS_SCHEMA, ORDER_ROWS_SCHEMA, TASK_RUNS_SCHEMA
@@ -102,15 +102,7 @@ def ingest_catalog_stream(spark: SparkSession, source: str, store: TableStore, c
     a time, quarantining malformed documents; returns the bronze catalog."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = catalog_bronze.parse_catalog_docs(batch).persist()
-        write_batch(catalog_bronze.malformed_catalog_docs(parsed), store.root, "catalog_rejects", batch_id)
-        docs = catalog_bronze.catalog_upsert_state(parsed)
-        if store.exists("raw_product_catalog"):
-            merged = upsert(store.read("raw_product_catalog"), docs, "product_id")
-        else:
-            merged = docs
-        store.replace("raw_product_catalog", merged)
-        parsed.unpersist()
+        merge_catalog(store, catalog_bronze.parse_catalog_docs(batch))
 
     run_to_end(file_stream(spark, source, CATALOG_DOCS_SCHEMA), checkpoint, handle)
     return store.read("raw_product_catalog")
@@ -127,17 +119,16 @@ def _as_bronze(stg: DataFrame) -> DataFrame:
     )
 
 
-def merge_silver(store: TableStore, bronze_batch: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+def merge_silver(store: TableStore, bronze_batch: DataFrame) -> list[int]:
     """Merge a batch of bronze rows into silver orders, stored in hash
     buckets of order_id; only buckets holding the batch's orders are
-    rewritten. Returns (previous silver rows, new silver rows) of the
-    orders the batch touched, for downstream deltas, or None when empty.
+    rewritten. Returns the numbers of those buckets.
 
     The silver rule is a total order, so the new silver row of an order is
     the best of its previous silver row and its new versions: merging is
     associative and a replayed batch gives the same table."""
     if bronze_batch.isEmpty():
-        return None
+        return []
     keys = bronze_batch.select(F.col("order_id").alias("__key")).distinct().persist()
     touched = [r[0] for r in keys.select(_bucket(F.col("__key"))).distinct().collect()]
     if store.exists("stg_sales_orders"):
@@ -150,7 +141,6 @@ def merge_silver(store: TableStore, bronze_batch: DataFrame) -> tuple[DataFrame,
         kept = current.join(keys, current["order_id"].eqNullSafe(keys["__key"]), "left_anti")
         candidates = _as_bronze(before).unionByName(bronze_batch)
     else:
-        before = None
         kept = None
         candidates = bronze_batch
     after = silver.stg_sales_orders(candidates).persist()
@@ -158,10 +148,12 @@ def merge_silver(store: TableStore, bronze_batch: DataFrame) -> tuple[DataFrame,
     bucketed = bucket_rows.withColumn("bucket", _bucket(F.col("order_id")))
     if current is None:
         replace_partitioned(store, "stg_sales_orders", bucketed, "bucket")
-        before = after.limit(0)
     else:
         rewrite_partitions(store, "stg_sales_orders", bucketed, "bucket", touched)
-    return before, after
+        current.unpersist()
+    after.unpersist()
+    keys.unpersist()
+    return touched
 
 
 def latest_orders_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str) -> DataFrame:
@@ -177,41 +169,29 @@ def latest_orders_stream(spark: SparkSession, source: str, store: TableStore, ch
 
 # ---- daily revenue -----------------------------------------------------------
 def daily_revenue_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str) -> DataFrame:
-    """Daily revenue kept current from the order stream. Each micro-batch
-    merges silver and applies the difference between the touched orders'
-    previous and new silver rows to the per-date totals, so a correction
-    moves revenue between dates. The daily table has one row per date."""
-
-    def contributions(rows: DataFrame, sign: int) -> DataFrame:
-        fact = gold.fct_sales(rows)
-        return fact.select(
-            "date_key",
-            (F.coalesce("total_amount_cad", F.lit(0)) * sign).alias("revenue"),
-            (F.when(F.col("order_id").isNotNull(), 1).otherwise(0) * sign).alias("orders"),
-            (F.coalesce("quantity", F.lit(0)) * sign).alias("units"),
-            F.lit(sign).alias("fact_rows"),
-        )
+    """Daily revenue kept current from the order stream. Totals are kept per
+    silver bucket and date; each micro-batch merges silver and recomputes the
+    totals of the buckets it touched from there. A correction thus moves
+    revenue between dates, and a batch repeated after a stop gives the same."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        change = merge_silver(store, orders_bronze.validate_order_rows(batch))
-        if change is None:
+        touched = merge_silver(store, orders_bronze.validate_order_rows(batch))
+        if not touched:
             return
-        before, after = change
-        delta = contributions(before, -1).unionByName(contributions(after, 1))
-        if store.exists("daily_revenue_state"):
-            delta = delta.unionByName(store.read("daily_revenue_state"))
-        state = delta.groupBy("date_key").agg(
-            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-            F.sum("orders").cast("bigint").alias("orders"),
-            F.sum("units").cast("bigint").alias("units"),
-            F.sum("fact_rows").cast("bigint").alias("fact_rows"),
+        orders = store.read("stg_sales_orders").where(_bucket(F.col("order_id")).isin(touched))
+        totals = gold.fct_sales(orders).groupBy(_bucket(F.col("order_id")).alias("bucket"), "date_key").agg(
+            reports.revenue().alias("revenue"), reports.order_count().alias("orders"), reports.units().alias("units")
         )
-        store.replace("daily_revenue_state", state.where(F.col("fact_rows") > 0))
-        before.unpersist()
-        after.unpersist()
+        if store.exists("daily_revenue_state"):
+            totals = totals.unionByName(store.read("daily_revenue_state").where(~F.col("bucket").isin(touched)))
+        store.replace("daily_revenue_state", totals)
 
     run_to_end(file_stream(spark, source, ORDER_ROWS_SCHEMA), checkpoint, handle)
-    return store.read("daily_revenue_state").select("date_key", "revenue", "orders", "units")
+    return store.read("daily_revenue_state").groupBy("date_key").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("units").cast("bigint").alias("units"),
+    )
 
 
 # ---- product dimension -------------------------------------------------------
@@ -219,14 +199,8 @@ def product_dimension_stream(spark: SparkSession, source: str, store: TableStore
     """Keep the product dimension current from the catalog file stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = catalog_bronze.parse_catalog_docs(batch).persist()
-        write_batch(catalog_bronze.malformed_catalog_docs(parsed), store.root, "catalog_rejects", batch_id)
-        docs = catalog_bronze.catalog_upsert_state(parsed)
-        if store.exists("raw_product_catalog"):
-            docs = upsert(store.read("raw_product_catalog"), docs, "product_id")
-        state = store.replace("raw_product_catalog", docs)
+        state = merge_catalog(store, catalog_bronze.parse_catalog_docs(batch))
         store.replace("dim_products", gold.dim_products(silver.stg_product_catalog(state)))
-        parsed.unpersist()
 
     run_to_end(file_stream(spark, source, CATALOG_DOCS_SCHEMA), checkpoint, handle)
     return store.read("dim_products")
