@@ -3,7 +3,7 @@
 Each text is parsed from left to right into phrases: the shortest run of words
 not seen before in this text (Lempel-Ziv parsing). Texts that would compress well
 together share many phrases, so the overlap of their phrase sets measures
-likeness without a common vocabulary. Each phrase is hashed into one of 128
+likeness without a common vocabulary. Each phrase is hashed into one of 64
 slots, and a slot keeps its smallest hash; equal slots estimate the overlap.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.words import mix, slices, utf8, word_hashes, word_spans
 
-SLOTS = 128
+SLOTS = 64
 #: What an unused slot holds; four hexadecimal digits per slot make up a fingerprint.
 UNUSED = 0xFFFF
 #: Longer words, in bytes, are parsed byte by byte.
@@ -68,7 +68,7 @@ def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def phrase_fingerprint(text: Column | str) -> Column:
-    """Fingerprint of each text, 512 hexadecimal digits; null counts as empty.
+    """Fingerprint of each text, 256 hexadecimal digits; null counts as empty.
 
     The whole text counts; A-Z count as a-z, and white space only parts words. Equal texts have equal fingerprints.
     """
