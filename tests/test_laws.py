@@ -343,5 +343,7 @@ def test_daily_revenue_forecast_shape(spark, small):
     rows = Q.daily_revenue_forecast(spark, small).collect()
     assert [r["date_key"] for r in rows] == [last + dt.timedelta(days=i) for i in range(1, 29)]
     assert all(r["day_of_week"] == r["date_key"].strftime("%a") for r in rows)
-    assert all(r["based_on_days"] == 12 for r in rows)
+    first = Q.daily_revenue(spark, small).agg(F.min("date_key")).first()[0]
+    history = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    assert all(r["based_on_days"] == sum(d.weekday() == r["date_key"].weekday() for d in history) for r in rows)
     assert all(r["forecast_revenue"] is not None for r in rows)
