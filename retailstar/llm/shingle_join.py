@@ -12,6 +12,9 @@ Texts with equal shingle sets are one node from the start. Every node is first
 compared with its strongest partner only, which joins most groups of copies;
 after that, pairs still in different groups are compared one by one. Groups of
 near copies thus cost comparisons in proportion to their size, not its square.
+Before that, parity sketches rule out most pairs that share keys only: each
+bit says whether a set has an odd number of tokens there, so two sets differ
+in at least as many tokens as their sketches differ in bits.
 
 Which tokens count as frequent comes from counts over all documents in a
 sketch of fixed size; it decides only how tokens are indexed, never a result.
@@ -38,6 +41,8 @@ COUNTERS, WIDTH = 1 << 27, 1 << 16
 FREQUENT = 3
 #: So many nodes stand for all that share a key while groups are being joined.
 HUBS = 4
+#: Columns of the parity sketch, 64 bits each.
+SKETCH = [f"odd{k}" for k in range(8)]
 
 
 def node_of(tokens: np.ndarray) -> int:
@@ -46,16 +51,24 @@ def node_of(tokens: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
+def sketch_of(tokens: np.ndarray) -> np.ndarray:
+    bits = 64 * len(SKETCH)
+    counts = np.bincount((tokens >> np.uint64(32)).astype(np.int64) % bits, minlength=bits)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch, "text"):
             sets = shingle_sets(part.column("text"), size)
+            sketches = np.array([sketch_of(s) for s in sets], np.int64).reshape(-1, len(SKETCH))
             yield pa.record_batch(
                 {
                     "doc_id": part.column("doc_id"),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "node": pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
                 }
+                | {name: pa.array(sketches[:, k]) for k, name in enumerate(SKETCH)}
             )
 
 
@@ -190,7 +203,8 @@ def near_duplicate_groups(
     null id never names a group that has another one. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    members = saved(docs.mapInArrow(functools.partial(describe, size=size), "doc_id bigint, n_shingles bigint, node bigint"))
+    described = ", ".join(f"{c} bigint" for c in ["doc_id", "n_shingles", "node", *SKETCH])
+    members = saved(docs.mapInArrow(functools.partial(describe, size=size), described))
     frequent = bitmap(docs.mapInArrow(functools.partial(deal_tokens, size=size), "range int, tokens binary"), True)
     keys = docs.mapInArrow(functools.partial(index, frequent=frequent, size=size, percent=percent), "key bigint, node bigint, size int")
     met = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
@@ -201,7 +215,7 @@ def near_duplicate_groups(
     rest = similar_pairs(docs, strongest_partners(shared, roots, percent), size, percent)
     near = near.union(rest)
     roots = connected_components(near)
-    near = near.union(similar_pairs(docs, pairs_between_groups(shared, roots, percent), size, percent))
+    near = near.union(similar_pairs(docs, pairs_between_groups(shared, members.select("node", *SKETCH), roots, percent), size, percent))
     roots = connected_components(near)
 
     grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -223,19 +237,24 @@ def strongest_partners(shared: DataFrame, roots: DataFrame, percent: int) -> Dat
     return best.select(F.col("node").alias("a"), F.col("best.partner").alias("b"))
 
 
-def pairs_between_groups(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def pairs_between_groups(shared: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs that share enough keys to be similar and that no links connect yet.
 
     Within a key, the nodes outside its first group meet all nodes of other
-    groups; members of one group never meet each other.
+    groups whose sketches don't rule them out; members of one group never meet
+    each other.
     """
     placed = saved(shared.select("key", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     mixed = placed.groupBy("key").agg(F.min("root").alias("main"), F.max("root").alias("last")).where("main < last").drop("last")
-    placed = saved(placed.join(mixed, "key"))
-    x = placed.where("root <> main").select("key", F.col("node").alias("a"), F.col("size").alias("m"), F.col("root").alias("ra"))
-    y = placed.select("key", "main", F.col("node").alias("b"), F.col("size").alias("n"), F.col("root").alias("rb"))
+    placed = placed.join(mixed, "key").distinct()
+    placed = saved(placed.join(sketches.where("node is not null").dropDuplicates(["node"]), "node"))
+    side = lambda node, size, root, odd: [F.col("node").alias(node), F.col("size").alias(size), F.col("root").alias(root), *[F.col(c).alias(f"{odd}{c}") for c in SKETCH]]
+    x = placed.where("root <> main").select("key", *side("a", "m", "ra", "a_"))
+    y = placed.select("key", "main", *side("b", "n", "rb", "b_"))
     m, n = F.abs("m"), F.abs("n")
-    meet = x.join(y, "key").where("ra <> rb and (rb = main or a < b)").where(100 * F.least(m, n) >= percent * F.greatest(m, n))
+    apart = functools.reduce(Column.__add__, [F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH])
+    similar = (100 * F.least(m, n) >= percent * F.greatest(m, n)) & ((100 + percent) * apart <= (100 - percent) * (m + n))
+    meet = x.join(y, "key").where("ra <> rb and (rb = main or a < b)").where(similar)
     pairs = meet.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
         F.count("*").alias("keys"), F.min(F.least("m", "n")).alias("less"), F.max(F.greatest("m", "n")).alias("more")
     )
