@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from retailstar.llm.components import connected_components
@@ -208,7 +209,7 @@ def near_duplicate_groups(
     frequent = bitmap(docs.mapInArrow(functools.partial(deal_tokens, size=size), "range int, tokens binary"), True)
     keys = docs.mapInArrow(functools.partial(index, frequent=frequent, size=size, percent=percent), "key bigint, node bigint, size int")
     met = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
-    shared = saved(keys.join(met.select("key"), "key"))
+    shared = saved(keys.join(met, "key").distinct())
 
     near = similar_pairs(docs, strongest_partners(shared, shared.select("node", F.col("node").alias("root")).distinct(), percent), size, percent)
     roots = connected_components(near)
@@ -237,28 +238,44 @@ def strongest_partners(shared: DataFrame, roots: DataFrame, percent: int) -> Dat
     return best.select(F.col("node").alias("a"), F.col("best.partner").alias("b"))
 
 
+def ranked_keys(shared: DataFrame) -> DataFrame:
+    """shared with left: how many keys of a node are not rarer than this one, itself included.
+
+    If two nodes have k keys in common, the rarest of these has at least k
+    left in both; so similar nodes need to meet only where enough are left.
+    """
+    order = W.partitionBy("node").orderBy(F.desc("rows"), F.desc("key"))
+    return shared.select("key", "node", "size", F.row_number().over(order).alias("left"))
+
+
 def pairs_between_groups(shared: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share enough keys to be similar and that no links connect yet.
+    """Pairs that may be similar and that no links connect yet.
 
     Within a key, the nodes outside its first group meet all nodes of other
     groups whose sketches don't rule them out; members of one group never meet
     each other.
     """
-    placed = saved(shared.select("key", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("main"), F.max("root").alias("last")).where("main < last").drop("last")
-    placed = placed.join(mixed, "key").distinct()
-    placed = saved(placed.join(sketches.where("node is not null").dropDuplicates(["node"]), "node"))
-    side = lambda node, size, root, odd: [F.col("node").alias(node), F.col("size").alias(size), F.col("root").alias(root), *[F.col(c).alias(f"{odd}{c}") for c in SKETCH]]
-    x = placed.where("root <> main").select("key", *side("a", "m", "ra", "a_"))
-    y = placed.select("key", "main", *side("b", "n", "rb", "b_"))
+    sketches = sketches.where("node is not null").dropDuplicates(["node"])
+    placed = saved(ranked_keys(shared).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("main"), F.max("root").alias("last"), F.max("size").alias("longest")).where("main < last")
+    least = (2 * percent - 100) * F.abs("size") / 100 - 1  # what enough_keys asks for at any size of a partner
+    placed = placed.join(mixed, "key").where((F.col("longest") > 0) | (F.col("left") >= least))
+    placed = saved(placed.join(sketches, "node"))
+    side = lambda node, size, left, root, odd: [
+        F.col("node").alias(node), F.col("size").alias(size), F.col("left").alias(left), F.col("root").alias(root),
+        *[F.col(c).alias(f"{odd}{c}") for c in SKETCH],
+    ]
+    x = placed.where("root <> main").select("key", *side("a", "m", "la", "ra", "a_"))
+    y = placed.select("key", "main", *side("b", "n", "lb", "rb", "b_"))
     m, n = F.abs("m"), F.abs("n")
     apart = functools.reduce(Column.__add__, [F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH])
     similar = (100 * F.least(m, n) >= percent * F.greatest(m, n)) & ((100 + percent) * apart <= (100 - percent) * (m + n))
-    meet = x.join(y, "key").where("ra <> rb and (rb = main or a < b)").where(similar)
+    reachable = (F.col("m") > 0) | (F.col("n") > 0) | enough_keys(F.least("la", "lb"), F.col("m"), F.col("n"), percent)
+    meet = x.join(y, "key").where("ra <> rb and (rb = main or a < b)").where(reachable & similar)
     pairs = meet.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
         F.count("*").alias("keys"), F.min(F.least("m", "n")).alias("less"), F.max(F.greatest("m", "n")).alias("more")
     )
-    return pairs.where(enough_keys(F.col("keys"), F.col("less"), F.col("more"), percent)).select("a", "b")
+    return pairs.where((F.col("more") < 0) | enough_keys(F.col("keys"), F.col("less"), F.col("more"), percent)).select("a", "b")
 
 
 def enough_keys(keys: Column, m: Column, n: Column, percent: int) -> Column:

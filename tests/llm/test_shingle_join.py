@@ -55,6 +55,22 @@ def test_equals_comparing_all_pairs(spark):
         assert groups(near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))) == by_all_pairs(rows)
 
 
+def test_large_group_around_the_threshold(spark):
+    """Many copies of one text, each with so many words changed that about half of all pairs are similar."""
+    draw = random.Random(3)
+    rows = []
+    for length in (25, 60, 61):
+        base = [f"b{length}_{k}" for k in range(length)]
+        for _ in range(90):
+            copy = list(base)
+            for _ in range(draw.randrange(length // 9)):
+                copy[draw.randrange(length)] = f"x{draw.randrange(9999)}"
+            rows.append((len(rows) + 1, " ".join(copy[draw.randrange(3) :])))
+    expected = by_all_pairs(rows)
+    assert len({root for _, root in expected.values()}) > 30
+    assert groups(near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))) == expected
+
+
 def test_empty_table_and_odd_columns(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(5, "a b c d e f", 1, 2), (9, "a b c d e f", 3, None), (9, "a b c d e f", 3, None)]
