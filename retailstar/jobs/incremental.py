@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from retailstar.operators.latest import latest_per_key
 from retailstar.plans import catalog_bronze, gold, orders_bronze, reports, silver
-from retailstar.tables import TableStore, replace_partitioned, rewrite_partitions
+from retailstar.tables import TableStore, read_partitions, replace_partitioned, rewrite_partitions
 
 FACT_BUCKETS = 64  # fact folders; a merge rewrites only the buckets it touches
 
@@ -47,40 +47,42 @@ def incremental_fact_merge(
     The fact is stored in hash buckets of order_id. The merge types only the
     new files, finds the order ids they contain (NULL included), re-decides
     those orders with the silver rule over all their bronze versions, and
-    rewrites only the buckets holding them; other buckets keep their files.
-    Files already merged are recorded, so rerunning an increment changes
-    nothing.
+    reads and rewrites only the buckets holding them; other buckets keep
+    their files. Merged files are recorded last, so rerunning an increment,
+    finished or stopped halfway, changes nothing.
     """
-    typed = orders_bronze.validate_order_rows(order_rows)
-    first = typed.where(F.col("_ingested_at") <= cutoff)
-    store.replace("raw_sales_orders", first)
-    fact = gold.fct_sales(silver.stg_sales_orders(store.read("raw_sales_orders")))
+    first = store.replace("raw_sales_orders", orders_bronze.validate_order_rows(order_rows.where(F.col("landed_at") <= cutoff)))
+    fact = gold.fct_sales(silver.stg_sales_orders(first))
     replace_partitioned(store, "fct_sales", fact.withColumn("bucket", _bucket(F.col("order_id"), buckets)), "bucket")
     store.replace("merged_files", first.select("_file_name").distinct())
-    merge_new_orders(store, typed.where(F.col("_ingested_at") > cutoff), buckets)
+    merge_new_orders(store, orders_bronze.validate_order_rows(order_rows.where(F.col("landed_at") > cutoff)), buckets)
     return store.read("fct_sales")
 
 
 def merge_new_orders(store: TableStore, new_rows: DataFrame, buckets: int = FACT_BUCKETS) -> None:
     """Merge bronze rows of newly landed files into bronze and fct_sales
-    (stored in ``buckets`` hash buckets of order_id)."""
-    merged = store.read("merged_files")
-    new_rows = new_rows.join(merged, "_file_name", "left_anti")
-    if new_rows.isEmpty():
+    (stored in ``buckets`` hash buckets of order_id).
+
+    A stopped merge may have stored its bronze rows already; files found
+    there are not appended again, but their orders are decided anew.
+    """
+    unmerged = new_rows.select("_file_name").distinct().join(store.read("merged_files"), "_file_name", "left_anti")
+    files = store.replace("merging_files", unmerged)
+    if files.isEmpty():
         return
-    new_files = new_rows.select("_file_name").distinct()
-    bronze = store.append("raw_sales_orders", new_rows)
-    keys = new_rows.select(F.col("order_id").alias("__key")).distinct()
+    stored = store.read("raw_sales_orders").select("_file_name").join(files, "_file_name", "left_semi").distinct()
+    absent = files.join(stored, "_file_name", "left_anti")
+    bronze = store.append("raw_sales_orders", new_rows.join(absent, "_file_name", "left_semi").select(*new_rows.columns))
+    keys = bronze.join(files, "_file_name", "left_semi").select(F.col("order_id").alias("__key")).distinct()
     versions = bronze.join(keys, bronze["order_id"].eqNullSafe(keys["__key"]), "left_semi")
     redecided = gold.fct_sales(silver.stg_sales_orders(versions)).withColumn(
         "bucket", _bucket(F.col("order_id"), buckets)
     )
     touched = [r["bucket"] for r in keys.select(_bucket(F.col("__key"), buckets).alias("bucket")).distinct().collect()]
-    old = store.read("fct_sales").withColumn("bucket", _bucket(F.col("order_id"), buckets))
-    old = old.where(F.col("bucket").isin(touched))
+    old = read_partitions(store, "fct_sales", "bucket", touched).withColumn("bucket", _bucket(F.col("order_id"), buckets))
     kept = old.join(keys, old["order_id"].eqNullSafe(keys["__key"]), "left_anti")
     rewrite_partitions(store, "fct_sales", kept.unionByName(redecided), "bucket", touched)
-    store.append("merged_files", new_files)
+    store.append("merged_files", files)
 
 
 # ---- schema evolution ------------------------------------------------------

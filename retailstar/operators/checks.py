@@ -94,11 +94,14 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
             if c.kind == "unique":
                 failing = check_unique(df, c.column)
             elif c.kind == "relationships":
-                failing = check_relationships(df, c.column, tables[c.parent], c.parent_field)
+                # Rows are counted per key first, so that a hot key is one row in the join.
+                keys = df.groupBy(c.column).agg(F.count(F.lit(1)).alias("__rows"))
+                failing = check_relationships(keys, c.column, tables[c.parent], c.parent_field)
             else:
                 continue
+            failures = F.count(F.lit(1)) if c.kind == "unique" else F.coalesce(F.sum("__rows"), F.lit(0))
             parts.append(
-                failing.agg(F.count(F.lit(1)).alias("failures")).select(
+                failing.agg(failures.alias("failures")).select(
                     F.lit(c.model).alias("model"),
                     F.lit(c.column).alias("column_name"),
                     F.lit(c.kind).alias("check"),

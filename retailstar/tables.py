@@ -180,6 +180,14 @@ def rewrite_partitions(
     return store._publish(name, version, kept + _partition_folders(store, data, column), store.schema(name))
 
 
+def read_partitions(store: TableStore, name: str, column: str, values: list) -> DataFrame:
+    """Rows of a partitioned table from the folders of ``values`` only."""
+    wanted = {f"{column}={v}" for v in values}
+    paths = [p for p in store.data_paths(name) if p.rstrip("/").rsplit("/", 1)[-1] in wanted]
+    schema = store.schema(name)
+    return store.spark.read.schema(schema).parquet(*paths) if paths else store.spark.createDataFrame([], schema)
+
+
 def _partition_folders(store: TableStore, data: str, column: str) -> list[str]:
     d = store._Path(data)
     if not store._fs.exists(d):

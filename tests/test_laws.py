@@ -71,6 +71,28 @@ def test_incremental_merge_rerun_changes_nothing(spark, small):
     assert multiset(store.read("fct_sales")) == before
 
 
+@pytest.mark.parametrize("step", ["read_partitions", "rewrite_partitions"])
+def test_incremental_merge_survives_a_stop(spark, small, monkeypatch, step):
+    """A merge stopped after its bronze rows were stored gives the same tables when it is run again."""
+    from retailstar.plans import orders_bronze
+    from retailstar.session import new_run_dir
+    from retailstar.sources.tables import read_source
+    from retailstar.tables import TableStore
+
+    rows = read_source(spark, small, "order_rows")
+    store = TableStore(spark, new_run_dir(spark, "merge-stop"))
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(incremental, step, stop)
+        incremental.incremental_fact_merge(store, rows, incremental.midpoint(rows, "landed_at"))
+    incremental.merge_new_orders(store, orders_bronze.validate_order_rows(rows))
+    assert store.read("raw_sales_orders").count() == Q.validate_order_rows(spark, small).count()
+    assert multiset(store.read("fct_sales")) == multiset(Q.fct_sales(spark, small))
+
+
 def test_schema_evolution_keeps_rows(spark, small):
     assert multiset(Q.evolve_order_schema(spark, small)) == multiset(Q.validate_order_rows(spark, small))
 
