@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SCALE = 1 << 53
@@ -17,12 +17,32 @@ def uniform_hash(row_key: list[Column], seed: int) -> Column:
     return F.pmod(F.xxhash64(*row_key, F.lit(seed)), F.lit(_SCALE)) / F.lit(float(_SCALE))
 
 
-def stratified_sample(df: DataFrame, row_key: list[Column], fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+def stratified_sample(
+    df: DataFrame, stratum: str, row_key: list[Column], fraction: float, seed: int, bins: int = 4096
+) -> DataFrame:
+    """Draw round(``fraction`` x n) of the n rows of every stratum (NULL is one).
 
-    Rows are drawn by a hash of their key, so every stratum (a store, say)
-    gets a Bernoulli sample of its own rows: its size is fraction x n within a
-    few standard deviations, with no shuffle and no per-stratum task, however
+    The rows with the smallest hashes are drawn. Counts per stratum and hash
+    bin tell in which bin the last drawn row lies, so nothing is sorted but
+    the drawn rows and the rest of that bin, each bin on its own, however
     large a stratum is.
     """
-    return df.where(uniform_hash(row_key, seed) < F.lit(fraction))
+    draw = uniform_hash(row_key, seed)
+    rows = df.select(
+        F.struct(*df.columns).alias("row"),
+        F.col(stratum).alias("stratum"),
+        draw.alias("draw"),
+        F.floor(draw * bins).alias("bin"),
+    )
+    counts = rows.groupBy("stratum", "bin").agg(F.count(F.lit(1)).alias("size"))
+    whole = Window.partitionBy("stratum")
+    last = counts.select(
+        F.col("stratum").alias("last_stratum"),
+        F.col("bin").alias("last_bin"),
+        "size",
+        (F.sum("size").over(whole.orderBy("bin")) - F.col("size")).alias("before"),
+        F.round(F.sum("size").over(whole) * F.lit(fraction)).alias("wanted"),
+    ).where("before < wanted and wanted <= before + size")
+    near = rows.join(last, F.col("stratum").eqNullSafe(F.col("last_stratum")) & (F.col("bin") <= F.col("last_bin")))
+    place = F.row_number().over(Window.partitionBy("stratum", "bin").orderBy("draw", F.xxhash64("row")))
+    return near.withColumn("place", place).where("bin < last_bin or before + place <= wanted").select("row.*")

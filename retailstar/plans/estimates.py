@@ -62,7 +62,6 @@ def top_products_by_units_share(fact: DataFrame, min_share: float = 0.01) -> Dat
 
 
 def stratified_order_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of fact rows, drawn independently in
-    every store (NULL store one stratum): each row is kept when a hash of its
-    columns and the seed falls below ``fraction``."""
-    return stratified_sample(fact, [F.col(c) for c in fact.columns], fraction, seed)
+    """A reproducible sample of ``fraction`` of the fact rows of every store
+    (NULL store one stratum), drawn by a hash of their columns and the seed."""
+    return stratified_sample(fact, "store_id", [F.col(c) for c in fact.columns], fraction, seed)

@@ -248,21 +248,19 @@ def task_failures_stream(spark: SparkSession, source: str, root: str, checkpoint
     """Hourly failed and total distinct runs per task from the run log read
     as a stream, in any order, repeated rows counted once.
 
-    The stream is reduced to distinct (task, hour, run, failed) facts with a
-    streaming deduplication, whose state lives in the checkpoint; only facts
-    never seen before reach the sink, and the hourly counts are taken over
-    those facts. Late rows count whenever they arrive (there is no
-    watermark, so nothing is dropped for lateness)."""
+    Each batch is reduced to distinct (task, hour, run, failed) facts, and the
+    hourly counts are taken over distinct runs, so the stream keeps no state.
+    Late rows count whenever they arrive."""
     runs = file_stream(spark, source, TASK_RUNS_SCHEMA, files_per_batch=1)
     facts = runs.select(
         "task_name",
         hour_start(F.col("scheduled_time")).alias("window_start"),
         "run_id",
         (F.col("state") == "FAILED").alias("failed"),
-    ).dropDuplicates(["task_name", "window_start", "run_id", "failed"])
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, "run_facts", batch_id)
+        write_batch(batch.distinct(), root, "run_facts", batch_id)
 
     run_to_end(facts, checkpoint, handle)
     f = read_batches(spark, root, "run_facts")

@@ -168,6 +168,19 @@ def test_stratified_sample(spark, medium):
     assert all(whole[row] >= n for row, n in sample.items())
 
 
+def test_stratified_sample_sizes_are_exact(spark):
+    from retailstar.operators.sample import stratified_sample
+
+    sizes = {None: 130, "a": 2000, "b": 49, "c": 51, "d": 1}
+    rows = [(store, k) for store, n in sizes.items() for k in range(n)]
+    df = spark.createDataFrame(rows, "store string, size int")
+    for seed in range(3):
+        for bins in (7, 4096):
+            drawn = [tuple(r) for r in stratified_sample(df, "store", [F.col("store"), F.col("size")], 0.01, seed, bins).collect()]
+            assert len(set(drawn)) == len(drawn) and set(drawn) <= set(rows)
+            assert Counter(store for store, _ in drawn) == {None: 1, "a": 20, "c": 1}
+
+
 def auc(rows):
     rows = sorted(rows, key=lambda r: r[1])
     ranks, i = [], 0
