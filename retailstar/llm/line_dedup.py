@@ -1,102 +1,91 @@
-"""Removes passages that repeat earlier text, by winnowing over line hashes.
-
-A text is cut into lines, and lines into sentences, so that a passage is also
-found inside a longer line. Neighbouring pieces are hashed together, and of
-every two successive hashes the smaller becomes a fingerprint; so any common
-run of three pieces brings the same fingerprint wherever it stands. Each
-fingerprint leads to an earlier occurrence, from which the match is extended
-in both directions. Matched runs of enough words are deleted, and the first
-occurrence stays.
+"""Removes passages that repeat earlier text, wherever in a line they begin or end.
+
+A passage repeats earlier text when each of its windows of min_words words does.
+Windows are compared by hash, so each needs only the first place of its hash and
+no pair of texts is ever compared. Most windows occur once; to leave them out
+early, each is represented by the smallest hash among its runs of half as many
+words (winnowing). Neighbouring windows mostly share that mark, and equal windows
+always do, so only windows around a repeated mark are looked up.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from retailstar.llm.storage import saved
 
-#: After a line break, or after the space that follows the end of a sentence.
-PIECE_ENDS = r"(?<=[\n ])(?<![^.!?] )"
-#: A piece with so many words is a fingerprint on its own.
-LONG = 20
+#: The low half of a 64-bit number.
+LOW = (1 << 32) - 1
+
+
+def over_neighbours(rows: DataFrame, name: str, size: int, combine: Callable[..., Column]) -> DataFrame:
+    """rows with each element of array `name` replaced by `combine` of it and the size - 1 after it.
 
+    The last size - 1 elements go. Short runs are combined first and then joined
+    to long ones, each in a column of its own, so that it is computed once.
+    """
+    step = math.isqrt(size)
+    for places in (range(step), sorted({*range(0, size - step, step), size - step})):
+        if places[-1]:
+            begins = F.slice(name, 1, F.greatest(F.size(name) - places[-1], F.lit(0)))
+            rows = rows.withColumn(name, F.transform(begins, lambda _, i: combine(*[F.get(F.col(name), i + k) for k in places])))
+    return rows
 
-def pieces(text: Column) -> Column:
-    return F.split(F.coalesce(text.cast("string"), F.lit("")), PIECE_ENDS)
 
+def with_grams(docs: DataFrame, size: int) -> DataFrame:
+    """docs with grams, the hashes of all runs of `size` words, in place of text."""
+    words = F.regexp_extract_all("text", F.lit(r"\S+"), F.lit(0))
+    hashed = docs.withColumn("grams", F.transform(words, lambda w: F.xxhash64(w))).drop("text")
+    return over_neighbours(hashed, "grams", size, F.xxhash64)
 
-def word_count(piece: Column) -> Column:
-    """Words of a trimmed piece, counted by its spaces."""
-    return F.when(piece == "", 0).otherwise(F.length(piece) - F.length(F.replace(piece, F.lit(" "), F.lit(""))) + 1)
 
+def spread(name: str) -> Column:
+    """Each element of an array, as column one.
 
-def shifted(values: Column, kind: str) -> Column:
-    """The same array with a null put in front."""
-    return F.concat(F.array(F.lit(None).cast(kind)), values)
+    A plain explode adds a filter on the array's size, which the optimizer moves
+    below the steps that compute the array and so repeats all of them.
+    """
+    return F.explode_outer(name).alias("one")
 
 
-def after(values: Column) -> Column:
-    """The same array without its first element."""
-    return F.slice(values, 2, F.greatest(F.size(values), F.lit(1)))
+def repeated_marks(docs: DataFrame, half: int, span: int) -> DataFrame:
+    """Per text (column key) the places, marks, of those marks that occur more than once."""
+    grams = with_grams(docs.select("key", "text"), half)
+    placed = F.transform("grams", lambda h, i: h.bitwiseAND(F.lit(~LOW)).bitwiseOR(i.cast("bigint")))
+    lowest = over_neighbours(grams.withColumn("lowest", placed), "lowest", span, F.least)
+    place = lambda x: x.bitwiseAND(F.lit(LOW)).cast("int")
+    marks = F.transform(F.array_distinct("lowest"), lambda x: F.struct(F.get("grams", place(x)).alias("mark"), place(x).alias("at")))
+    marks = saved(lowest.select("key", marks.alias("marks")).select("key", spread("marks")).select("key", "one.*").where("at is not null"))
+    repeated = saved(marks.groupBy("mark").agg(F.count("*").alias("rows")).where("rows > 1").select("mark"))
+    return saved(marks.join(repeated, "mark").groupBy("key").agg(F.collect_set("at").alias("marks")))
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """Marks of texts: key, doc_id, mark, at (its piece) and previous (where the text had that mark before).
+def kept_parts(docs: DataFrame, min_words: int) -> DataFrame:
+    """For texts (column key) that repeat earlier ones, what stays: first words and ends of its parts.
 
-    lines has the hashes and word counts of each text's pieces. Marks are the
-    window minima over hashes of neighbouring pieces, and long pieces. Arrays
-    that are used more than once get columns of their own, so that they are
-    computed once; neighbours are reached by zipping shifted arrays.
+    The end of the last part is left out, as it is the end of the text.
     """
-    pair = F.zip_with("hashes", after(F.col("hashes")), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    pairs = lines.withColumn("pairs", F.filter(pair, lambda g: g.isNotNull()))
-    around = F.zip_with(shifted(F.col("pairs"), "bigint"), after(F.col("pairs")), lambda left, right: F.struct(left.alias("left"), right.alias("right")))
-    smallest = F.zip_with(
-        "pairs", around, lambda g, x: F.when(x["left"].isNull() | x["right"].isNull() | (g < x["left"]) | (g <= x["right"]), g)
-    )
-    long = F.zip_with("hashes", "words", lambda h, n: F.when(n >= LONG, h))
-    placed = lambda marks: F.transform(marks, lambda g, at: F.struct(g.alias("mark"), at.alias("at")))
-    found = F.array_sort(F.filter(F.concat(placed(smallest), placed(long)), lambda x: x["mark"].isNotNull()))
-    chained = F.zip_with(
-        "found",
-        shifted(F.col("found"), "struct<mark:bigint,at:int>"),
-        lambda x, y: F.struct(x["mark"].alias("mark"), x["at"].alias("at"), F.when(x["mark"] == y["mark"], y["at"]).alias("previous")),
-    )
-    rows = pairs.select("key", "doc_id", found.alias("found")).select("key", "doc_id", F.explode(chained).alias("m"))
-    return rows.select("key", "doc_id", "m.*").where("mark is not null")
-
-
-def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per text (column key) the runs to delete: an array of first and last piece numbers."""
-    trimmed = F.transform(pieces(F.col("text")), lambda s: F.rtrim(s, F.lit(" \r\n")))
-    hashed = F.transform("lines", lambda s: F.xxhash64(s)).alias("hashes")
-    lines = docs.select("key", "doc_id", trimmed.alias("lines"))
-    lines = saved(lines.select("key", "doc_id", hashed, F.transform("lines", word_count).alias("words")))
-    marks = saved(fingerprints(lines))
-
-    own = marks.where("previous is not null").select("key", F.col("key").alias("source"), (F.col("at") - F.col("previous")).alias("shift"))
+    half = (min_words + 1) // 2
+    span = min_words - half + 1
+    near = with_grams(docs.join(repeated_marks(docs, half, span), "key"), half)
+    around = F.transform("marks", lambda m: F.sequence(F.greatest(m - span + 1, F.lit(0)), F.least(m, F.size("grams") - span)))
+    window = lambda i: F.struct(F.xxhash64(F.get("grams", i), F.get("grams", i + span - 1)).alias("window"), i.alias("at"))
+    near = near.select("key", "doc_id", F.transform(F.array_distinct(F.flatten(around)), window).alias("windows"))
+    windows = saved(near.select("key", "doc_id", spread("windows")).select("key", "doc_id", "one.*").where("at is not null"))
+
     place = F.struct("doc_id", "key", "at")
-    opening = marks.where("previous is null")
-    first = opening.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    others = opening.join(first.select("mark", "first"), "mark").where(F.col("key") != F.col("first.key"))
-    others = others.select("key", F.col("first.key").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
-    matches = saved(own.union(others).distinct())
-
-    # Along each match, every piece that equals its counterpart is covered.
-    source = lines.select(F.col("key").alias("source"), F.col("hashes").alias("theirs"))
-    aligned = matches.join(lines.select("key", "hashes"), "key").join(source, "source")
-    low, high = F.greatest(F.lit(0), "shift"), F.least(F.size("hashes"), F.size("theirs") + F.col("shift")) - 1
-    covered = aligned.select(
-        "key", F.explode(F.filter(F.sequence(low, high), lambda p: F.get("hashes", p) == F.get("theirs", p - F.col("shift")))).alias("at")
-    ).distinct()
-    runs = covered.withColumn("run", F.col("at") - F.row_number().over(W.partitionBy("key").orderBy("at")))
-    runs = runs.groupBy("key", "run").agg(F.min("at").alias("start"), F.max("at").alias("end"))
-    sized = runs.join(lines.select("key", "words"), "key").withColumn(
-        "length", F.aggregate(F.slice("words", F.col("start") + 1, F.col("end") - F.col("start") + 1), F.lit(0), lambda s, x: s + x)
-    )
-    return sized.where(F.col("length") >= min_words).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    later = windows.join(saved(first.select("window", "first")), "window").where(place > F.col("first"))
+    later = later.groupBy("key").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    # Windows that overlap or touch make up one run.
+    begins = F.filter("at", lambda x, i: (i == 0) | (x > F.get("at", i - 1) + min_words))
+    ends = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (x + min_words < F.get("at", i + 1)))
+    after = F.concat(F.array(F.lit(0)), F.transform(ends, lambda x: x + min_words))
+    return saved(later.select("key", after.alias("begins"), begins.alias("ends")))
 
 
 def deduplicate_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -104,17 +93,18 @@ def deduplicate_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     docs has columns doc_id and text; all columns and rows stay, only texts get
     shorter, down to empty. Earlier means a smaller doc_id, or further up in the
-    same text. Runs consist of whole lines or sentences and match up to white
-    space at their ends. Null texts stay null. Rows with equal doc_id and text
-    count as one and come out alike; a null doc_id counts as the smallest.
+    same text. Words are parted by white space, whose kind and amount don't
+    matter; a run goes with the white space after it. Null texts stay null. Rows
+    with equal doc_id and text count as one and come out alike; a null doc_id
+    counts as the smallest.
     """
     key = F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text"))
-    runs = repeated_runs(docs.select(key.alias("key"), F.col("doc_id").cast("bigint"), "text"), min_words)
-    runs = runs.select(F.struct("key", "runs").alias("repeated"))
+    parts = kept_parts(docs.select(key.alias("key"), F.col("doc_id").cast("bigint"), F.col("text").cast("string")), min_words)
     rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
-    joined = rows.join(runs, F.col("row_key") == F.col("repeated.key"), "left")
-    kept = F.filter(
-        pieces(F.col("row.text")), lambda s, k: ~F.exists("repeated.runs", lambda r: (r["start"] <= k) & (k <= r["end"]))
-    )
-    text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(F.array_join(kept, ""))
+    joined = rows.join(parts.select(F.struct("*").alias("kept")), F.col("row_key") == F.col("kept.key"), "left")
+    words = F.when(F.col("kept").isNotNull(), F.regexp_extract_all(F.col("row.text"), F.lit(r"\s*\S+\s*"), F.lit(0)))
+    joined = joined.withColumn("words", words)
+    ends = F.concat("kept.ends", F.array(F.size("words")))
+    left = F.flatten(F.zip_with("kept.begins", ends, lambda a, b: F.slice("words", a + 1, b - a)))
+    text = F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(F.array_join(left, ""))
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -37,3 +37,35 @@ def test_other_columns_and_empty_tables(spark):
     out = deduplicate_lines(df)
     assert out.columns == df.columns and sorted(map(str, out.collect())) == sorted(map(str, df.collect()))
     assert deduplicate_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_passages_inside_other_sentences_are_found(spark):
+    draw = random.Random(5)
+    words = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    passage, short = words(25) + ". " + words(25), words(49)
+    rows = [(k, f"{words(30)} {passage} {words(9)}. {short}\n{words(20)}") for k in range(3)]
+    got = texts(deduplicate_lines(spark.createDataFrame(rows, SCHEMA)))
+    assert got == {k: t if k == 0 else t.replace(passage + " ", "") for k, t in rows}
+
+
+def test_deleted_runs_equal_those_of_a_plain_search(spark):
+    draw = random.Random(6)
+    # Few words and copied parts, so that runs overlap, touch and repeat within a text.
+    rows = []
+    for k in range(60):
+        own = [draw.choice("abcdef") for _ in range(draw.randrange(40))]
+        for _ in range(draw.randrange(3) if rows else 0):
+            theirs = draw.choice(rows)[1].split()
+            own += theirs[draw.randrange(9) : draw.randrange(9, 60)] + [draw.choice("abcdef")]
+        rows.append((k, " ".join(own)))
+    for size in (1, 2, 7, 12):
+        seen, want = set(), {}
+        for k, text in rows:
+            words, gone = text.split(), set()
+            for i in range(len(words) - size + 1):
+                window = tuple(words[i : i + size])
+                gone.update(range(i, i + size) if window in seen else ())
+                seen.add(window)
+            want[k] = [w for i, w in enumerate(words) if i not in gone]
+        got = texts(deduplicate_lines(spark.createDataFrame(rows, SCHEMA), size))
+        assert {k: t.split() for k, t in got.items()} == want
