@@ -69,3 +69,11 @@ def test_deleted_runs_equal_those_of_a_plain_search(spark):
             want[k] = [w for i, w in enumerate(words) if i not in gone]
         got = texts(deduplicate_lines(spark.createDataFrame(rows, SCHEMA), size))
         assert {k: t.split() for k, t in got.items()} == want
+
+
+def test_full_copies_go_although_an_earlier_text_quotes_a_part(spark):
+    draw = random.Random(8)
+    parts = [sentence(draw, 13) for _ in range(4)]
+    own = [sentence(draw) for _ in range(4)]
+    rows = [(0, own[0] + parts[1] + parts[2] + own[1]), (1, own[2] + "".join(parts)), (2, own[3] + "".join(parts))]
+    assert texts(deduplicate_lines(spark.createDataFrame(rows, SCHEMA))) == dict(rows[:2]) | {2: own[3]}
