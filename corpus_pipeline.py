@@ -36,9 +36,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first.distinct(), "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates, the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, as ids may be null or repeated.
+    """
+    rows = saved(docs.withColumn("row_no", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows, "row_no").join(rows.select("row_no", "doc_id"), "row_no")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")).alias("first"))
+    return rows.join(first.select("first.row_no"), "row_no", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
