@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstar.llm import bpe, toxicity
-from retailstar.llm.license_scan import find_licenses
+from retailstar.llm.license_scan import find_licenses, whole_licenses
 from retailstar.llm.phrase_fingerprint import likeness, phrase_fingerprint
 from retailstar.llm.secret_scan import KINDS, find_secrets, redact
 
@@ -89,6 +89,23 @@ def test_licence_notices(spark):
     assert texts[0][found[0][0]["start"] : found[0][0]["end"]] == notice
 
 
+def test_common_forms_of_licences_are_found_inside_other_text(spark):
+    mit = dict(whole_licenses())["MIT"]
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version."
+    apache = "Licensed under the Apache License, Version 2.0."
+    # The owner is made up for the test.
+    texts = [
+        mit[mit.index("Permission") : mit.index("conditions:") + 11],
+        f"A tool for maps. {gnu} It draws rivers.",
+        "Copyright (c) 2020 Example Corp. All rights reserved.",
+        f"This part was written by many people over the years. {apache} More follows.",
+        "Before it. " + dict(whole_licenses())["GPL-2.0"] + " After it.",
+    ]
+    found = column(frame(spark, texts), find_licenses("text"))
+    assert [[s["license"] for s in x] for x in found] == [["MIT"], ["GPL-3.0"], ["all-rights-reserved"], ["Apache-2.0"], ["GPL-2.0"]]
+    assert texts[3][found[3][0]["start"] : found[3][0]["end"]] == apache
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     draw = random.Random(2)
     text = lambda: " ".join(f"w{draw.randrange(5000)}" for _ in range(400))
