@@ -51,16 +51,19 @@ def fingerprint(paths: Column) -> Column:
 
 
 def field_paths(record: Column) -> Column:
-    """Paths of the fields of a JSON object and of objects in its arrays, two levels deep."""
-    names = lambda text: F.coalesce(F.json_object_keys(text), F.array().cast("array<string>"))
+    """Paths of the fields of a JSON object and of objects in its arrays, two levels deep.
 
-    def below(name: Column) -> Column:
-        inside = F.from_json(record, "map<string,string>")[name]
-        items = F.coalesce(F.from_json(inside, "array<string>"), F.array().cast("array<string>"))
-        deeper = F.array_distinct(F.flatten(F.transform(items, names)))
-        return F.when(inside.startswith("[") & (F.size(deeper) > 0), F.transform(deeper, lambda d: F.concat(name, F.lit("[]."), d))).otherwise(F.array(name))
+    Values keep their JSON types, so a string that looks like an array is still a string.
+    """
+    none = F.array().cast("array<string>")
+    names = lambda value: F.coalesce(F.map_keys(F.try_variant_get(value, "$", "map<string,variant>")), none)
+
+    def below(field: Column) -> Column:
+        items = F.coalesce(F.try_variant_get(field["value"], "$", "array<variant>"), F.array().cast("array<variant>"))
+        deeper = F.transform(F.array_distinct(F.flatten(F.transform(items, names))), lambda d: F.concat(field["key"], F.lit("[]."), d))
+        return F.when(F.size(deeper) > 0, deeper).otherwise(F.array(field["key"]))
 
-    return F.flatten(F.transform(names(record), below))
+    return F.flatten(F.transform(F.map_entries(F.from_json(record, "map<string,variant>")), below))
 
 
 def turns_by(layout: Layout, record: Column) -> Column:

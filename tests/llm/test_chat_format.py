@@ -35,3 +35,12 @@ def test_formatted_turns_read_back(spark):
     assert good == [(0, 0, "user", ASKED, ""), (0, 1, "assistant", ANSWERED, ANSWERED), (1, 0, "user", "", "")]
     assert all(r["formatted"].count("<|im_start|>") == r["formatted"].count("<|im_end|>") == 1 for r in rows if r["formatted"])
     assert sorted(r["id"] for r in rows if r["formatted"] is None) == [2, 3, 4, 5, 6]
+
+
+def test_texts_that_look_like_json_stay_texts(spark):
+    # Answers are made up for the test.
+    texts = ['[{"a": 1}]', '[{"role": "user", "content": "x"}]', '{"text": "x"}', "[]"]
+    records = [json.dumps({"role": "assistant", "text": t}) for t in texts] + [json.dumps({"prompt": t, "response": t}) for t in texts]
+    df = spark.createDataFrame(list(enumerate(records)), "id int, record string")
+    got = [r["t"] for r in sorted(df.select("id", canonical_turns("record").alias("t")).collect())]
+    assert [[tuple(t) for t in turns or ()] for turns in got] == [[("assistant", t)] for t in texts] + [[("user", t), ("assistant", t)] for t in texts]
