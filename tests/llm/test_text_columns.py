@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from retailstar.llm import bpe, toxicity
 from retailstar.llm.license_scan import find_licenses, whole_licenses
-from retailstar.llm.phrase_fingerprint import likeness, phrase_fingerprint
+from retailstar.llm.phrase_fingerprint import fingerprint, likeness, phrase_fingerprint
 from retailstar.llm.secret_scan import KINDS, find_secrets, redact
 
 ODD = [None, "", " \n\t ", "é漢字 👩‍👩‍👧", "a" * 5000, "x<|endoftext|>y", "in " * 300]
@@ -116,3 +116,14 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     got = df.select("doc_id", likeness("text", "edited").alias("edited"), likeness("text", "other").alias("other")).collect()
     assert all(r["edited"] > 0.35 > 0.2 > r["other"] for r in got if r["doc_id"] < 99)
     assert [(r["edited"], r["other"]) for r in sorted(got) if r["doc_id"] >= 99] == [(1, 0), (1, 0)]
+
+
+def test_fingerprints_estimate_overlap_closely():
+    draw = random.Random(3)
+    off = []
+    for _ in range(400):
+        ids = [draw.getrandbits(64) for _ in range(1000)]
+        a, b = fingerprint(set(ids[:800])), fingerprint(set(ids[200:]))
+        equal = [a[k : k + 4] == b[k : k + 4] for k in range(0, len(a), 4)]
+        off.append(sum(equal) / len(equal) - 0.6)
+    assert (sum(x * x for x in off) / len(off)) ** 0.5 < 0.05
