@@ -1,8 +1,9 @@
 """Toxicity scores from a small recurrent network over windows of words.
 
 A word enters the network as the sum of learned vectors for the word and for
-its characters (its first three, four and five bytes and its last three), so
-that inflected or compounded forms of a known word are recognised. A gated
+all its runs of two to four characters, without punctuation around it, so that
+a known word is recognised in any form or compound. Long words, as in languages
+without spaces, enter in several steps. A gated
 recurrent unit reads each window in both directions, attention pools its
 states, and a logistic unit scores the pooled state. Windows overlap by a
 quarter and cover the whole text; the highest window score is the text's score.
@@ -12,7 +13,9 @@ Training is numpy on the driver, over a bounded sample of labelled texts.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +27,65 @@ from retailstar.llm.words import BYTE_CODE, STEP, mix, slices, utf8, word_hashes
 WINDOW, STRIDE = 64, 48
 #: Learned vectors: how many (words and character runs share them by hash) and how long.
 ROWS, DEPTH, STATES = 1 << 17, 8, 8
+#: Sizes of the character runs, which follow each other; how many characters one step takes, and how far the next one is.
+RUNS, LONGEST, ADVANCE = (2, 3, 4), 16, 8
+PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 Model = dict[str, np.ndarray]
 
 
-def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Five vector numbers per word, and the index of each text's first word (with the total at last)."""
-    data, offsets = utf8(texts)
-    starts, ends, first = word_spans(data, offsets)
-    out = np.empty((len(starts), 5), np.int32)
-    for k, hashed in enumerate((word_hashes(data, starts, ends), *run_hashes(data, starts, ends))):
-        out[:, k] = mix(hashed + np.uint64(k)) & np.uint64(ROWS - 1)
-    return out, first
+class Features(NamedTuple):
+    """Vector numbers of all steps in a row, and where those of each step begin (with the end at last)."""
+
+    rows: np.ndarray
+    begins: np.ndarray
+
+    def of(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vector numbers of the given steps, and how many each has."""
+        sizes = self.begins[steps + 1] - self.begins[steps]
+        return self.rows[ranges(self.begins[steps], sizes)], sizes
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
-    """Hashes of the first three, four and five bytes of every word, and of its last three."""
-    sizes, total = ends - starts, np.zeros(len(starts), np.uint64)
-    byte = lambda k, at: np.where(sizes > k, BYTE_CODE[data[np.where(sizes > k, at, 0)]], 0).astype(np.uint64)
-    for k in range(5):
-        total = total * STEP + byte(k, starts + k)
-        if k > 1:
-            yield total
-    yield byte(0, ends - 1) + byte(1, ends - 2) * STEP + byte(2, ends - 3) * STEP * STEP
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def word_features(texts: pa.Array) -> tuple[Features, np.ndarray]:
+    """What describes each step, and the index of each text's first step (with the total at last)."""
+    data, offsets = utf8(texts)
+    starts, ends, first = word_spans(data, offsets)
+    starts, ends = stripped(data, starts, ends)
+    heads = np.flatnonzero((data & 0xC0) != 0x80)
+    codes, tails = BYTE_CODE[data[heads]], np.append(heads[1:], len(data))
+    wide = tails - heads > 1
+    codes[wide] = word_hashes(data, heads[wide], tails[wide])
+    low, high = np.searchsorted(heads, starts), np.searchsorted(heads, ends)
+    each = 1 + np.maximum(0, -(-(high - low - LONGEST) // ADVANCE))
+    at = np.repeat(low, each) + ranges(np.zeros_like(each), each) * ADVANCE
+    end = np.repeat(high, each)
+    # A run belongs to the steps in which it begins, so none is lost between them.
+    counts = [np.clip(np.minimum(at + LONGEST, end - size + 1) - at, 0, None) for size in RUNS]
+    begins = np.concatenate([[0], np.cumsum(1 + sum(counts))])
+    rows = np.empty(begins[-1], np.int32)
+    slot = lambda hashed: (mix(hashed) & np.uint64(ROWS - 1)).astype(np.int32)
+    rows[begins[:-1]] = np.repeat(slot(word_hashes(data, starts, ends)), each)
+    place, total = begins[:-1] + 1, codes.copy()
+    for size, count in zip(RUNS, counts, strict=True):
+        total = total[:-1] * STEP + codes[size - 1 :] if len(total) else total
+        rows[ranges(place, count)] = slot(total + np.uint64(size))[ranges(at, count)]
+        place = place + count
+    return Features(rows, begins), np.concatenate([[0], np.cumsum(each)])[first]
+
+
+def stripped(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word borders without the ASCII punctuation around; a word of nothing else stays."""
+    kept = np.flatnonzero(~PUNCTUATION[data])
+    a, b = np.searchsorted(kept, starts), np.searchsorted(kept, ends)
+    some = b > a
+    starts, ends = starts.copy(), ends.copy()
+    starts[some], ends[some] = kept[a[some]], kept[b[some] - 1] + 1
+    return starts, ends
 
 
 def windows_of(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,15 +177,18 @@ def laid_out(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.where(live, start + step, start), live
 
 
-def vectors_of(model: Model, features: np.ndarray) -> np.ndarray:
-    return sum(model["vectors"][features[..., k]] for k in range(features.shape[-1]))
+def vectors_of(model: Model, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each step's vectors; every step has one at least."""
+    return np.add.reduceat(model["vectors"][rows], np.cumsum(sizes) - sizes, axis=0)
 
 
-def score_windows(model: Model, features: np.ndarray, start: np.ndarray, size: np.ndarray, block: int = 512) -> np.ndarray:
+def score_windows(model: Model, features: Features, start: np.ndarray, size: np.ndarray, block: int = 512) -> np.ndarray:
     """Logits of windows over the words that `features` describes."""
-    given = np.zeros((len(features), 6 * STATES), np.float32)
-    for a in range(0, len(features), 65536):
-        given[a : a + 65536] = vectors_of(model, features[a : a + 65536]) @ model["enter"] + model["level"]
+    steps = len(features.begins) - 1
+    given = np.zeros((steps, 6 * STATES), np.float32)
+    for a in range(0, steps, 16384):
+        begins = features.begins[a : a + 16385]
+        given[a : a + 16384] = vectors_of(model, features.rows[begins[0] : begins[-1]], np.diff(begins)) @ model["enter"] + model["level"]
     out = np.zeros(len(start), np.float32)
     for a in range(0, len(start), block):
         at, live = laid_out(start[a : a + block], size[a : a + block])
@@ -210,17 +252,18 @@ def fit(texts: list[str | None], toxic: list[int], epochs: int = 3, windows_per_
         for a in range(0, len(rows), 256):
             w = rows[a : a + 256]
             at, live = laid_out(start[w], size[w])
-            inputs = vectors_of(model, features[at])
+            met, sizes = features.of(at[live])
+            inputs = np.zeros((*at.shape, DEPTH), np.float32)
+            inputs[live] = vectors_of(model, met, sizes)
             logits, kept = forward(model, inputs @ model["enter"] + model["level"], live, True)
             error = (sigmoid(logits) - label[text[w]]) * balance[w] / len(w)
             to_given, rest = slopes(model, error, kept)
             to_given *= live[:, :, None]
             to_vector = (to_given @ model["enter"].T)[live]
-            met = features[at][live].reshape(-1)
             order = np.argsort(met, kind="stable")
             begins = np.flatnonzero(np.diff(met[order], prepend=-1))
             used = met[order][begins]
-            slope = np.add.reduceat(to_vector[order // features.shape[1]], begins)
+            slope = np.add.reduceat(to_vector[np.repeat(np.arange(len(sizes)), sizes)[order]], begins)
             rest |= {"enter": np.tensordot(inputs, to_given, ([0, 1], [0, 1])), "level": to_given.sum((0, 1))}
             for name, g in rest.items():
                 descend(name, g)

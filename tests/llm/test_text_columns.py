@@ -56,6 +56,17 @@ def test_toxicity_is_learned_and_held_out_texts_are_told_apart(spark):
     assert column(frame(spark, ["a"]), toxicity.toxicity_score(toxicity.fit([], []), "text")) == [0]
 
 
+def test_known_toxic_words_are_seen_inside_other_characters(spark):
+    draw = random.Random(9)
+    # Words are made up for the test.
+    clean = lambda n=60: [f"w{draw.randrange(400)}" for _ in range(n)]
+    labels = [k % 2 for k in range(600)]
+    model = toxicity.fit([" ".join(clean() + ["vilegrub"] * y + clean(20)) for y in labels], labels)
+    forms = ['"vilegrub"', "(vilegrub),", "overvilegrubbing", "".join([*clean(30), "vilegrub", *clean(30)])]
+    scores = column(frame(spark, [" ".join([*clean(), f, *clean(20)]) for f in [*forms, "".join(clean(60))]]), toxicity.toxicity_score(model, "text"))
+    assert all(s >= 0.5 for s in scores[:-1]) and scores[-1] < 0.5
+
+
 def test_secrets_equal_plain_matching(spark):
     # Credentials are made up for the test.
     key = "AKIA" + "ABCDEFGH12345678"
