@@ -16,6 +16,7 @@ from retailstar.llm.line_dedup import deduplicate_lines
 from retailstar.llm.packing import pack_documents
 from retailstar.llm.secret_scan import KINDS, scan_secrets
 from retailstar.llm.shingle_join import near_duplicate_groups
+from retailstar.llm.token_alignment import align_tokenizers
 from retailstar.llm.vector_links import vector_links
 
 #: Names the folder of vocabulary files.
@@ -98,3 +99,10 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         bpe.ids_digest("ids").alias("ids_sha256"),
         F.sha2(bpe.decode(vocabulary, "ids"), 256).alias("decoded_sha256"),
     )
+
+
+def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every document."""
+    folder = os.environ[VOCABULARIES]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return align_tokenizers(table(spark, data_dir, "documents"), *files)
