@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retailstar.llm import bpe, toxicity
 from retailstar.llm.license_scan import find_licenses
 from retailstar.llm.line_dedup import deduplicate_lines
+from retailstar.llm.nearest import nearest
 from retailstar.llm.packing import pack_documents
 from retailstar.llm.secret_scan import KINDS, scan_secrets
 from retailstar.llm.shingle_join import near_duplicate_groups
@@ -106,3 +107,8 @@ def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = os.environ[VOCABULARIES]
     files = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
     return align_tokenizers(table(spark, data_dir, "documents"), *files)
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
