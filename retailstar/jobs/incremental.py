@@ -10,9 +10,10 @@ from pyspark.sql import types as T
 
 from retailstar.operators.latest import latest_per_key
 from retailstar.plans import catalog_bronze, gold, orders_bronze, reports, silver
-from retailstar.tables import TableStore, read_partitions, replace_partitioned, rewrite_partitions
+from retailstar.tables import TableStore, append_partitioned, read_partitions, replace_partitioned
 
-FACT_BUCKETS = 64  # fact folders; a merge rewrites only the buckets it touches
+SALES_VERSIONS = "sales_versions"
+FACT_BUCKETS = 64  # a merge reads only the buckets it touches
 
 BRONZE_ORDER_SCHEMA = T.StructType(
     [
@@ -41,48 +42,50 @@ def _bucket(key: Column, buckets: int = FACT_BUCKETS) -> Column:
 def incremental_fact_merge(
     store: TableStore, order_rows: DataFrame, cutoff: Column, buckets: int = FACT_BUCKETS
 ) -> DataFrame:
-    """Build fct_sales from the files landed at or before ``cutoff``, then
-    merge the files landed after it, and return the merged fact.
-
-    The fact is stored in hash buckets of order_id. The merge types only the
-    new files, finds the order ids they contain (NULL included), re-decides
-    those orders with the silver rule over all their bronze versions, and
-    reads and rewrites only the buckets holding them; other buckets keep
-    their files. Merged files are recorded last, so rerunning an increment,
-    finished or stopped halfway, changes nothing.
-    """
-    first = store.replace("raw_sales_orders", orders_bronze.validate_order_rows(order_rows.where(F.col("landed_at") <= cutoff)))
-    fact = gold.fct_sales(silver.stg_sales_orders(first))
-    replace_partitioned(store, "fct_sales", fact.withColumn("bucket", _bucket(F.col("order_id"), buckets)), "bucket")
-    store.replace("merged_files", first.select("_file_name").distinct())
-    merge_new_orders(store, orders_bronze.validate_order_rows(order_rows.where(F.col("landed_at") > cutoff)), buckets)
-    return store.read("fct_sales")
+    """Build the sales fact from the files landed at or before ``cutoff``,
+    then merge the files landed after it, and return the merged fact."""
+    for landed in (F.col("landed_at") <= cutoff, F.col("landed_at") > cutoff):
+        merge_new_orders(store, orders_bronze.validate_order_rows(order_rows.where(landed)), buckets)
+    return read_fact(store)
 
 
 def merge_new_orders(store: TableStore, new_rows: DataFrame, buckets: int = FACT_BUCKETS) -> None:
-    """Merge bronze rows of newly landed files into bronze and fct_sales
-    (stored in ``buckets`` hash buckets of order_id).
+    """Merge bronze rows of newly landed files into the stored sales.
 
-    A stopped merge may have stored its bronze rows already; files found
-    there are not appended again, but their orders are decided anew.
+    Sales are kept as order versions in hash buckets of order_id. A merge picks
+    the best new version of each order (NULL being one order), compares it with
+    those stored in the same buckets, and adds it only where it wins. Nothing
+    stored is written again, and a merge that is repeated, finished or stopped
+    halfway, adds nothing twice.
     """
-    unmerged = new_rows.select("_file_name").distinct().join(store.read("merged_files"), "_file_name", "left_anti")
-    files = store.replace("merging_files", unmerged)
-    if files.isEmpty():
+    new = silver.stg_sales_orders(new_rows).withColumn("bucket", _bucket(F.col("order_id"), buckets))
+    if not store.exists(SALES_VERSIONS):
+        replace_partitioned(store, SALES_VERSIONS, new, "bucket")
         return
-    stored = store.read("raw_sales_orders").select("_file_name").join(files, "_file_name", "left_semi").distinct()
-    absent = files.join(stored, "_file_name", "left_anti")
-    bronze = store.append("raw_sales_orders", new_rows.join(absent, "_file_name", "left_semi").select(*new_rows.columns))
-    keys = bronze.join(files, "_file_name", "left_semi").select(F.col("order_id").alias("__key")).distinct()
-    versions = bronze.join(keys, bronze["order_id"].eqNullSafe(keys["__key"]), "left_semi")
-    redecided = gold.fct_sales(silver.stg_sales_orders(versions)).withColumn(
-        "bucket", _bucket(F.col("order_id"), buckets)
-    )
-    touched = [r["bucket"] for r in keys.select(_bucket(F.col("__key"), buckets).alias("bucket")).distinct().collect()]
-    old = read_partitions(store, "fct_sales", "bucket", touched).withColumn("bucket", _bucket(F.col("order_id"), buckets))
-    kept = old.join(keys, old["order_id"].eqNullSafe(keys["__key"]), "left_anti")
-    rewrite_partitions(store, "fct_sales", kept.unionByName(redecided), "bucket", touched)
-    store.append("merged_files", files)
+    new = store.replace("merging_orders", new)
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    stored = read_partitions(store, SALES_VERSIONS, "bucket", touched)
+    keys = new.select(F.col("order_id").alias("__key"))
+    rivals = stored.join(keys, stored["order_id"].eqNullSafe(keys["__key"]), "left_semi").withColumn("__new", F.lit(0))
+    both = silver.as_bronze(rivals.unionByName(new.drop("bucket").withColumn("__new", F.lit(1))))
+    best = latest_per_key(both, ["order_id"], [*silver.best_version_first(), F.col("__new")]).where("__new = 1")
+    won = best.select("*", _bucket(F.col("order_id"), buckets).alias("bucket")).drop("__new")
+    won = won.withColumnsRenamed({"transaction_timestamp": "transaction_at", "_ingested_at": "ingested_at"})
+    won = store.replace("changed_orders", won)
+    if not won.isEmpty():
+        append_partitioned(store, SALES_VERSIONS, won, "bucket")
+
+
+def read_fact(store: TableStore) -> DataFrame:
+    """The sales fact from the stored versions, the best one of each order."""
+    return gold.fct_sales(silver.stg_sales_orders(silver.as_bronze(store.read(SALES_VERSIONS))))
+
+
+def compact_sales(store: TableStore, buckets: int = FACT_BUCKETS) -> None:
+    """Write the stored sales anew without superseded versions. Worth running
+    from time to time, as each merge adds files that every reader opens."""
+    current = silver.stg_sales_orders(silver.as_bronze(store.read(SALES_VERSIONS)))
+    replace_partitioned(store, SALES_VERSIONS, current.withColumn("bucket", _bucket(F.col("order_id"), buckets)), "bucket")
 
 
 # ---- schema evolution ------------------------------------------------------
@@ -162,7 +165,7 @@ def backfill_daily_ingest(order_rows: DataFrame, catalog_docs: DataFrame) -> Dat
     best = latest_per_key(
         bronze,
         ["order_id", "run_date"],
-        silver_order_by(),
+        silver.best_version_first(),
     ).select("order_id", "run_date", "total_amount_cad")
     w = Window.partitionBy("order_id").orderBy("run_date")
     prev = F.lag("total_amount_cad").over(w)
@@ -200,26 +203,3 @@ def backfill_daily_ingest(order_rows: DataFrame, catalog_docs: DataFrame) -> Dat
         F.sum(F.coalesce("new_products", F.lit(0))).over(running).cast("bigint").alias("products"),
         F.coalesce(F.sum("revenue_delta").over(running), F.lit(0)).cast("decimal(38,2)").alias("revenue_to_date"),
     ).orderBy("run_date")
-
-
-def silver_order_by() -> list[Column]:
-    """The silver tie-break order of order versions (best first)."""
-    return [
-        F.col("_ingested_at").desc_nulls_last(),
-        F.col("transaction_timestamp").desc_nulls_last(),
-        F.col("_file_name").desc_nulls_last(),
-        *[
-            F.col(c).desc_nulls_last()
-            for c in (
-                "customer_id",
-                "store_id",
-                "city",
-                "province",
-                "product_id",
-                "quantity",
-                "unit_price_cad",
-                "total_amount_cad",
-                "order_status",
-            )
-        ],
-    ]

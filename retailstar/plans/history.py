@@ -9,25 +9,10 @@ from pyspark.sql import functions as F
 from retailstar.operators.latest import latest_per_key
 from retailstar.operators.periods import collapse_periods
 from retailstar.plans.reports import order_count, revenue, units
+from retailstar.plans.silver import VERSION_ORDER
 
 _US_PER_DAY = 86_400_000_000
 
-# Bronze columns in the order that picks an order's silver version (greatest first).
-SILVER_ORDER = (
-    "_ingested_at",
-    "transaction_timestamp",
-    "_file_name",
-    "customer_id",
-    "store_id",
-    "city",
-    "province",
-    "product_id",
-    "quantity",
-    "unit_price_cad",
-    "total_amount_cad",
-    "order_status",
-)
-
 
 def order_version_history(bronze_orders: DataFrame) -> DataFrame:
     """Per non-NULL order id: versions loaded (repeats included), distinct
@@ -40,7 +25,7 @@ def order_version_history(bronze_orders: DataFrame) -> DataFrame:
     with NULLs lowest, which is exactly the maximum of a struct of those
     columns, so its status comes from the same aggregation.
     """
-    best = F.max(F.struct(*SILVER_ORDER, F.col("order_status").alias("__status")))
+    best = F.max(F.struct(*VERSION_ORDER, F.col("order_status").alias("__status")))
     return (
         bronze_orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id")

@@ -7,14 +7,16 @@ earlier version. Ties are broken by a total order so reruns pick the same row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.operators.latest import latest_per_key
 
-# Columns compared after load time, transaction time and file name when two
-# versions of one order tie; the greatest wins, NULL lowest.
-_ORDER_TIE_BREAKERS = (
+# Bronze columns in the order that picks an order's current version: the greatest wins, NULL lowest.
+VERSION_ORDER = (
+    "_ingested_at",
+    "transaction_timestamp",
+    "_file_name",
     "customer_id",
     "store_id",
     "city",
@@ -27,6 +29,16 @@ _ORDER_TIE_BREAKERS = (
 )
 
 
+def best_version_first() -> list[Column]:
+    """Sort columns that put the current version of an order first."""
+    return [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
+
+
+def as_bronze(stg_orders: DataFrame) -> DataFrame:
+    """Silver orders under the column names of bronze, to compare them with newer versions."""
+    return stg_orders.withColumnsRenamed({"transaction_at": "transaction_timestamp", "ingested_at": "_ingested_at"})
+
+
 def stg_sales_orders(bronze_orders: DataFrame) -> DataFrame:
     """One row per order_id (NULL counting as one key): the version with the
     latest _ingested_at, then latest transaction time (NULL last), then the
@@ -36,13 +48,7 @@ def stg_sales_orders(bronze_orders: DataFrame) -> DataFrame:
     One shuffle on order_id; the partial window limit keeps one row per order
     per task before it.
     """
-    order = [
-        F.col("_ingested_at").desc_nulls_last(),
-        F.col("transaction_timestamp").desc_nulls_last(),
-        F.col("_file_name").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in _ORDER_TIE_BREAKERS],
-    ]
-    latest = latest_per_key(bronze_orders, ["order_id"], order)
+    latest = latest_per_key(bronze_orders, ["order_id"], best_version_first())
     return latest.select(
         "order_id",
         "customer_id",

@@ -12,7 +12,7 @@ from retailstar.jobs.ingest import merge_catalog
 from retailstar.operators.latest import latest_per_key
 from retailstar.plans import catalog_bronze, gold, orders_bronze, reports, silver
 from retailstar.sources.landing import CATALOG_DOCS_SCHEMA, ORDER_ROWS_SCHEMA, TASK_RUNS_SCHEMA
-from retailstar.tables import TableStore, replace_partitioned, rewrite_partitions
+from retailstar.tables import TableStore, read_partitions, replace_partitioned, rewrite_partitions
 
 SILVER_BUCKETS = 16
 
@@ -113,12 +113,6 @@ def _bucket(c, buckets: int = SILVER_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def _as_bronze(stg: DataFrame) -> DataFrame:
-    return stg.withColumnRenamed("transaction_at", "transaction_timestamp").withColumnRenamed(
-        "ingested_at", "_ingested_at"
-    )
-
-
 def merge_silver(store: TableStore, bronze_batch: DataFrame) -> list[int]:
     """Merge a batch of bronze rows into silver orders, stored in hash
     buckets of order_id; only buckets holding the batch's orders are
@@ -132,14 +126,13 @@ def merge_silver(store: TableStore, bronze_batch: DataFrame) -> list[int]:
     keys = bronze_batch.select(F.col("order_id").alias("__key")).distinct().persist()
     touched = [r[0] for r in keys.select(_bucket(F.col("__key"))).distinct().collect()]
     if store.exists("stg_sales_orders"):
-        current = store.read("stg_sales_orders").withColumn("bucket", _bucket(F.col("order_id")))
-        current = current.where(F.col("bucket").isin(touched)).drop("bucket").persist()
+        current = read_partitions(store, "stg_sales_orders", "bucket", touched).persist()
     else:
         current = None
     if current is not None:
         before = current.join(keys, current["order_id"].eqNullSafe(keys["__key"]), "left_semi")
         kept = current.join(keys, current["order_id"].eqNullSafe(keys["__key"]), "left_anti")
-        candidates = _as_bronze(before).unionByName(bronze_batch)
+        candidates = silver.as_bronze(before).unionByName(bronze_batch)
     else:
         kept = None
         candidates = bronze_batch
@@ -178,7 +171,7 @@ def daily_revenue_stream(spark: SparkSession, source: str, store: TableStore, ch
         touched = merge_silver(store, orders_bronze.validate_order_rows(batch))
         if not touched:
             return
-        orders = store.read("stg_sales_orders").where(_bucket(F.col("order_id")).isin(touched))
+        orders = read_partitions(store, "stg_sales_orders", "bucket", touched)
         totals = gold.fct_sales(orders).groupBy(_bucket(F.col("order_id")).alias("bucket"), "date_key").agg(
             reports.revenue().alias("revenue"), reports.order_count().alias("orders"), reports.units().alias("units")
         )

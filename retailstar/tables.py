@@ -11,6 +11,11 @@ new version made of the previous folders plus one new folder, without
 rewriting anything. An optional ``_schema`` holds the table schema; reading
 with it makes columns that older folders lack read as NULL (schema
 evolution by added nullable columns).
+
+Changes that belong together, such as moving rows from one table to another,
+go through ``publish_together``: their data is written first, then a journal
+names all of them, and only then are they published. After a stop in between,
+``recover`` publishes the rest, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
@@ -129,6 +134,34 @@ class TableStore:
         schema = self.schema(name) or df.schema
         return self._publish(name, version, self.data_paths(name) + [data], schema)
 
+    # -- changes to several tables --------------------------------------------
+    def stage(self, name: str, df: DataFrame) -> dict:
+        """Write ``df`` for ``name`` without publishing it; returns the change
+        for ``publish_together``, which adds it to the table. With ``drop``
+        set in it, the data folders listed there leave the table."""
+        data = f"{self._new_version(name)}/data"
+        df.write.mode("errorifexists").parquet(data)
+        return {"name": name, "add": data, "drop": [], "schema": df.schema.json()}
+
+    def publish_together(self, changes: list[dict]) -> None:
+        """Publish staged changes so that after a stop all of them, or none, take effect."""
+        self._write_text(f"{self.root}/_journal/{time.time_ns():020d}", json.dumps(changes))
+        self.recover()
+
+    def recover(self) -> None:
+        """Publish what a stopped ``publish_together`` left over. Jobs that
+        use it call this first."""
+        folder = self._Path(f"{self.root}/_journal")
+        names = {st.getPath().getName() for st in self._fs.listStatus(folder)} if self._fs.exists(folder) else set()
+        for entry in sorted(n for n in names if n.isdigit() and f"{n}-done" not in names):
+            for c in json.loads(self._read_text(f"{self.root}/_journal/{entry}")):
+                paths = self.data_paths(c["name"])
+                if c["add"] not in paths:
+                    schema = self.schema(c["name"]) or T.StructType.fromJson(json.loads(c["schema"]))
+                    kept = [p for p in paths if p not in c["drop"]]
+                    self._publish(c["name"], self._new_version(c["name"]), [*kept, c["add"]], schema)
+            self._write_text(f"{self.root}/_journal/{entry}-done", "")
+
     def evolve(self, name: str, schema: T.StructType) -> DataFrame:
         """Create ``name`` empty with ``schema`` if absent, or publish a
         version whose schema adds the missing columns as nullable. Existing
@@ -180,6 +213,11 @@ def rewrite_partitions(
     return store._publish(name, version, kept + _partition_folders(store, data, column), store.schema(name))
 
 
+def append_partitioned(store: TableStore, name: str, df: DataFrame, column: str, spread: int = 1) -> DataFrame:
+    """Publish a version with the rows of ``df`` in folders of their own beside all earlier ones."""
+    return rewrite_partitions(store, name, df, column, [], spread)
+
+
 def read_partitions(store: TableStore, name: str, column: str, values: list) -> DataFrame:
     """Rows of a partitioned table from the folders of ``values`` only."""
     wanted = {f"{column}={v}" for v in values}

@@ -55,42 +55,39 @@ def test_incremental_merge_equals_rebuild(spark, small):
     assert multiset(Q.incremental_fact_merge(spark, small)) == full
 
 
-def test_incremental_merge_rerun_changes_nothing(spark, small):
-    from retailstar.session import new_run_dir
-    from retailstar.sources.tables import read_source
-    from retailstar.plans import orders_bronze
-    from retailstar.tables import TableStore
-
-    rows = read_source(spark, small, "order_rows")
-    store = TableStore(spark, new_run_dir(spark, "merge-rerun"))
-    merged = incremental.incremental_fact_merge(store, rows, incremental.midpoint(rows, "landed_at"))
-    before = multiset(merged)
-    versions = len(store.versions("fct_sales"))
-    incremental.merge_new_orders(store, orders_bronze.validate_order_rows(rows))
-    assert len(store.versions("fct_sales")) == versions
-    assert multiset(store.read("fct_sales")) == before
-
-
-@pytest.mark.parametrize("step", ["read_partitions", "rewrite_partitions"])
-def test_incremental_merge_survives_a_stop(spark, small, monkeypatch, step):
-    """A merge stopped after its bronze rows were stored gives the same tables when it is run again."""
+def test_incremental_merge_writes_only_changed_orders(spark, small, monkeypatch):
     from retailstar.plans import orders_bronze
     from retailstar.session import new_run_dir
     from retailstar.sources.tables import read_source
     from retailstar.tables import TableStore
 
     rows = read_source(spark, small, "order_rows")
-    store = TableStore(spark, new_run_dir(spark, "merge-stop"))
+    middle = incremental.midpoint(rows, "landed_at")
+    store = TableStore(spark, new_run_dir(spark, "merge-rerun"))
+    first = orders_bronze.validate_order_rows(rows.where(F.col("landed_at") <= middle))
+    incremental.merge_new_orders(store, first)
+    before, stored = multiset(incremental.read_fact(store)), set(store.data_paths(incremental.SALES_VERSIONS))
 
     def stop(*args):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(incremental, step, stop)
-        incremental.incremental_fact_merge(store, rows, incremental.midpoint(rows, "landed_at"))
+        patched.setattr(incremental, "append_partitioned", stop)
+        incremental.merge_new_orders(store, orders_bronze.validate_order_rows(rows))
+    assert multiset(incremental.read_fact(store)) == before
+    incremental.merge_new_orders(store, orders_bronze.validate_order_rows(rows))
+    after = multiset(incremental.read_fact(store))
+    assert after == multiset(Q.fct_sales(spark, small))
+    paths = set(store.data_paths(incremental.SALES_VERSIONS))
+    assert stored < paths and spark.read.parquet(*(paths - stored)).count() >= sum((after - before).values())
+    written = spark.read.parquet(*(paths - stored)).where(F.col("ingested_at") <= middle)
+    assert written.count() == 0
+
     incremental.merge_new_orders(store, orders_bronze.validate_order_rows(rows))
-    assert store.read("raw_sales_orders").count() == Q.validate_order_rows(spark, small).count()
-    assert multiset(store.read("fct_sales")) == multiset(Q.fct_sales(spark, small))
+    assert set(store.data_paths(incremental.SALES_VERSIONS)) == paths
+    incremental.compact_sales(store)
+    assert multiset(incremental.read_fact(store)) == after
+    assert store.read(incremental.SALES_VERSIONS).count() == sum(after.values())
 
 
 def test_schema_evolution_keeps_rows(spark, small):
