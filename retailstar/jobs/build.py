@@ -35,7 +35,7 @@ def build_star_schema(store: TableStore) -> DataFrame:
     rerun on unchanged bronze writes identical tables.
     """
     orders = _snapshot(store, ingest.RAW_ORDERS)
-    catalog = _snapshot(store, ingest.RAW_CATALOG)
+    catalog = ingest.bronze_catalog(store)
     counts: list[tuple[str, Observation]] = []
 
     def publish(name: str, df: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ and reproducing the catalog and KPIs as of a past time."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,73 +135,94 @@ def midpoint(df: DataFrame, column: str) -> Column:
 
 
 # ---- daily backfill --------------------------------------------------------
-RUN_TIME = "07:30:00"
+RUN_TIME = dt.time(7, 30)
+RUNS_AT_ONCE = 200
+BACKFILL_SCHEMA = "run_date date, orders_loaded bigint, silver_orders bigint, products bigint, revenue_to_date decimal(38,2)"
+BACKFILL_RUNS, BACKFILL_ORDERS, BACKFILL_PRODUCTS = "backfill_runs", "backfill_orders", "backfill_products"
 
 
 def run_date(landed_at: Column) -> Column:
     """The date of the first daily 07:30 run at or after ``landed_at``."""
     d = F.to_date(landed_at)
-    return F.when(F.date_format(landed_at, "HH:mm:ss.SSSSSS") <= F.lit(RUN_TIME + ".000000"), d).otherwise(
+    return F.when(F.date_format(landed_at, "HH:mm:ss.SSSSSS") <= F.lit(RUN_TIME.strftime("%H:%M:%S.%f")), d).otherwise(
         F.date_add(d, 1)
     )
 
 
-def backfill_daily_ingest(order_rows: DataFrame, catalog_docs: DataFrame) -> DataFrame:
+def backfill_daily_ingest(
+    store: TableStore, order_rows: DataFrame, catalog_docs: DataFrame, runs_at_once: int = RUNS_AT_ONCE
+) -> DataFrame:
     """Replay the daily 07:30 runs over the whole history: per run date, the
     accepted order rows it loaded, distinct orders in silver so far,
     distinct products in the catalog so far and revenue to date.
 
-    Instead of rerunning the pipeline for every day, each file is assigned
-    to the run that first sees it, and the per-run state is derived with
-    windows: an order's silver row as of a run is its best version from the
-    latest run that carried it (later runs load strictly later files), so
-    revenue to date is a running sum of per-order changes between runs.
-    Windows are per order (bounded by its versions) or over run dates
-    (bounded by the calendar).
+    ``runs_at_once`` runs are computed together from the files that landed for
+    them and the state that earlier runs left behind: the amount of each order
+    after every run that changed it, and the products seen. Their rows and
+    state are published together, so a stopped backfill goes on after the last
+    finished runs. Runs start on the date of the first landing and end with the
+    one that loads the last file.
     """
-    bronze = orders_bronze.validate_order_rows(order_rows).withColumn("run_date", run_date(F.col("_ingested_at")))
-    docs = catalog_bronze.parse_catalog_docs(catalog_docs).withColumn("run_date", run_date(F.col("landed_at")))
-
-    loaded = bronze.groupBy("run_date").agg(F.count(F.lit(1)).alias("orders_loaded"))
-
-    best = latest_per_key(
-        bronze,
-        ["order_id", "run_date"],
-        silver.best_version_first(),
-    ).select("order_id", "run_date", "total_amount_cad")
-    w = Window.partitionBy("order_id").orderBy("run_date")
-    prev = F.lag("total_amount_cad").over(w)
-    first_seen = F.lag("run_date").over(w).isNull()
-    changes = best.select(
+    store.recover()
+    landed = order_rows.select("landed_at").union(catalog_docs.select("landed_at"))
+    first, last = landed.agg(F.to_date(F.min("landed_at")), run_date(F.max("landed_at"))).first()
+    if store.exists(BACKFILL_RUNS):
+        first = store.read(BACKFILL_RUNS).agg(F.date_add(F.max("run_date"), 1)).first()[0]
+    if first is None:
+        return store.spark.createDataFrame([], BACKFILL_SCHEMA)
+    while first <= last:
+        until = min(last, first + dt.timedelta(days=runs_at_once - 1))
+        _backfill(store, order_rows, catalog_docs, first, until)
+        first = until + dt.timedelta(days=1)
+    return store.read(BACKFILL_RUNS).orderBy("run_date")
+
+
+def _backfill(store: TableStore, order_rows: DataFrame, catalog_docs: DataFrame, first: dt.date, until: dt.date) -> None:
+    """Compute the runs from ``first`` to ``until`` and publish them with the state they leave."""
+    spark, begun = store.spark, store.exists(BACKFILL_RUNS)
+    at = lambda date: F.lit(dt.datetime.combine(date, RUN_TIME)).cast("timestamp_ntz")
+    new = F.col("landed_at") <= at(until)
+    if begun:
+        new &= F.col("landed_at") > at(first - dt.timedelta(days=1))
+    bronze = orders_bronze.validate_order_rows(order_rows.where(new)).withColumn("run_date", run_date(F.col("_ingested_at")))
+    docs = catalog_bronze.parse_catalog_docs(catalog_docs.where(new)).where("valid and product_id is not null")
+
+    # Later runs load later files, so an order's best version is that of the last run which carried it.
+    best = F.max(F.struct(*silver.VERSION_ORDER))["total_amount_cad"].alias("total_amount_cad")
+    orders = store.stage(BACKFILL_ORDERS, bronze.groupBy("order_id", "run_date").agg(best, F.count("*").alias("rows")))
+    seen = docs.groupBy("product_id").agg(F.min(run_date(F.col("landed_at"))).alias("run_date"))
+    if begun:
+        seen = seen.join(store.read(BACKFILL_PRODUCTS), "product_id", "left_anti")
+    products = store.stage(BACKFILL_PRODUCTS, seen)
+
+    amounts = spark.read.parquet(orders["add"])
+    if begun:
+        keys = amounts.select(F.col("order_id").alias("__key")).distinct()
+        earlier = store.read(BACKFILL_ORDERS)
+        amounts = amounts.union(earlier.join(keys, earlier["order_id"].eqNullSafe(keys["__key"]), "left_semi"))
+    by_run = Window.partitionBy("order_id").orderBy("run_date")
+    zero = F.lit(0).cast("decimal(10,2)")
+    changes = amounts.select(
         "run_date",
-        first_seen.alias("is_new"),
-        (F.coalesce(F.col("total_amount_cad"), F.lit(0)) - F.coalesce(prev, F.lit(0))).alias("delta"),
+        "rows",
+        F.lag("run_date").over(by_run).isNull().alias("is_new"),
+        (F.coalesce("total_amount_cad", zero) - F.coalesce(F.lag("total_amount_cad").over(by_run), zero)).alias("change"),
     )
-    per_run = changes.groupBy("run_date").agg(
-        F.count_if("is_new").alias("new_orders"), F.sum("delta").alias("revenue_delta")
-    )
-
-    products = (
-        docs.where(F.col("valid") & F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.min("run_date").alias("run_date"))
-        .groupBy("run_date")
-        .agg(F.count(F.lit(1)).alias("new_products"))
+    per_run = changes.where(F.col("run_date") >= F.lit(first)).groupBy("run_date").agg(
+        F.sum("rows").alias("loaded"), F.count_if("is_new").alias("orders"), F.sum("change").alias("revenue")
     )
-
-    # Runs start on the first landing date (a run before the first file
-    # loads nothing) and continue until the run that loads the last file.
-    landed = bronze.select(F.to_date("_ingested_at").alias("d"), "run_date").unionByName(
-        docs.select(F.to_date("landed_at").alias("d"), "run_date")
-    )
-    bounds = landed.agg(F.min("d").alias("lo"), F.max("run_date").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("run_date"))
-    days = calendar.join(loaded, "run_date", "left").join(per_run, "run_date", "left").join(products, "run_date", "left")
-    running = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.select(
+    per_run = per_run.join(spark.read.parquet(products["add"]).groupBy("run_date").agg(F.count("*").alias("products")), "run_date", "full")
+    calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(until))).alias("run_date"))
+    before = {"silver_orders": 0, "products": 0, "revenue_to_date": 0}
+    if begun:
+        before = store.read(BACKFILL_RUNS).orderBy(F.desc("run_date")).first().asDict()
+    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda column, name: F.coalesce(F.sum(column).over(so_far), F.lit(0)) + F.lit(before[name])
+    runs = calendar.join(per_run, "run_date", "left").select(
         "run_date",
-        F.coalesce("orders_loaded", F.lit(0)).cast("bigint").alias("orders_loaded"),
-        F.sum(F.coalesce("new_orders", F.lit(0))).over(running).cast("bigint").alias("silver_orders"),
-        F.sum(F.coalesce("new_products", F.lit(0))).over(running).cast("bigint").alias("products"),
-        F.coalesce(F.sum("revenue_delta").over(running), F.lit(0)).cast("decimal(38,2)").alias("revenue_to_date"),
-    ).orderBy("run_date")
+        F.coalesce("loaded", F.lit(0)).cast("bigint").alias("orders_loaded"),
+        total("orders", "silver_orders").cast("bigint").alias("silver_orders"),
+        total("products", "products").cast("bigint").alias("products"),
+        total("revenue", "revenue_to_date").cast("decimal(38,2)").alias("revenue_to_date"),
+    )
+    store.publish_together([orders, products, store.stage(BACKFILL_RUNS, runs)])

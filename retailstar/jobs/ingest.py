@@ -10,20 +10,21 @@ remove after the tables are published.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from retailstar.plans import catalog_bronze, orders_bronze
 from retailstar.sources.landing import feed_of, route_landing_files
-from retailstar.tables import TableStore
+from retailstar.tables import TableStore, read_partitions, replace_partitioned, rewrite_partitions
 
 RAW_ORDERS = "raw_sales_orders"
 RAW_CATALOG = "raw_product_catalog"
 ORDER_QUARANTINE = "order_rejects"
 CATALOG_QUARANTINE = "catalog_rejects"
-CATALOG_DOCUMENTS = "catalog_documents"
+CATALOG_BUCKETS = 32
 LOAD_LOG = "load_log"
 
 REPORT_SCHEMA = "feed string, files bigint, rows_read bigint, rows_loaded bigint, rows_rejected bigint, table_rows bigint"
@@ -58,17 +59,65 @@ def replace_files(store: TableStore, name: str, rows: DataFrame, files: DataFram
     return store.replace(name, rows)
 
 
+def bronze_catalog(store: TableStore) -> DataFrame:
+    """The published bronze catalog: product_id, raw_payload, _ingested_at."""
+    return store.read(RAW_CATALOG).select("product_id", "raw_payload", "_ingested_at")
+
+
 def merge_catalog(store: TableStore, parsed: DataFrame) -> DataFrame:
-    """Merge parsed catalog documents into the stored ones and publish the
-    bronze catalog that all of them give.
-
-    Documents are stored by file and position, so the result depends neither
-    on the order of the batches nor on how often one is merged. Malformed
-    documents go to quarantine."""
-    files = parsed.select("file_name")
-    replace_files(store, CATALOG_QUARANTINE, catalog_bronze.malformed_catalog_docs(parsed), files)
-    documents = replace_files(store, CATALOG_DOCUMENTS, parsed.where("valid"), files)
-    return store.replace(RAW_CATALOG, catalog_bronze.catalog_upsert_state(documents))
+    """Merge parsed catalog documents into the published bronze catalog, and
+    return it. Malformed documents go to quarantine.
+
+    A keyed document replaces the stored one of its product unless that landed
+    later, so the result depends neither on the order of the batches nor on how
+    often one is merged. Stored documents lie in folders by product, keyless
+    ones and the quarantine by the month they landed in; a batch reads and
+    writes only the folders it has documents for, however long the history is.
+    """
+    files = parsed.select(F.col("file_name").alias("_file"), _month("landed_at").alias("slot")).distinct()
+    months = [r["slot"] for r in files.select("slot").distinct().collect()]
+    if not months and store.exists(RAW_CATALOG):
+        return bronze_catalog(store)
+    loaded_again = F.col("file_name") == F.col("_file")
+    malformed = catalog_bronze.malformed_catalog_docs(parsed)
+    _merge_slots(
+        store, CATALOG_QUARANTINE, malformed, _month("landed_at"), months,
+        lambda old: old.join(files, loaded_again, "left_anti").unionByName(malformed),
+    )
+
+    documents = parsed.where("valid").select(
+        "product_id",
+        F.col("payload").alias("raw_payload"),
+        F.col("landed_at").alias("_ingested_at"),
+        F.col("file_name").alias("_file_name"),
+        F.col("doc_no").alias("_doc_no"),
+    )
+    product = F.concat(F.lit("product-"), F.pmod(F.xxhash64("product_id"), F.lit(CATALOG_BUCKETS)))
+    slot = F.when(F.col("product_id").isNull(), _month("_ingested_at")).otherwise(product)
+    keyless_again = F.col("product_id").isNull() & (F.col("_file_name") == F.col("_file"))
+
+    def merged(old: DataFrame) -> DataFrame:
+        both = old.join(files, keyless_again, "left_anti").unionByName(documents)
+        return catalog_bronze.latest_stored(both.where("product_id is not null")).unionByName(both.where("product_id is null"))
+
+    slots = [r["slot"] for r in documents.select(slot.alias("slot")).distinct().collect()]
+    _merge_slots(store, RAW_CATALOG, documents, slot, slots, merged)
+    return bronze_catalog(store)
+
+
+def _month(at: str) -> Column:
+    return F.concat_ws("-", F.year(at), F.month(at))
+
+
+def _merge_slots(
+    store: TableStore, name: str, new: DataFrame, slot: Column, slots: list[str], merged: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Publish ``merged(stored rows)`` for the folders named in ``slots``; others stay as they are."""
+    if store.exists(name):
+        rows = merged(read_partitions(store, name, "slot", slots))
+        rewrite_partitions(store, name, rows.withColumn("slot", slot), "slot", slots)
+    else:
+        replace_partitioned(store, name, merged(new.limit(0)).withColumn("slot", slot), "slot")
 
 
 def load_product_catalog(store: TableStore, catalog_docs: DataFrame, landing_files: DataFrame) -> FeedReport:

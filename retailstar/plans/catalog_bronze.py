@@ -67,6 +67,12 @@ def latest_documents(valid_docs: DataFrame) -> DataFrame:
     )
 
 
+def latest_stored(documents: DataFrame) -> DataFrame:
+    """The same choice among stored documents, whose columns name their file and position."""
+    order = [F.col(c).desc() for c in ("_ingested_at", "_file_name", "_doc_no")]
+    return latest_per_key(documents, ["product_id"], order)
+
+
 def catalog_upsert_state(parsed: DataFrame) -> DataFrame:
     """The bronze catalog after merging every valid document in landing
     order: product_id (NULL for keyless), raw_payload, _ingested_at."""

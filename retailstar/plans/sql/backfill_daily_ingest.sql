@@ -8,9 +8,8 @@ WITH b AS (
                  THEN CAST(landed_at AS DATE) ELSE CAST(landed_at AS DATE) + 1 END AS run_date
   FROM parse_catalog_docs
 ), bounds AS (
-  SELECT min(x) AS lo, max(y) AS hi FROM (
-    SELECT CAST(_ingested_at AS DATE) AS x, run_date AS y FROM b
-    UNION ALL SELECT CAST(landed_at AS DATE), run_date FROM d)
+  SELECT CAST(min(x) AS DATE) AS lo, CAST(max(x) - INTERVAL 7 HOUR - INTERVAL 30 MINUTE - INTERVAL 1 MICROSECOND AS DATE) + 1 AS hi
+  FROM (SELECT landed_at AS x FROM order_rows UNION ALL SELECT landed_at FROM catalog_docs)
 ), cal AS (
   SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS run_date FROM bounds
 ), latest AS (

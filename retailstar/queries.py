@@ -440,7 +440,7 @@ def load_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = _store(spark, "load_product_catalog")
     ingest.load_product_catalog(store, _catalog_docs(spark, data_dir), _landing_files(spark, data_dir))
-    return store.read(ingest.RAW_CATALOG)
+    return ingest.bronze_catalog(store)
 
 
 def ingest_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,4 +518,5 @@ def backfill_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily 07:30 runs replayed over the whole history."""
     from retailstar.jobs import incremental
 
-    return incremental.backfill_daily_ingest(_order_rows(spark, data_dir), _catalog_docs(spark, data_dir))
+    store = _store(spark, "backfill_daily_ingest")
+    return incremental.backfill_daily_ingest(store, _order_rows(spark, data_dir), _catalog_docs(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailstar.functions.text import full_match, null_if_token
+from retailstar.sources.json_documents import documents_in
 
 # File-name patterns of the two feeds; matched case-sensitively against the whole name.
 ORDER_FILE_PATTERN = r".*sales_orders.*\.csv"
@@ -119,30 +120,44 @@ def read_landing_json(spark: SparkSession, paths: Sequence[str], multi_line: boo
     """One row per product document of the catalog files: file_name, doc_no
     (position in its file, from 0) and payload text.
 
-    ``multi_line=True`` reads files that each hold one JSON array (one task
-    per file); ``multi_line=False`` reads JSON Lines, one document per line.
-    A file with a single object has one document. A damaged array is cut
-    between its objects, so every readable document is kept and the rest
-    stays as text for the quarantine.
+    ``multi_line=True`` reads whole files (one task per file at most), which
+    may hold a JSON array, one object, or one document per line; of damaged
+    arrays every readable document is kept, and the damaged text comes as rows
+    of its own for the quarantine. ``multi_line=False`` reads JSON Lines files
+    too large for one task.
     """
+    if multi_line:
+        return catalog_documents(spark.read.format("text").option("wholetext", "true").load(list(paths)))
     landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")
     name = plain_name(F.col("_metadata.file_path")).alias("file_name")
-    if multi_line:
-        files = spark.read.format("text").option("wholetext", "true").load(list(paths))
-        body = F.regexp_replace(F.col("value"), r"^\s*\[|\s+\z", "")
-        cut = F.filter(F.split(body, r"(?<=\})\s*,\s*(?=\{)"), lambda d: F.trim(d) != "")
-        whole = F.when(F.col("value").rlike(r"^\s*\["), F.from_json(F.col("value"), "array<string>"))
-        docs = files.select(name, F.coalesce(whole, cut).alias("docs"), landed).select(
-            "file_name", F.posexplode("docs").alias("doc_no", "payload"), "landed_at"
-        )
-    else:
-        lines = spark.read.format("text").load(list(paths)).select(
-            name, "value", landed, F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__id")
-        )
-        docs = _number_lines(lines).where(F.trim("value") != "").select(
-            "file_name", "doc_no", F.col("value").alias("payload"), "landed_at"
-        )
-    return docs.select("file_name", F.col("doc_no").cast("int"), "payload", "landed_at")
+    lines = spark.read.format("text").load(list(paths)).select(
+        name, "value", landed, F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__id")
+    )
+    return _number_lines(lines).where(F.trim("value") != "").select(
+        "file_name", F.col("doc_no").cast("int"), F.col("value").alias("payload"), "landed_at"
+    )
+
+
+def catalog_documents(files: DataFrame) -> DataFrame:
+    """Documents and damaged text of whole catalog files, from a batch or a
+    stream scan of their texts, in the landed document shape."""
+    return files.select(
+        plain_name(F.col("_metadata.file_path")).alias("file_name"),
+        F.posexplode(documents_in(F.col("value"))).alias("doc_no", "doc"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    ).select("file_name", "doc_no", F.col("doc.payload").alias("payload"), "landed_at")
+
+
+def salvage_documents(texts: DataFrame) -> DataFrame:
+    """What can be read from catalog texts (columns file_name and text):
+    file_name, position among the documents of its file (from 0, NULL for
+    damaged text), and payload as written."""
+    parts = texts.select("file_name", documents_in(F.col("text")).alias("parts"))
+    whole = F.filter("parts", lambda p: p["whole"])
+    damaged = F.filter("parts", lambda p: ~p["whole"])
+    position = lambda p, k: F.struct(k.alias("position"), p["payload"].alias("payload"))
+    no_position = lambda p: F.struct(F.lit(None).cast("int").alias("position"), p["payload"].alias("payload"))
+    return parts.select("file_name", F.inline(F.concat(F.transform(whole, position), F.transform(damaged, no_position))))
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailstar.jobs.ingest import merge_catalog
+from retailstar.jobs.ingest import bronze_catalog, merge_catalog
 from retailstar.operators.latest import latest_per_key
 from retailstar.plans import catalog_bronze, gold, orders_bronze, reports, silver
-from retailstar.sources.landing import CATALOG_DOCS_SCHEMA, ORDER_ROWS_SCHEMA, TASK_RUNS_SCHEMA
+from retailstar.sources.landing import CATALOG_DOCS_SCHEMA, ORDER_ROWS_SCHEMA, TASK_RUNS_SCHEMA, catalog_documents
 from retailstar.tables import TableStore, read_partitions, replace_partitioned, rewrite_partitions
 
 SILVER_BUCKETS = 16
@@ -97,15 +97,38 @@ def ingest_order_stream(
     return read_batches(spark, root, "raw_sales_orders")
 
 
-def ingest_catalog_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str) -> DataFrame:
-    """Upsert every catalog file into the bronze catalog, one micro-batch at
-    a time, quarantining malformed documents; returns the bronze catalog."""
+def catalog_json_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """A stream of raw catalog files (a folder or glob), in the landed document
+    shape. Of damaged files, every readable document is kept."""
+    files = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", "*product_catalog*.json*")
+        .load(path)
+    )
+    return catalog_documents(files)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_catalog(store, catalog_bronze.parse_catalog_docs(batch))
 
-    run_to_end(file_stream(spark, source, CATALOG_DOCS_SCHEMA), checkpoint, handle)
-    return store.read("raw_product_catalog")
+def _merge_batch(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Merge a micro-batch of landed documents, parsed once, into the bronze catalog."""
+    parsed = catalog_bronze.parse_catalog_docs(batch).persist()
+    try:
+        return merge_catalog(store, parsed)
+    finally:
+        parsed.unpersist()
+
+
+def ingest_catalog_stream(
+    spark: SparkSession, source: str, store: TableStore, checkpoint: str, raw_json: bool = False, files_per_batch: int = 1
+) -> DataFrame:
+    """Upsert every catalog file into the bronze catalog, quarantining
+    malformed documents; returns the bronze catalog. ``source`` holds
+    landed-document Parquet files, or raw JSON files with ``raw_json``. How
+    many files a micro-batch holds changes nothing, nor does a restart."""
+    stream = catalog_json_stream(spark, source, files_per_batch) if raw_json else file_stream(spark, source, CATALOG_DOCS_SCHEMA, files_per_batch)
+    run_to_end(stream, checkpoint, lambda batch, _: _merge_batch(store, batch))
+    return bronze_catalog(store)
 
 
 # ---- silver orders ---------------------------------------------------------
@@ -192,7 +215,7 @@ def product_dimension_stream(spark: SparkSession, source: str, store: TableStore
     """Keep the product dimension current from the catalog file stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = merge_catalog(store, catalog_bronze.parse_catalog_docs(batch))
+        state = _merge_batch(store, batch)
         store.replace("dim_products", gold.dim_products(silver.stg_product_catalog(state)))
 
     run_to_end(file_stream(spark, source, CATALOG_DOCS_SCHEMA), checkpoint, handle)

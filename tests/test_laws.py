@@ -120,6 +120,29 @@ def test_backfill_ends_at_full_state(spark, small):
     assert all((b - a).days == 1 for a, b in zip(dates, dates[1:]))
 
 
+def test_stopped_backfill_goes_on_after_its_last_runs(spark, small, monkeypatch):
+    from retailstar.session import new_run_dir
+    from retailstar.sources.tables import read_source
+    from retailstar.tables import TableStore
+
+    tables = read_source(spark, small, "order_rows"), read_source(spark, small, "catalog_docs")
+    store = TableStore(spark, new_run_dir(spark, "backfill"))
+    publish, calls = TableStore._publish, []
+
+    def stop(*args):
+        calls.append(args[1])
+        if len(calls) == 5:  # the second runs are written, but only one of their tables is published
+            raise InterruptedError
+        return publish(*args)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(TableStore, "_publish", stop)
+        incremental.backfill_daily_ingest(store, *tables)
+    assert store.read(incremental.BACKFILL_RUNS).count() == incremental.RUNS_AT_ONCE
+    got = incremental.backfill_daily_ingest(store, *tables).collect()
+    assert got == Q.backfill_daily_ingest(spark, small).collect()
+
+
 def test_approximations_within_error(spark, small):
     fact = Q.fct_sales(spark, small).toPandas()
     est = {(r["year"], r["month"]): r["customers_estimate"] for r in Q.approx_distinct_customers_by_month(spark, small).collect()}
