@@ -100,8 +100,7 @@ def read_landing_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     landed_at is the file's modification time. The result has the columns
     of the landed order-row table, header lines already removed.
     """
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in ORDER_CSV_FIELDS])
-    raw = spark.read.schema(schema).options(**csv_reader_options()).csv(list(paths))
+    raw = spark.read.schema(ORDER_CSV_SCHEMA).options(**csv_reader_options()).csv(list(paths))
     return landed_order_columns(raw)
 
 
@@ -192,6 +191,8 @@ def landed_tables(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, Dat
     return order_rows, catalog_docs, listing
 
 
+ORDER_CSV_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ORDER_CSV_FIELDS])
+
 # Schemas of the landed tables, for stream sources (streams need a schema up front).
 ORDER_ROWS_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType())]
