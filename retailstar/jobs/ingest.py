@@ -172,7 +172,7 @@ def load_sales_orders(
     else:
         table = store.replace(RAW_ORDERS, accepted)
     counts = seen.get
-    replace_files(store, ORDER_QUARANTINE, orders_bronze.rejected_orders(typed), files)
+    replace_files(store, ORDER_QUARANTINE, orders_bronze.quarantined_orders(typed), files)
     return FeedReport("orders", n_files, counts["read"], counts["loaded"], counts["rejected"], table.count())
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.operators.latest import latest_per_key
+from retailstar.operators.median import exact_medians
 from retailstar.operators.periods import collapse_periods
 from retailstar.plans.reports import order_count, revenue, units
 from retailstar.plans.silver import VERSION_ORDER
@@ -40,6 +41,60 @@ def order_version_history(bronze_orders: DataFrame) -> DataFrame:
     )
 
 
+def versions_per_load(bronze_orders: DataFrame) -> DataFrame:
+    """The best version of each order (NULL being one) within every load time
+    that carried it. A later load always wins, so this is also the order's
+    state from that load to the next one."""
+    best = F.max(F.struct(*VERSION_ORDER)).alias("best")
+    return bronze_orders.groupBy("order_id", F.col("_ingested_at").alias("loaded_at")).agg(best).select("order_id", "loaded_at", "best.*")
+
+
+def revenue_changes_by_load(bronze_orders: DataFrame) -> DataFrame:
+    """Per load and calendar month whose revenue it changed: the change and
+    the revenue afterwards.
+
+    Each new version of an order takes the amount of the one before out of its
+    month and adds its own, so only versions are moved, never whole states.
+    """
+    by_load = Window.partitionBy("order_id").orderBy("loaded_at")
+    amount = F.coalesce("total_amount_cad", F.lit(0))
+    versions = versions_per_load(bronze_orders).select(
+        "loaded_at",
+        F.col("transaction_timestamp").alias("at"),
+        amount.alias("amount"),
+        F.lag("transaction_timestamp").over(by_load).alias("old_at"),
+        F.coalesce(F.lag(amount).over(by_load), F.lit(0)).alias("old_amount"),
+    )
+    entry = lambda at, change: F.struct(F.year(at).alias("year"), F.month(at).alias("month"), change.cast("decimal(38,2)").alias("change"))
+    moves = F.array(entry("at", F.col("amount")), entry("old_at", -F.col("old_amount")))
+    changes = versions.select("loaded_at", F.inline(moves))
+    changes = changes.groupBy("loaded_at", "year", "month").agg(F.sum("change").cast("decimal(38,2)").alias("revenue_change"))
+    so_far = F.sum("revenue_change").over(Window.partitionBy("year", "month").orderBy("loaded_at"))
+    return changes.where("revenue_change <> 0").select("loaded_at", "year", "month", "revenue_change", so_far.cast("decimal(38,2)").alias("revenue"))
+
+
+def order_status_durations(bronze_orders: DataFrame) -> DataFrame:
+    """Per store and status change: how often orders made it, and the exact
+    median of the days they had spent in the first status.
+
+    A stay begins with the load that first shows a status and ends with the
+    load that shows the next one; the store is that of the order afterwards.
+    """
+    versions = versions_per_load(bronze_orders.where("order_id is not null")).where("order_status is not null")
+    by_load = Window.partitionBy("order_id").orderBy("loaded_at")
+    begins = versions.withColumn("again", F.lag("order_status").over(by_load) == F.col("order_status")).where("again is null or not again")
+    stays = begins.select(
+        F.lead("store_id").over(by_load).alias("store_id"),
+        F.col("order_status").alias("from_status"),
+        F.lead("order_status").over(by_load).alias("to_status"),
+        F.timestamp_diff("MICROSECOND", F.col("loaded_at"), F.lead("loaded_at").over(by_load)).alias("lasted"),
+    ).where("to_status is not null")
+    medians = exact_medians(stays, ["store_id", "from_status", "to_status"], "lasted", _US_PER_DAY)
+    return medians.select(
+        "store_id", "from_status", "to_status", F.col("count").alias("changes"), (F.col("median") / _US_PER_DAY).alias("median_days")
+    )
+
+
 def late_arriving_orders(stg_orders: DataFrame, lag_days: int = 7) -> DataFrame:
     """Silver orders loaded more than ``lag_days`` days after their
     transaction, with the whole days of delay. They stay in every other

@@ -174,9 +174,9 @@ def accepted_orders(typed: DataFrame) -> DataFrame:
     )
 
 
-def rejected_orders(typed: DataFrame) -> DataFrame:
+def rejected_orders(typed: DataFrame, *more: str) -> DataFrame:
     """Quarantine rows: the raw text of each rejected record with its file,
-    landing time and reason."""
+    landing time, reason and the columns named in ``more``."""
     return _rows_where(
         typed,
         F.col("reject_reason").isNotNull(),
@@ -185,10 +185,16 @@ def rejected_orders(typed: DataFrame) -> DataFrame:
             *[F.col(c) for c in RESOLVED_TEXT],
             F.col("landed_at"),
             F.col("reject_reason").alias("reason"),
+            *map(F.col, more),
         ],
     )
 
 
+def quarantined_orders(typed: DataFrame) -> DataFrame:
+    """The rows that loads keep in quarantine: rejected records with their layout, which repairs need."""
+    return rejected_orders(typed, "layout")
+
+
 def validate_order_rows(order_rows: DataFrame, whole_units: bool = False) -> DataFrame:
     """The bronze orders table: every accepted record of every order file."""
     return accepted_orders(type_order_records(resolve_order_layout(parse_order_fields(order_rows)), whole_units))

@@ -47,6 +47,8 @@ DEPENDS = {
     "check_product_dimension_nulls": ("dim_products",),
     "bronze_row_counts": ("validate_order_rows", "catalog_upsert_state"),
     "order_version_history": ("validate_order_rows", "stg_sales_orders"),
+    "revenue_changes_by_load": ("validate_order_rows",),
+    "order_status_durations": ("validate_order_rows",),
     "late_arriving_orders": ("stg_sales_orders",),
     "price_mismatch_orders": ("fct_sales", "dim_products"),
     "total_mismatch_orders": ("fct_sales",),

@@ -6,6 +6,7 @@ so every query reads the whole landed data."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailstar.plans import (
     catalog_attributes,
@@ -318,6 +319,16 @@ def customer_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_city_history(validate_order_rows(spark, data_dir))
 
 
+def revenue_changes_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which load changed the revenue of which month, and by how much."""
+    return history.revenue_changes_by_load(validate_order_rows(spark, data_dir))
+
+
+def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median days that orders stay in one status before the next, per store."""
+    return history.order_status_durations(validate_order_rows(spark, data_dir))
+
+
 def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected order records per file and reason, with an example order id."""
     return history.quarantine_reason_summary(order_rejects(spark, data_dir))
@@ -520,3 +531,26 @@ def backfill_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = _store(spark, "backfill_daily_ingest")
     return incremental.backfill_daily_ingest(store, _order_rows(spark, data_dir), _catalog_docs(spark, data_dir))
+
+
+def reload_repaired_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined orders that could be repaired and were loaded into bronze."""
+    from retailstar.jobs import ingest, repair
+    from retailstar.plans.repairs import files_with_status
+
+    rows, store = _order_rows(spark, data_dir), _store(spark, "reload_repaired_orders")
+    fields = orders_bronze.resolve_order_layout(orders_bronze.parse_order_fields(rows))
+    typed = orders_bronze.type_order_records(fields)
+    store.replace(ingest.RAW_ORDERS, orders_bronze.accepted_orders(typed))
+    store.replace(ingest.ORDER_QUARANTINE, orders_bronze.quarantined_orders(typed))
+    return repair.reload_repaired_orders(store, files_with_status(rows))
+
+
+def compare_gold_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows that the loads of the last 30 days added, removed or changed."""
+    from retailstar.jobs import compare
+
+    rows, docs = _order_rows(spark, data_dir), _catalog_docs(spark, data_dir)
+    latest = rows.select("landed_at").union(docs.select("landed_at")).agg(F.max("landed_at")).first()[0]
+    cutoff = F.lit(latest).cast("timestamp_ntz") - F.expr("INTERVAL 30 DAYS")
+    return compare.compare_gold_builds(_store(spark, "compare_gold_builds"), rows, docs, cutoff)
