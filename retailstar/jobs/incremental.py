@@ -195,7 +195,7 @@ def _backfill(store: TableStore, order_rows: DataFrame, catalog_docs: DataFrame,
         seen = seen.join(store.read(BACKFILL_PRODUCTS), "product_id", "left_anti")
     products = store.stage(BACKFILL_PRODUCTS, seen)
 
-    amounts = spark.read.parquet(orders["add"])
+    amounts = spark.read.parquet(*orders["add"])
     if begun:
         keys = amounts.select(F.col("order_id").alias("__key")).distinct()
         earlier = store.read(BACKFILL_ORDERS)
@@ -211,7 +211,7 @@ def _backfill(store: TableStore, order_rows: DataFrame, catalog_docs: DataFrame,
     per_run = changes.where(F.col("run_date") >= F.lit(first)).groupBy("run_date").agg(
         F.sum("rows").alias("loaded"), F.count_if("is_new").alias("orders"), F.sum("change").alias("revenue")
     )
-    per_run = per_run.join(spark.read.parquet(products["add"]).groupBy("run_date").agg(F.count("*").alias("products")), "run_date", "full")
+    per_run = per_run.join(spark.read.parquet(*products["add"]).groupBy("run_date").agg(F.count("*").alias("products")), "run_date", "full")
     calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(until))).alias("run_date"))
     before = {"silver_orders": 0, "products": 0, "revenue_to_date": 0}
     if begun:

@@ -22,7 +22,7 @@ def reload_repaired_orders(store: TableStore, status_files: DataFrame) -> DataFr
     store.recover()
     typed = retype_rejects(store.read(ORDER_QUARANTINE), status_files)
     recovered = store.stage(RAW_ORDERS, orders_bronze.accepted_orders(typed))
-    rows = store.spark.read.parquet(recovered["add"])
+    rows = store.spark.read.parquet(*recovered["add"])
     if not rows.isEmpty():
         remaining = store.stage(ORDER_QUARANTINE, typed.where(F.col("reject_reason").isNotNull()).select("original.*"))
         remaining["drop"] = store.data_paths(ORDER_QUARANTINE)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.calendar import calendar_columns
-from retailstar.operators.joins import skew_safe_left_join
+from retailstar.operators.joins import hot_keys, skew_safe_left_join
 from retailstar.operators.latest import latest_per_key
 
 FACT_COLUMNS = (
@@ -154,7 +154,7 @@ def sales_star_view(
         .join(s, "store_id", "left")
         .join(d, "date_key", "left")
     )
-    out = skew_safe_left_join(out, c, "customer_id")
+    out = skew_safe_left_join(out, c, "customer_id", hot=hot_keys(fact_with_city, "customer_id"))
     return out.select(
         *FACT_COLUMNS,
         "order_city",

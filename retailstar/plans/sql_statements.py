@@ -49,6 +49,9 @@ DEPENDS = {
     "order_version_history": ("validate_order_rows", "stg_sales_orders"),
     "revenue_changes_by_load": ("validate_order_rows",),
     "order_status_durations": ("validate_order_rows",),
+    "publish_checked_gold": ("dim_products", "dim_stores", "dim_customers", "dim_date", "fct_sales"),
+    "undo_file_load": ("validate_order_rows", "fct_sales"),
+    "customers_also_bought": ("fct_sales", "dim_products"),
     "late_arriving_orders": ("stg_sales_orders",),
     "price_mismatch_orders": ("fct_sales", "dim_products"),
     "total_mismatch_orders": ("fct_sales",),

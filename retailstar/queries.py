@@ -355,6 +355,11 @@ def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_purchase_summary(fct_sales(spark, data_dir))
 
 
+def customers_also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten products with the most similar buyers."""
+    return customers.customers_also_bought(fct_sales(spark, data_dir), dim_products(spark, data_dir))
+
+
 def repeat_customer_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each month's customers who bought in an earlier month."""
     return customers.repeat_customer_rate_by_month(fct_sales(spark, data_dir))
@@ -554,3 +559,21 @@ def compare_gold_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = rows.select("landed_at").union(docs.select("landed_at")).agg(F.max("landed_at")).first()[0]
     cutoff = F.lit(latest).cast("timestamp_ntz") - F.expr("INTERVAL 30 DAYS")
     return compare.compare_gold_builds(_store(spark, "compare_gold_builds"), rows, docs, cutoff)
+
+
+def publish_checked_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold published without the rows that fail a declared check."""
+    from retailstar.jobs import checked_gold, compare
+
+    store = _store(spark, "publish_checked_gold")
+    gold_tables = compare.build_gold(store, "stg_sales_orders", _order_rows(spark, data_dir), _catalog_docs(spark, data_dir))
+    return checked_gold.publish_checked_gold(store, gold_tables)
+
+
+def undo_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that change when the file in the middle of the history is taken back."""
+    from retailstar.jobs import undo
+
+    store = _store(spark, "undo_file_load")
+    undo.publish_orders(store, validate_order_rows(spark, data_dir))
+    return undo.undo_file_load(store, undo.middle_file(store.read("raw_sales_orders")))

@@ -141,7 +141,14 @@ class TableStore:
         set in it, the data folders listed there leave the table."""
         data = f"{self._new_version(name)}/data"
         df.write.mode("errorifexists").parquet(data)
-        return {"name": name, "add": data, "drop": [], "schema": df.schema.json()}
+        return {"name": name, "add": [data], "drop": [], "schema": df.schema.json()}
+
+    def stage_partitions(self, name: str, df: DataFrame, column: str, values: list) -> dict:
+        """The same for a partitioned table, whose folders of ``values`` ``df`` is to replace."""
+        data, touched = f"{self._new_version(name)}/data", {f"{column}={v}" for v in values}
+        df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(data)
+        drop = [p for p in self.data_paths(name) if p.rstrip("/").rsplit("/", 1)[-1] in touched]
+        return {"name": name, "add": _partition_folders(self, data, column), "drop": drop, "schema": df.drop(column).schema.json()}
 
     def publish_together(self, changes: list[dict]) -> None:
         """Publish staged changes so that after a stop all of them, or none, take effect."""
@@ -156,10 +163,10 @@ class TableStore:
         for entry in sorted(n for n in names if n.isdigit() and f"{n}-done" not in names):
             for c in json.loads(self._read_text(f"{self.root}/_journal/{entry}")):
                 paths = self.data_paths(c["name"])
-                if c["add"] not in paths:
+                new = [p for p in paths if p not in c["drop"] and p not in c["add"]] + c["add"]
+                if set(new) != set(paths) or not self.exists(c["name"]):
                     schema = self.schema(c["name"]) or T.StructType.fromJson(json.loads(c["schema"]))
-                    kept = [p for p in paths if p not in c["drop"]]
-                    self._publish(c["name"], self._new_version(c["name"]), [*kept, c["add"]], schema)
+                    self._publish(c["name"], self._new_version(c["name"]), new, schema)
             self._write_text(f"{self.root}/_journal/{entry}-done", "")
 
     def evolve(self, name: str, schema: T.StructType) -> DataFrame:

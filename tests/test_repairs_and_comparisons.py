@@ -108,3 +108,38 @@ def test_medians_are_exact(spark):
     want = {g: (len(x), statistics.median(x)) for g in {g for g, _ in rows} for x in [[v for h, v in rows if h == g]]}
     for width in (1, 10, 5000):
         assert {r["g"]: (r["count"], r["median"]) for r in exact_medians(df, ["g"], "v", width).collect()} == want
+
+
+def test_checked_gold_passes_every_check_or_is_not_published(spark, small):
+    from retailstar.jobs import checked_gold
+    from retailstar.plans import quality
+
+    store = TableStore(spark, new_run_dir(spark, "checked"))
+    tables = compare.build_gold(store, "orders", read_source(spark, small, "order_rows"), read_source(spark, small, "catalog_docs"))
+    checked_gold.publish_checked_gold(store, tables)
+    published = {n: store.read(n) for n in compare.KEYS}
+    assert quality.run_model_checks(published).where("not passed").count() == 0
+    assert store.read("fct_sales_set_aside").where(F.size("failed_checks") == 0).count() == 0
+    before = multiset(store.read("dim_stores"))
+    tables["dim_stores"] = tables["dim_stores"].union(tables["dim_stores"])  # no row alone is at fault
+    try:
+        checked_gold.publish_checked_gold(store, tables)
+        raise AssertionError("doubled stores were published")
+    except ValueError:
+        assert multiset(store.read("dim_stores")) == before
+
+
+def test_undone_file_leaves_the_tables_as_if_it_never_landed(spark, small):
+    from retailstar.jobs import undo
+    from retailstar.plans import gold, silver
+
+    bronze = Q.validate_order_rows(spark, small)
+    store = TableStore(spark, new_run_dir(spark, "undo"))
+    undo.publish_orders(store, bronze)
+    file = undo.middle_file(bronze)
+    assert undo.undo_file_load(store, file).count() > 0
+    orders = silver.stg_sales_orders(bronze.where(F.col("_file_name") != file))
+    want = {"raw_sales_orders": bronze.where(F.col("_file_name") != file), "stg_sales_orders": orders, "fct_sales": gold.fct_sales(orders)}
+    for name, df in (want | undo.dimensions(orders)).items():
+        assert multiset(store.read(name)) == multiset(df), name
+    assert undo.undo_file_load(store, file).count() == 0
