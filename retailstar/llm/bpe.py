@@ -176,12 +176,29 @@ def decode(vocabulary: Broadcast, ids: Column | str) -> Column:
     return F.arrow_udf(run, "string")(ids)
 
 
-def ids_digest(ids: Column | str) -> Column:
+def ids_digest(ids: np.ndarray) -> str:
     """SHA-256, in lower-case hexadecimal digits, of token ids as little-endian 32-bit integers."""
+    return hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest()
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            digests = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes() if x.is_valid else b"").hexdigest() for x in lists]
-            yield pa.array(digests, pa.string())
 
-    return F.arrow_udf(run, "string")(ids)
+def round_trip(vocabulary: Broadcast, text: Column | str) -> Column:
+    """struct(n_tokens, ids_sha256, decoded_sha256): digests of each text's token ids and of what they decode to.
+
+    One function does all of it, so that a task needs one Python worker and no ids leave it. Null counts as empty.
+    """
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, spelled = Encoder(vocabulary.value), vocabulary.value.spelled
+        for texts in batches:
+            sizes, digests, decoded = [], [], []
+            for part in slices(texts, 1_000_000):
+                ids, cuts = encoder.encode([t or "" for t in part.to_pylist()])
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                    sizes.append(b - a)
+                    digests.append(ids_digest(ids[a:b]))
+                    whole = b"".join([spelled[i] for i in ids[a:b].tolist()]).decode("utf-8", "replace")
+                    decoded.append(hashlib.sha256(whole.encode()).hexdigest())
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return F.arrow_udf(run, "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")(text)

@@ -13,8 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
+#: Stands for a line break in a role, as a role ends with its line.
+BREAK = "<|lf|>"
 
 
 @dataclass(frozen=True)
@@ -66,19 +69,34 @@ def field_paths(record: Column) -> Column:
     return F.flatten(F.transform(F.map_entries(F.from_json(record, "map<string,variant>")), below))
 
 
-def turns_by(layout: Layout, record: Column) -> Column:
-    """The turns of a record with this layout: array of struct(role, text)."""
-    turn = lambda role, text: F.struct(role.cast("string").alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+def schema_paths(kind: T.StructType) -> set[str]:
+    """The same paths for records that come as columns."""
+    inner = lambda f: f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else None
+    return {p for f in kind for p in ([f"{f.name}[].{g.name}" for g in inner(f)] if isinstance(inner(f), T.StructType) else [f.name])}
+
+
+def turns_by(layout: Layout, record: Column, typed: bool = False) -> Column:
+    """The turns of a record with this layout: array of struct(role, text). Typed records are structs, others JSON."""
+    turn = lambda role, text: F.struct(role.cast("string").alias("role"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
     if layout.turns is None:
-        return F.array(*[turn(F.lit(role), F.get_json_object(record, f"$.{name}")) for name, role in layout.fields])
+        field = record.getField if typed else lambda name: F.get_json_object(record, f"$.{name}")
+        return F.array(*[turn(F.lit(role), field(name)) for name, role in layout.fields])
     whole = f"{layout.role} string, {layout.text} string"
     if layout.turns == "$":
-        one = F.from_json(record, whole)
+        one = record if typed else F.from_json(record, whole)
         return F.array(turn(one[layout.role], one[layout.text]))
-    items = F.from_json(F.get_json_object(record, layout.turns), f"array<struct<{layout.role}:string,{layout.text}:string>>")
+    if typed:
+        items = record[layout.turns.removeprefix("$.")]
+    else:
+        items = F.from_json(F.get_json_object(record, layout.turns), f"array<struct<{layout.role}:string,{layout.text}:string>>")
     return F.transform(items, lambda x: turn(x[layout.role], x[layout.text]))
 
 
+def usual_roles(turns: Column) -> Column:
+    usual = lambda r: functools.reduce(lambda c, x: c.when(r == x[0], x[1]), ROLES.items(), F.when(F.lit(False), r)).otherwise(r)
+    return F.transform(turns, lambda t: F.struct(usual(t["role"]).alias("role"), t["text"].alias("text")))
+
+
 def canonical_turns(record: Column | str, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
     """The turns of a JSON record, array of struct(role, text), by the layout its fingerprint selects.
 
@@ -90,8 +108,18 @@ def canonical_turns(record: Column | str, layouts: tuple[Layout, ...] = LAYOUTS)
     chosen = F.when(F.lit(False), None)
     for layout in layouts:
         chosen = chosen.when(own == fingerprint(F.array(*map(F.lit, layout.paths))), turns_by(layout, record))
-    usual = lambda r: functools.reduce(lambda c, x: c.when(r == x[0], x[1]), ROLES.items(), F.when(F.lit(False), r)).otherwise(r)
-    return F.transform(chosen, lambda t: F.struct(usual(t["role"]).alias("role"), t["text"].alias("text")))
+    return usual_roles(chosen)
+
+
+def typed_turns(kind: T.StructType, record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """canonical_turns for a struct column of this type; its layout is the same for all rows.
+
+    Texts never pass through JSON, whose parser ends at 20 million characters.
+    """
+    for layout in layouts:
+        if set(layout.paths) == schema_paths(kind):
+            return usual_roles(F.when(record.isNotNull(), turns_by(layout, record, typed=True)))
+    raise ValueError(f"no layout has the fields {sorted(schema_paths(kind))}")
 
 
 def escape(text: Column) -> Column:
@@ -110,7 +138,7 @@ def format_turn(turn: Column) -> Column:
     (escaped) text of assistant turns: loss_length code points from loss_start.
     """
     role, text = F.coalesce(turn["role"], F.lit("")), escape(turn["text"])
-    head = F.concat(F.lit(OPEN), escape(F.translate(role, "\n", " ")), F.lit("\n"))
+    head = F.concat(F.lit(OPEN), F.replace(escape(role), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
     size = F.when(role == "assistant", F.length(text)).otherwise(0)
     return F.struct(F.concat(head, text, F.lit(CLOSE + "\n")).alias("formatted"), F.length(head).alias("loss_start"), size.alias("loss_length"))
 
@@ -120,6 +148,7 @@ def read_turn(formatted: Column) -> Column:
     head = F.instr(formatted, "\n")
     role = F.substring(formatted, F.lit(len(OPEN) + 1), head - len(OPEN) - 1)
     text = F.substring(formatted, head + 1, F.length(formatted) - head - len(CLOSE) - 1)
+    role = F.replace(role, F.lit(BREAK), F.lit("\n"))
     return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
 
@@ -131,10 +160,12 @@ def learned_text(turn: Column) -> Column:
 def format_chats(records: DataFrame, record_col: str = "record") -> DataFrame:
     """records with one row per turn: turn_no (from 0) and the columns of format_turn come last.
 
-    Columns of those names are replaced. A record that canonical_turns can't
-    read gives one row with nulls.
+    Records are JSON texts or structs. Columns of those names are replaced. A
+    record that canonical_turns can't read gives one row with nulls.
     """
-    turns = records.withColumn("turn_no", canonical_turns(record_col))
+    kind = records.schema[record_col].dataType
+    read = typed_turns(kind, F.col(record_col)) if isinstance(kind, T.StructType) else canonical_turns(record_col)
+    turns = records.withColumn("turn_no", read)
     rest = [F.col(f"`{c}`") for c in records.columns if c not in ("turn_no", "formatted", "loss_start", "loss_length")]
     rows = turns.select(*rest, F.posexplode_outer("turn_no").alias("turn_no", "one_turn"))
     done = F.when(F.col("one_turn").isNotNull(), format_turn(F.col("one_turn")))

@@ -93,13 +93,8 @@ def list_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of the text decoded from them."""
     vocabulary = bpe.load_vocabulary(spark, os.path.join(os.environ[VOCABULARIES], "byte_bpe_50k.json"))
-    encoded = table(spark, data_dir, "documents").select("doc_id", bpe.encode(vocabulary, "text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        bpe.ids_digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(vocabulary, "ids"), 256).alias("decoded_sha256"),
-    )
+    done = bpe.round_trip(vocabulary, "text").alias("done")
+    return table(spark, data_dir, "documents").select("doc_id", done).select("doc_id", "done.*")
 
 
 def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:

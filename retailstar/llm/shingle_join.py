@@ -101,21 +101,32 @@ def deal_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_tokens(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[pa.RecordBatch]:
-    """Per range of counters, one bit each: whether it counted anything, or what only frequent tokens reach."""
-    counts: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for r, tokens in zip(batch.column("range").to_pylist(), batch.column("tokens"), strict=True):
-            new = np.bincount(np.frombuffer(tokens.as_buffer(), np.uint16), minlength=WIDTH)
-            counts[r] = counts[r] + new if r in counts else new
-    for r, c in counts.items():
+    """Per range of counters, one bit each: whether it counted anything, or what only frequent tokens reach.
+
+    Rows come sorted by range, so only one range is counted at a time.
+    """
+
+    def marks(r: int, c: np.ndarray) -> pa.RecordBatch:
         mean = c.mean()
         bits = np.packbits(c >= (FREQUENT + mean + 4 * mean**0.5 if frequent else 1))
-        yield pa.record_batch({"range": pa.array([r], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary())})
+        return pa.record_batch({"range": pa.array([r], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary())})
+
+    own, counts = None, np.zeros(WIDTH, np.int64)
+    for batch in batches:
+        for r, tokens in zip(batch.column("range").to_pylist(), batch.column("tokens"), strict=True):
+            if r != own:
+                if own is not None:
+                    yield marks(own, counts)
+                own, counts = r, np.zeros(WIDTH, np.int64)
+            counts += np.bincount(np.frombuffer(tokens.as_buffer(), np.uint16), minlength=WIDTH)
+    if own is not None:
+        yield marks(own, counts)
 
 
 def bitmap(dealt: DataFrame, frequent: bool) -> Broadcast:
     """A bit per counter, 16 MB in all whatever the size of the data."""
-    ranges = dealt.repartition("range").mapInArrow(functools.partial(count_tokens, frequent=frequent), "range int, bits binary").collect()
+    sorted_ = dealt.repartition("range").sortWithinPartitions("range")
+    ranges = sorted_.mapInArrow(functools.partial(count_tokens, frequent=frequent), "range int, bits binary").collect()
     bits = np.zeros((COUNTERS // WIDTH, WIDTH // 8), np.uint8)
     for r in ranges:
         bits[r["range"]] = np.frombuffer(r["bits"], np.uint8)
@@ -208,8 +219,7 @@ def near_duplicate_groups(
     members = saved(docs.mapInArrow(functools.partial(describe, size=size), described))
     frequent = bitmap(docs.mapInArrow(functools.partial(deal_tokens, size=size), "range int, tokens binary"), True)
     keys = docs.mapInArrow(functools.partial(index, frequent=frequent, size=size, percent=percent), "key bigint, node bigint, size int")
-    met = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
-    shared = saved(keys.join(met, "key").distinct())
+    shared = saved(keys.withColumn("rows", F.count("*").over(W.partitionBy("key"))).where("rows > 1").distinct())
 
     near = similar_pairs(docs, strongest_partners(shared, shared.select("node", F.col("node").alias("root")).distinct(), percent), size, percent)
     roots = connected_components(near)

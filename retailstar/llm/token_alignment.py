@@ -19,7 +19,6 @@ import functools
 import hashlib
 import uuid
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,7 @@ from retailstar.llm.words import spans
 #: Tokens of the first tokenizer in a lane, at least.
 LANE = 64
 #: Bytes of text whose tokens are held at once, and whose token pairs are looked up together.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 CHUNKS = (
     "chunk string, docs array<struct<id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string,pairs:int>>,"
@@ -60,14 +59,15 @@ class Tokenizers:
         text = self.b.id_to_piece(k)
         return bytes([int(text[3:-1], 16)]) if self.b.is_byte(k) else text.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both tokenizers for a space and the text; none if either doesn't give it back."""
+        none = np.zeros(0, np.int32)
         if not text:
-            return [], []
+            return none, none
         whole = (" " + text).encode()
         a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
         same = b"".join([self.spelled_a[i] for i in a]) == whole and b"".join([self.spelled_b[i] for i in b]) == whole
-        return (a, b) if same else ([], [])
+        return (np.array(a, np.int32), np.array(b, np.int32)) if same else (none, none)
 
 
 @functools.lru_cache(maxsize=1)
@@ -154,7 +154,7 @@ def written_groups(ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, las
 def align_chunk(both: Tokenizers, texts: list[str]) -> dict[str, object]:
     """Groups and links of some texts, and their token pairs: which each text holds, and how often."""
     encoded = [both.encode(t) for t in texts]
-    ids_a, ids_b = (np.fromiter(chain.from_iterable(e[k] for e in encoded), np.int64) for k in (0, 1))
+    ids_a, ids_b = (np.concatenate([e[k] for e in encoded]).astype(np.int64) for k in (0, 1))
     until_a, until_b = (np.cumsum([0] + [len(e[k]) for e in encoded]) for k in (0, 1))
     end_a, end_b = np.cumsum(both.size_a[ids_a]), np.cumsum(both.size_b[ids_b])
     i, j = links(end_a, end_b)

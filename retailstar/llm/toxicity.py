@@ -203,13 +203,13 @@ def highest(values: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def fit(texts: list[str | None], toxic: list[int], epochs: int = 3, windows_per_text: int = 12, seed: int = 7) -> Model:
+def fit(texts: list[str | None], toxic: list[int], epochs: int = 3, seed: int = 7) -> Model:
     """Train on labelled texts.
 
-    At most windows_per_text windows of each text, spread evenly over it, take
-    part. In the first epoch each window has its text's label; later, the
-    windows of a toxic text that look harmless are left out, as the toxic part
-    may be elsewhere. The last step places the decision at a score of one half.
+    All windows of the texts take part. In the first epoch each window has its
+    text's label; later, the windows of a toxic text that look harmless are
+    left out, as the toxic part may be elsewhere. The last step places the
+    decision at a score of one half.
     With labels of one kind only, every text scores that label; without any, 0.
     """
     draw = np.random.default_rng(seed)
@@ -231,9 +231,6 @@ def fit(texts: list[str | None], toxic: list[int], epochs: int = 3, windows_per_
         return model
     features, first = word_features(pa.array(texts, pa.string()))
     start, size, text = windows_of(first)
-    rank = np.arange(len(text)) - np.searchsorted(text, text)
-    each = np.bincount(text, minlength=len(texts))[text]
-    chosen = np.flatnonzero(rank * windows_per_text // each != (rank - 1) * windows_per_text // each)
     seen = {k: np.full_like(v, 1e-6) for k, v in model.items()}
 
     def descend(name: str, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
@@ -241,11 +238,11 @@ def fit(texts: list[str | None], toxic: list[int], epochs: int = 3, windows_per_
         model[name][rows] -= 0.08 * slope / np.sqrt(seen[name][rows])
 
     for epoch in range(epochs):
-        rows = chosen
+        rows = np.arange(len(text))
         if epoch:
-            logits = score_windows(model, features, start[chosen], size[chosen])
-            best = highest(logits, text[chosen], len(texts))[text[chosen]]
-            rows = chosen[(label[text[chosen]] == 0) | (logits > 0) | (logits == best)]
+            logits = score_windows(model, features, start, size)
+            best = highest(logits, text, len(texts))[text]
+            rows = rows[(label[text] == 0) | (logits > 0) | (logits == best)]
         share = label[text[rows]].mean()
         balance = np.where(label[text] == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
         rows = draw.permutation(rows)

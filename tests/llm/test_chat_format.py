@@ -1,5 +1,6 @@
 """Chat records of every layout give the same turns and come back unchanged."""
 
+import hashlib
 import json
 
 from pyspark.sql import functions as F
@@ -44,3 +45,17 @@ def test_texts_that_look_like_json_stay_texts(spark):
     df = spark.createDataFrame(list(enumerate(records)), "id int, record string")
     got = [r["t"] for r in sorted(df.select("id", canonical_turns("record").alias("t")).collect())]
     assert [[tuple(t) for t in turns or ()] for turns in got] == [[("assistant", t)] for t in texts] + [[("user", t), ("assistant", t)] for t in texts]
+
+
+def test_records_as_columns_keep_texts_of_any_length(spark):
+    long = F.repeat(F.lit("abcde"), 5_000_000)
+    plain = [("us\ner <|lf|>", ASKED), ("gpt", ANSWERED), (None, None)]
+    df = spark.createDataFrame(plain, "role string, text string").union(spark.range(1).select(F.lit("assistant"), long))
+    out = format_chats(df.select(F.struct("role", "text").alias("record")))
+    turn = read_turn(F.col("formatted"))
+    got = out.select(turn["role"].alias("role"), F.length(turn["text"]).alias("n"), F.sha2(turn["text"], 256).alias("digest"), "loss_length").collect()
+    want = [("us\ner <|lf|>", ASKED, 0), ("assistant", ANSWERED, None), ("", "", 0), ("assistant", "abcde" * 5_000_000, 25_000_000)]
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    assert sorted((r["role"], r["n"], r["digest"]) for r in got) == sorted((role, len(t), digest(t)) for role, t, _ in want)
+    nested = df.limit(2).select(F.struct(F.array(F.struct(F.col("role"), F.col("text").alias("content"))).alias("messages")).alias("record"))
+    assert [r["turn_no"] for r in format_chats(nested).collect()] == [0, 0]

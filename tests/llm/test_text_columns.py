@@ -35,7 +35,9 @@ def test_encoding_equals_the_tokenizers_library(spark, small):
     assert column(df, F.col("ids")) == want
     assert column(df, bpe.decode(vocabulary, "ids")) == [t or "" for t in texts]
     digest = lambda ids: hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
-    assert column(df, bpe.ids_digest("ids")) == [digest(i) for i in want]
+    plain = lambda t: hashlib.sha256((t or "").encode()).hexdigest()
+    assert [tuple(r) for r in column(df, bpe.round_trip(vocabulary, "text"))] == [(len(i), digest(i), plain(t)) for i, t in zip(want, texts, strict=True)]
+    assert frame(spark, []).select(bpe.round_trip(vocabulary, "text")).collect() == []
 
 
 def test_toxicity_is_learned_and_held_out_texts_are_told_apart(spark):
