@@ -40,16 +40,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows are told apart by a number of their own, as ids may be null or repeated.
     """
-    rows = saved(docs.withColumn("row_no", F.monotonically_increasing_id()))
+    rows = saved(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", F.monotonically_increasing_id().alias("row_no")))
     groups = near_duplicate_groups(rows, "row_no").join(rows.select("row_no", "doc_id"), "row_no")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")).alias("first"))
-    return rows.join(first.select("first.row_no"), "row_no", "left_semi").select(*docs.columns)
+    return rows.join(first.select("first.row_no"), "row_no", "left_semi").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials by a mark."""
-    cleaned = scan_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secrets")))
-    return recounted(cleaned.select(*docs.columns))
+    scanned = scan_secrets(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
+    return recounted(scanned.select("doc.*", redact(F.col("text"), F.col("secrets")).alias("__clean")).withColumn("text", F.col("__clean")).drop("__clean"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
