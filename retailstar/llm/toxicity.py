@@ -183,16 +183,14 @@ def vectors_of(model: Model, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def score_windows(model: Model, features: Features, start: np.ndarray, size: np.ndarray, block: int = 512) -> np.ndarray:
-    """Logits of windows over the words that `features` describes."""
-    steps = len(features.begins) - 1
-    given = np.zeros((steps, 6 * STATES), np.float32)
-    for a in range(0, steps, 16384):
-        begins = features.begins[a : a + 16385]
-        given[a : a + 16384] = vectors_of(model, features.rows[begins[0] : begins[-1]], np.diff(begins)) @ model["enter"] + model["level"]
+    """Logits of windows, in order of their start, over the words that `features` describes; one block is held at a time."""
     out = np.zeros(len(start), np.float32)
     for a in range(0, len(start), block):
         at, live = laid_out(start[a : a + block], size[a : a + block])
-        out[a : a + block] = forward(model, given[at], live)[0]
+        first, last = int(start[a]), int((start + size)[a : a + block].max())
+        begins = features.begins[first : last + 1]
+        given = vectors_of(model, features.rows[begins[0] : begins[-1]], np.diff(begins)) @ model["enter"] + model["level"]
+        out[a : a + block] = forward(model, given[at - first], live)[0]
     return out
 
 
