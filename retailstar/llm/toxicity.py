@@ -78,6 +78,14 @@ def word_features(texts: pa.Array) -> tuple[Features, np.ndarray]:
     return Features(rows, begins), np.concatenate([[0], np.cumsum(each)])[first]
 
 
+def joined_features(texts: pa.Array) -> tuple[Features, np.ndarray]:
+    """word_features of many texts, worked out part by part to save memory."""
+    parts = [word_features(part) for part in slices(texts, 500_000)]
+    rows = np.concatenate([f.rows for f, _ in parts])
+    join = lambda ends: np.concatenate([[0], *[e[1:] + before for e, before in zip(ends, np.cumsum([0] + [e[-1] for e in ends]), strict=False)]])
+    return Features(rows, join([f.begins for f, _ in parts])), join([first for _, first in parts])
+
+
 def stripped(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word borders without the ASCII punctuation around; a word of nothing else stays."""
     kept = np.flatnonzero(~PUNCTUATION[data])
@@ -227,7 +235,7 @@ def fit(texts: list[str | None], toxic: list[int], epochs: int = 3, seed: int =
     if len(set(toxic)) < 2:
         model["constant"] = np.array([label[0] if len(label) else 0.0])
         return model
-    features, first = word_features(pa.array(texts, pa.string()))
+    features, first = joined_features(pa.array(texts, pa.string()))
     start, size, text = windows_of(first)
     seen = {k: np.full_like(v, 1e-6) for k, v in model.items()}
 
