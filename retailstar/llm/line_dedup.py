@@ -1,11 +1,16 @@
 """Removes passages that repeat earlier text, wherever in a line they begin or end.
 
 A passage repeats earlier text when each of its windows of min_words words does.
-Windows are compared by hash, so each needs only the first place of its hash and
-no pair of texts is ever compared. Most windows occur once; to leave them out
-early, each is represented by the smallest hash among its runs of half as many
-words (winnowing). Neighbouring windows mostly share that mark, and equal windows
-always do, so only windows around a repeated mark are looked up.
+Every window is represented by one place in it, the pair of words with the
+smallest hash (winnowing). Neighbouring windows mostly share that place, so a
+text falls into stretches of windows with one representative each, and equal
+windows always have equal representatives, wherever their texts begin.
+
+Stretches with a repeated representative are matched whole, which settles most
+copies with one row per stretch. Where the words around a representative differ,
+the match may still reach part of the way to either side; there, the first
+stretch of each wording is looked up window by window. Only first places are
+looked up, so no pair of texts is ever compared.
 """
 
 from __future__ import annotations
@@ -36,11 +41,8 @@ def over_neighbours(rows: DataFrame, name: str, size: int, combine: Callable[...
     return rows
 
 
-def with_grams(docs: DataFrame, size: int) -> DataFrame:
-    """docs with grams, the hashes of all runs of `size` words, in place of text."""
-    words = F.regexp_extract_all("text", F.lit(r"\S+"), F.lit(0))
-    hashed = docs.withColumn("grams", F.transform(words, lambda w: F.xxhash64(w))).drop("text")
-    return over_neighbours(hashed, "grams", size, F.xxhash64)
+def words_of(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
 
 
 def spread(name: str) -> Column:
@@ -52,16 +54,55 @@ def spread(name: str) -> Column:
     return F.explode_outer(name).alias("one")
 
 
-def repeated_marks(docs: DataFrame, half: int, span: int) -> DataFrame:
-    """Per text (column key) the places, marks, of those marks that occur more than once."""
-    grams = with_grams(docs.select("key", "text"), half)
-    placed = F.transform("grams", lambda h, i: h.bitwiseAND(F.lit(~LOW)).bitwiseOR(i.cast("bigint")))
-    lowest = over_neighbours(grams.withColumn("lowest", placed), "lowest", span, F.least)
-    place = lambda x: x.bitwiseAND(F.lit(LOW)).cast("int")
-    marks = F.transform(F.array_distinct("lowest"), lambda x: F.struct(F.get("grams", place(x)).alias("mark"), place(x).alias("at")))
-    marks = saved(lowest.select("key", marks.alias("marks")).select("key", spread("marks")).select("key", "one.*").where("at is not null"))
-    repeated = saved(marks.groupBy("mark").agg(F.count("*").alias("rows")).where("rows > 1").select("mark"))
-    return saved(marks.join(repeated, "mark").groupBy("key").agg(F.collect_set("at").alias("marks")))
+def stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of each text: windows that begin at words at to at + count - 1 and share a representative.
+
+    mark is a hash of the words at the representative, whole one of all words in the windows.
+    """
+    size = max(min(min_words, 2), min_words // 4)
+    split = docs.where(F.length("text") >= 2 * min_words - 1).select("key", "doc_id", words_of("text").alias("words"))
+    pair = lambda w, i: F.xxhash64(w, F.get("words", i + 1)) if size > 1 else F.xxhash64(w)
+    placed = F.transform("words", lambda w, i: pair(w, i).bitwiseAND(F.lit(~LOW)).bitwiseOR(i.cast("bigint")))
+    lowest = over_neighbours(split.withColumn("lowest", placed), "lowest", min_words - size + 1, F.least)
+    windows = F.greatest(F.size("words") - min_words + 1, F.lit(0))
+    new = lambda i: ~F.get("lowest", i).eqNullSafe(F.get("lowest", i - 1))
+    every = F.when(windows > 0, F.sequence(F.lit(0), windows - 1))
+    begun = lowest.withColumn("begins", F.filter(every, new)).withColumn("windows", windows)
+
+    def stretch(at: Column, k: Column) -> Column:
+        count = F.coalesce(F.get("begins", k + 1), "windows") - at
+        place = F.get("lowest", at).bitwiseAND(F.lit(LOW)).cast("int")
+        return F.struct(
+            at.alias("at"),
+            count.alias("count"),
+            F.xxhash64(F.slice("words", place + 1, size)).alias("mark"),
+            F.xxhash64(F.slice("words", at + 1, count + min_words - 1)).alias("whole"),
+        )
+
+    found = begun.select("key", "doc_id", F.transform("begins", stretch).alias("found"))
+    return found.select("key", "doc_id", spread("found")).select("key", "doc_id", "one.*").where("at is not null")
+
+
+def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """Runs of words, from at up to end, in texts (column key) that repeat earlier ones; they may overlap."""
+    place = F.struct("doc_id", "key", "at")
+    marks = saved(stretches(docs, min_words))
+    shared = marks.groupBy("mark").agg(F.count("*").alias("rows"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+    shared = saved(shared.where("rows > 1").select("mark", F.expr("low < high").alias("varied")))
+    met = saved(marks.join(shared, "mark").drop("mark"))
+    first = saved(met.groupBy("whole", "count", "varied").agg(F.min(place).alias("first"), F.count("*").alias("rows")))
+    copies = met.join(first.where("rows > 1").select("whole", "first"), "whole").where(place > F.col("first"))
+    copies = copies.select("key", "at", (F.col("at") + F.col("count") + min_words - 1).alias("end"))
+
+    varied = first.where("varied").groupBy("first.key").agg(F.collect_list(F.struct("first.at", "count")).alias("parts"))
+    near = docs.join(varied, "key").select("key", "doc_id", "parts", words_of("text").alias("words"))
+    window = lambda i: F.struct(F.xxhash64(F.slice("words", i + 1, min_words)).alias("window"), i.alias("at"))
+    each = F.transform("parts", lambda x: F.transform(F.sequence(x["at"], x["at"] + x["count"] - 1), window))
+    near = near.select("key", "doc_id", F.flatten(each).alias("windows"))
+    windows = saved(near.select("key", "doc_id", spread("windows")).select("key", "doc_id", "one.*").where("at is not null"))
+    seen = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    later = windows.join(saved(seen.select("window", "first")), "window").where(place > F.col("first"))
+    return copies.union(later.select("key", "at", F.col("at") + min_words))
 
 
 def kept_parts(docs: DataFrame, min_words: int) -> DataFrame:
@@ -69,23 +110,12 @@ def kept_parts(docs: DataFrame, min_words: int) -> DataFrame:
 
     The end of the last part is left out, as it is the end of the text.
     """
-    half = (min_words + 1) // 2
-    span = min_words - half + 1
-    near = with_grams(docs.join(repeated_marks(docs, half, span), "key"), half)
-    around = F.transform("marks", lambda m: F.sequence(F.greatest(m - span + 1, F.lit(0)), F.least(m, F.size("grams") - span)))
-    window = lambda i: F.struct(F.xxhash64(F.get("grams", i), F.get("grams", i + span - 1)).alias("window"), i.alias("at"))
-    near = near.select("key", "doc_id", F.transform(F.array_distinct(F.flatten(around)), window).alias("windows"))
-    windows = saved(near.select("key", "doc_id", spread("windows")).select("key", "doc_id", "one.*").where("at is not null"))
-
-    place = F.struct("doc_id", "key", "at")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = windows.join(saved(first.select("window", "first")), "window").where(place > F.col("first"))
-    later = later.groupBy("key").agg(F.array_sort(F.collect_set("at")).alias("at"))
-    # Windows that overlap or touch make up one run.
-    begins = F.filter("at", lambda x, i: (i == 0) | (x > F.get("at", i - 1) + min_words))
-    ends = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (x + min_words < F.get("at", i + 1)))
-    after = F.concat(F.array(F.lit(0)), F.transform(ends, lambda x: x + min_words))
-    return saved(later.select("key", after.alias("begins"), begins.alias("ends")))
+    runs = repeated_runs(docs, min_words).groupBy("key").agg(F.array_sort(F.collect_set(F.struct("at", "end"))).alias("runs"))
+    # Runs that overlap or touch make up one. Of two runs, the one that begins later also ends later.
+    begins = F.filter("runs", lambda x, i: (i == 0) | (x["at"] > F.get("runs", i - 1)["end"]))
+    ends = F.filter("runs", lambda x, i: (i == F.size("runs") - 1) | (x["end"] < F.get("runs", i + 1)["at"]))
+    after = F.concat(F.array(F.lit(0)), F.transform(ends, lambda x: x["end"]))
+    return saved(runs.select("key", after.alias("begins"), F.transform(begins, lambda x: x["at"]).alias("ends")))
 
 
 def deduplicate_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
