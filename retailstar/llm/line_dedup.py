@@ -1,8 +1,8 @@
 """Removes passages that repeat earlier text, wherever in a line they begin or end.
 
 A passage repeats earlier text when each of its windows of min_words words does.
-Every window is represented by one place in it, the pair of words with the
-smallest hash (winnowing). Neighbouring windows mostly share that place, so a
+Every window is represented by one place in it, the short run of words with
+the smallest hash (winnowing). Neighbouring windows mostly share that place, so a
 text falls into stretches of windows with one representative each, and equal
 windows always have equal representatives, wherever their texts begin.
 
@@ -25,6 +25,8 @@ from retailstar.llm.storage import saved
 
 #: The low half of a 64-bit number.
 LOW = (1 << 32) - 1
+#: What \s matches.
+SPACE = " \t\n\x0b\f\r"
 
 
 def over_neighbours(rows: DataFrame, name: str, size: int, combine: Callable[..., Column]) -> DataFrame:
@@ -41,8 +43,17 @@ def over_neighbours(rows: DataFrame, name: str, size: int, combine: Callable[...
     return rows
 
 
-def words_of(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
+def with_grams(docs: DataFrame, size: int) -> DataFrame:
+    """docs with grams, the hashes of all runs of `size` words, in place of text."""
+    words = F.split(F.btrim("text", F.lit(SPACE)), r"\s+")
+    hashed = docs.withColumn("grams", F.transform(words, lambda w: F.xxhash64(w))).drop("text")
+    return over_neighbours(hashed, "grams", size, F.xxhash64)
+
+
+def window_hash(at: Column, min_words: int, size: int) -> Column:
+    """A hash of the window that begins at word `at`, from grams that cover it."""
+    last = min_words - size
+    return F.xxhash64(*[F.get("grams", at + k) for k in sorted({*range(0, last, size), last})])
 
 
 def spread(name: str) -> Column:
@@ -54,30 +65,23 @@ def spread(name: str) -> Column:
     return F.explode_outer(name).alias("one")
 
 
-def stretches(docs: DataFrame, min_words: int) -> DataFrame:
+def stretches(docs: DataFrame, min_words: int, size: int) -> DataFrame:
     """The stretches of each text: windows that begin at words at to at + count - 1 and share a representative.
 
-    mark is a hash of the words at the representative, whole one of all words in the windows.
+    mark is the gram of the representative, whole a hash of all words in the windows.
     """
-    size = max(min(min_words, 2), min_words // 4)
-    split = docs.where(F.length("text") >= 2 * min_words - 1).select("key", "doc_id", words_of("text").alias("words"))
-    pair = lambda w, i: F.xxhash64(w, F.get("words", i + 1)) if size > 1 else F.xxhash64(w)
-    placed = F.transform("words", lambda w, i: pair(w, i).bitwiseAND(F.lit(~LOW)).bitwiseOR(i.cast("bigint")))
-    lowest = over_neighbours(split.withColumn("lowest", placed), "lowest", min_words - size + 1, F.least)
-    windows = F.greatest(F.size("words") - min_words + 1, F.lit(0))
+    long = docs.where(F.length(F.btrim("text", F.lit(SPACE))) >= 2 * min_words - 1)
+    placed = F.transform("grams", lambda h, i: h.bitwiseAND(F.lit(~LOW)).bitwiseOR(i.cast("bigint")))
+    lowest = over_neighbours(with_grams(long, size).withColumn("lowest", placed), "lowest", min_words - size + 1, F.least)
+    every = F.when(F.size("lowest") > 0, F.sequence(F.lit(0), F.size("lowest") - 1))
     new = lambda i: ~F.get("lowest", i).eqNullSafe(F.get("lowest", i - 1))
-    every = F.when(windows > 0, F.sequence(F.lit(0), windows - 1))
-    begun = lowest.withColumn("begins", F.filter(every, new)).withColumn("windows", windows)
+    begun = lowest.withColumn("begins", F.filter(every, new))
 
     def stretch(at: Column, k: Column) -> Column:
-        count = F.coalesce(F.get("begins", k + 1), "windows") - at
-        place = F.get("lowest", at).bitwiseAND(F.lit(LOW)).cast("int")
-        return F.struct(
-            at.alias("at"),
-            count.alias("count"),
-            F.xxhash64(F.slice("words", place + 1, size)).alias("mark"),
-            F.xxhash64(F.slice("words", at + 1, count + min_words - 1)).alias("whole"),
-        )
+        count = F.coalesce(F.get("begins", k + 1), F.size("lowest")) - at
+        mark = F.get("grams", F.get("lowest", at).bitwiseAND(F.lit(LOW)).cast("int"))
+        ends = [window_hash(x, min_words, size) for x in (at, at + count - 1)]
+        return F.struct(at.alias("at"), count.alias("count"), mark.alias("mark"), F.xxhash64(count, *ends).alias("whole"))
 
     found = begun.select("key", "doc_id", F.transform("begins", stretch).alias("found"))
     return found.select("key", "doc_id", spread("found")).select("key", "doc_id", "one.*").where("at is not null")
@@ -86,7 +90,8 @@ def stretches(docs: DataFrame, min_words: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """Runs of words, from at up to end, in texts (column key) that repeat earlier ones; they may overlap."""
     place = F.struct("doc_id", "key", "at")
-    marks = saved(stretches(docs, min_words))
+    size = math.isqrt(min_words)
+    marks = saved(stretches(docs, min_words, size))
     shared = marks.groupBy("mark").agg(F.count("*").alias("rows"), F.min("whole").alias("low"), F.max("whole").alias("high"))
     shared = saved(shared.where("rows > 1").select("mark", F.expr("low < high").alias("varied")))
     met = saved(marks.join(shared, "mark").drop("mark"))
@@ -95,8 +100,8 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     copies = copies.select("key", "at", (F.col("at") + F.col("count") + min_words - 1).alias("end"))
 
     varied = first.where("varied").groupBy("first.key").agg(F.collect_list(F.struct("first.at", "count")).alias("parts"))
-    near = docs.join(varied, "key").select("key", "doc_id", "parts", words_of("text").alias("words"))
-    window = lambda i: F.struct(F.xxhash64(F.slice("words", i + 1, min_words)).alias("window"), i.alias("at"))
+    near = with_grams(docs.join(varied, "key"), size)
+    window = lambda i: F.struct(window_hash(i, min_words, size).alias("window"), i.alias("at"))
     each = F.transform("parts", lambda x: F.transform(F.sequence(x["at"], x["at"] + x["count"] - 1), window))
     near = near.select("key", "doc_id", F.flatten(each).alias("windows"))
     windows = saved(near.select("key", "doc_id", spread("windows")).select("key", "doc_id", "one.*").where("at is not null"))
