@@ -89,3 +89,15 @@ def test_odd_tables(spark, folder):
     got = aligned(spark, folder, [(None, "a b"), (7, "a b"), (7, "a b"), (8, "word " * 300_000)])
     assert got[0][0] is None and got[1] == got[2] and got[0][1:] == got[1][1:]
     assert got[3][1] >= 300_000 and got[1][6] >= 3 * got[1][5] > 0
+
+
+def test_texts_without_tokens(spark, folder):
+    assert aligned(spark, folder, [(1, None), (2, "")]) == [(1, 0, 0, 0, 0, 0, 0, ""), (2, 0, 0, 0, 0, 0, 0, "")]
+
+
+def test_chunks_are_summed_one_by_one(spark, folder):
+    """A task holds the pairs of one chunk at a time, however many chunks it gets."""
+    df = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
+    found = align_tokenizers(df, *[os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", PIECES)])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "collect_list" not in plan
