@@ -100,7 +100,8 @@ def load_with_schema_history(store: TableStore, order_rows: DataFrame) -> DataFr
         orders_bronze.resolve_order_layout(orders_bronze.parse_order_fields(order_rows))
     )
     layout = typed.groupBy(F.col("file_name").alias("_file_name")).agg(F.max(F.col("layout") == "new").alias("__new"))
-    bronze = orders_bronze.accepted_orders(typed).join(layout, "_file_name")
+    # One row per file, so it goes to the orders' tasks and no order is shuffled.
+    bronze = orders_bronze.accepted_orders(typed).join(F.broadcast(layout), "_file_name")
     cols = [f.name for f in BRONZE_ORDER_SCHEMA.fields]
     old = bronze.where(~F.col("__new")).select(*[c for c in cols if c != "order_status"])
     new = bronze.where(F.col("__new")).select(*cols)

@@ -26,6 +26,18 @@ def silver_orders(spark):
     return silver.stg_sales_orders(spark.createDataFrame([], incremental.BRONZE_ORDER_SCHEMA))
 
 
+def test_schema_history_shuffles_no_order(spark, tmp_path, no_automatic_broadcast):
+    written = []
+
+    class Watched(TableStore):
+        def replace(self, name, df, partition_by=None):
+            written.append(df)
+            return super().replace(name, df, partition_by)
+
+    incremental.load_with_schema_history(Watched(spark, str(tmp_path)), spark.createDataFrame([], ORDER_ROWS_SCHEMA))
+    assert written and not shuffled_joins(written[0])
+
+
 def test_no_join_follows_on_pairs_of_products(spark, no_automatic_broadcast):
     found = customers.customers_also_bought(gold.fct_sales(silver_orders(spark)), spark.createDataFrame([], PRODUCTS))
     after_pairing = found._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
