@@ -58,15 +58,21 @@ def _out_of_fold_rates(rows: DataFrame, feature: str, prior: DataFrame) -> DataF
 
 def return_propensity(fact: DataFrame, products: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """order_id, returned (0/1) and an out-of-fold return_probability."""
-    rows = labelled_orders(fact, products)
+    return score_orders(labelled_orders(fact, products), features)
+
+
+def score_orders(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The same from labelled orders, which are read once per feature and
+    should therefore be stored. The few rates are sent to the orders' tasks,
+    so the orders themselves are never shuffled."""
     per_fold = rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n_k"), F.sum("returned").alias("r_k"))
     prior = per_fold.select(
         "fold",
         ((F.sum("r_k").over(_all()) - F.col("r_k") + F.lit(1.0)) / (F.sum("n_k").over(_all()) - F.col("n_k") + F.lit(2.0))).alias("prior"),
     )
-    scored = rows.join(prior, "fold")
+    scored = rows.join(F.broadcast(prior), "fold")
     for f in features:
-        scored = scored.join(_out_of_fold_rates(rows, f, prior), [f, "fold"], "left")
+        scored = scored.join(F.broadcast(_out_of_fold_rates(rows, f, prior)), [f, "fold"], "left")
     z = _logit(F.col("prior"))
     for f in features:
         z = z + F.coalesce(F.col(f"__w_{f}"), F.lit(0.0))

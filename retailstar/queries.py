@@ -429,7 +429,11 @@ def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold return probability of delivered and returned orders."""
-    return propensity.return_propensity(fct_sales(spark, data_dir), dim_products(spark, data_dir))
+    from retailstar.session import shared_dir
+
+    shared_dir(spark)
+    rows = propensity.labelled_orders(fct_sales(spark, data_dir), dim_products(spark, data_dir))
+    return propensity.score_orders(rows.checkpoint(eager=True))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ def test_schema_history_shuffles_no_order(spark, tmp_path, no_automatic_broadcas
     assert written and not shuffled_joins(written[0])
 
 
+def test_scoring_shuffles_no_order(spark, no_automatic_broadcast):
+    rows = "order_id string, returned int, fold bigint, category string, quantity_band string, price_band string"
+    scored = propensity.score_orders(spark.createDataFrame([], rows))
+    assert not [line for line in shuffled_joins(scored) if "LeftOuter" in line]
+
+
 def test_no_join_follows_on_pairs_of_products(spark, no_automatic_broadcast):
     found = customers.customers_also_bought(gold.fct_sales(silver_orders(spark)), spark.createDataFrame([], PRODUCTS))
     after_pairing = found._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
