@@ -10,6 +10,7 @@ from retailstar.tables import TableStore
 PRODUCTS = "product_id string, product_name string, category string, subcategory string"
 
 
+@pytest.fixture
 def no_automatic_broadcast(spark):
     """Small test tables would otherwise be broadcast whatever the code asks for."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -38,6 +39,14 @@ def test_schema_history_shuffles_no_order(spark, tmp_path, no_automatic_broadcas
     assert written and not shuffled_joins(written[0])
 
 
+def test_star_view_shuffles_the_fact_for_products_and_customers_only(spark, no_automatic_broadcast):
+    orders = silver_orders(spark)
+    view = gold.sales_star_view(
+        gold.fct_sales_with_city(orders), spark.createDataFrame([], PRODUCTS), gold.dim_stores(orders), gold.dim_customers(orders), gold.dim_date(orders)
+    )
+    assert len(shuffled_joins(view)) == 2
+
+
 def test_scoring_shuffles_no_order(spark, no_automatic_broadcast):
     rows = "order_id string, returned int, fold bigint, category string, quantity_band string, price_band string"
     scored = propensity.score_orders(spark.createDataFrame([], rows))
