@@ -78,7 +78,7 @@ def read_batches(spark: SparkSession, root: str, table: str, schema=None) -> Dat
 
 # ---- bronze ingest ---------------------------------------------------------
 def ingest_order_stream(
-    spark: SparkSession, source: str, root: str, checkpoint: str, raw_csv: bool = False
+    spark: SparkSession, source: str, root: str, checkpoint: str, raw_csv: bool = False, files_per_batch: int = 1
 ) -> DataFrame:
     """Append every order file's accepted rows to bronze once, and its
     rejected rows to quarantine; returns the bronze orders table. ``source``
@@ -92,7 +92,7 @@ def ingest_order_stream(
         write_batch(orders_bronze.rejected_orders(typed), root, "order_rejects", batch_id)
         typed.unpersist()
 
-    stream = order_csv_stream(spark, source) if raw_csv else file_stream(spark, source, ORDER_ROWS_SCHEMA)
+    stream = order_csv_stream(spark, source, files_per_batch) if raw_csv else file_stream(spark, source, ORDER_ROWS_SCHEMA, files_per_batch)
     run_to_end(stream, checkpoint, handle)
     return read_batches(spark, root, "raw_sales_orders")
 
@@ -172,14 +172,16 @@ def merge_silver(store: TableStore, bronze_batch: DataFrame) -> list[int]:
     return touched
 
 
-def latest_orders_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str) -> DataFrame:
+def latest_orders_stream(
+    spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Keep silver orders current from the order file stream; a later load
     always wins, with no lateness cut-off. Returns the silver table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_silver(store, orders_bronze.validate_order_rows(batch))
 
-    run_to_end(file_stream(spark, source, ORDER_ROWS_SCHEMA), checkpoint, handle)
+    run_to_end(file_stream(spark, source, ORDER_ROWS_SCHEMA, files_per_batch), checkpoint, handle)
     return store.read("stg_sales_orders")
 
 
