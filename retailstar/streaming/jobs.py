@@ -142,33 +142,18 @@ def merge_silver(store: TableStore, bronze_batch: DataFrame) -> list[int]:
     rewritten. Returns the numbers of those buckets.
 
     The silver rule is a total order, so the new silver row of an order is
-    the best of its previous silver row and its new versions: merging is
-    associative and a replayed batch gives the same table."""
-    if bronze_batch.isEmpty():
-        return []
-    keys = bronze_batch.select(F.col("order_id").alias("__key")).distinct().persist()
-    touched = [r[0] for r in keys.select(_bucket(F.col("__key"))).distinct().collect()]
-    if store.exists("stg_sales_orders"):
-        current = read_partitions(store, "stg_sales_orders", "bucket", touched).persist()
-    else:
-        current = None
-    if current is not None:
-        before = current.join(keys, current["order_id"].eqNullSafe(keys["__key"]), "left_semi")
-        kept = current.join(keys, current["order_id"].eqNullSafe(keys["__key"]), "left_anti")
-        candidates = silver.as_bronze(before).unionByName(bronze_batch)
-    else:
-        kept = None
-        candidates = bronze_batch
-    after = silver.stg_sales_orders(candidates).persist()
-    bucket_rows = after if kept is None else kept.unionByName(after)
-    bucketed = bucket_rows.withColumn("bucket", _bucket(F.col("order_id")))
-    if current is None:
-        replace_partitioned(store, "stg_sales_orders", bucketed, "bucket")
-    else:
-        rewrite_partitions(store, "stg_sales_orders", bucketed, "bucket", touched)
-        current.unpersist()
-    after.unpersist()
-    keys.unpersist()
+    the best of its previous silver row and the best of its new versions:
+    merging is associative and a replayed batch gives the same table."""
+    bucket = _bucket(F.col("order_id"))
+    new = silver.stg_sales_orders(bronze_batch).withColumn("bucket", bucket).persist()
+    touched = [r[0] for r in new.select("bucket").distinct().collect()]
+    if touched and store.exists("stg_sales_orders"):
+        current = read_partitions(store, "stg_sales_orders", "bucket", touched)
+        both = silver.as_bronze(current.unionByName(new.drop("bucket")))
+        rewrite_partitions(store, "stg_sales_orders", silver.stg_sales_orders(both).withColumn("bucket", bucket), "bucket", touched)
+    elif touched:
+        replace_partitioned(store, "stg_sales_orders", new, "bucket")
+    new.unpersist()
     return touched
 
 
@@ -186,7 +171,9 @@ def latest_orders_stream(
 
 
 # ---- daily revenue -----------------------------------------------------------
-def daily_revenue_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str) -> DataFrame:
+def daily_revenue_stream(
+    spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Daily revenue kept current from the order stream. Totals are kept per
     silver bucket and date; each micro-batch merges silver and recomputes the
     totals of the buckets it touched from there. A correction thus moves
@@ -204,7 +191,7 @@ def daily_revenue_stream(spark: SparkSession, source: str, store: TableStore, ch
             totals = totals.unionByName(store.read("daily_revenue_state").where(~F.col("bucket").isin(touched)))
         store.replace("daily_revenue_state", totals)
 
-    run_to_end(file_stream(spark, source, ORDER_ROWS_SCHEMA), checkpoint, handle)
+    run_to_end(file_stream(spark, source, ORDER_ROWS_SCHEMA, files_per_batch), checkpoint, handle)
     return store.read("daily_revenue_state").groupBy("date_key").agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum("orders").cast("bigint").alias("orders"),
