@@ -212,7 +212,9 @@ def product_dimension_stream(spark: SparkSession, source: str, store: TableStore
 
 
 # ---- per-file quality --------------------------------------------------------
-def file_quality_stream(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
+def file_quality_stream(
+    spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Per order file seen on the stream: records read, accepted, rejected.
     Each micro-batch writes its per-file counts and its rejected records; the
     result sums the counts per file over all batches."""
@@ -234,7 +236,7 @@ def file_quality_stream(spark: SparkSession, source: str, root: str, checkpoint:
         write_batch(orders_bronze.rejected_orders(typed), root, "order_rejects", batch_id)
         typed.unpersist()
 
-    run_to_end(file_stream(spark, source, ORDER_ROWS_SCHEMA), checkpoint, handle)
+    run_to_end(file_stream(spark, source, ORDER_ROWS_SCHEMA, files_per_batch), checkpoint, handle)
     return read_batches(spark, root, "file_quality").groupBy("file_name").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("rows_read", "rows_accepted", "rows_rejected")]
     )
