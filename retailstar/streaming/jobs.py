@@ -200,14 +200,16 @@ def daily_revenue_stream(
 
 
 # ---- product dimension -------------------------------------------------------
-def product_dimension_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str) -> DataFrame:
+def product_dimension_stream(
+    spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Keep the product dimension current from the catalog file stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = _merge_batch(store, batch)
         store.replace("dim_products", gold.dim_products(silver.stg_product_catalog(state)))
 
-    run_to_end(file_stream(spark, source, CATALOG_DOCS_SCHEMA), checkpoint, handle)
+    run_to_end(file_stream(spark, source, CATALOG_DOCS_SCHEMA, files_per_batch), checkpoint, handle)
     return store.read("dim_products")
 
 
