@@ -28,6 +28,8 @@ VERSION_ORDER = (
     "order_status",
 )
 
+ORDER_PARTS = 256  # tasks that can share the writing of bucketed orders
+
 
 def best_version_first() -> list[Column]:
     """Sort columns that put the current version of an order first."""
@@ -49,7 +51,28 @@ def stg_sales_orders(bronze_orders: DataFrame) -> DataFrame:
     per task before it.
     """
     latest = latest_per_key(bronze_orders, ["order_id"], best_version_first())
-    return latest.select(
+    return latest.select(*silver_columns())
+
+
+def bucketed_sales_orders(bronze_orders: DataFrame, buckets: int) -> DataFrame:
+    """The same rows with ``bucket``, from 0 to ``buckets`` - 1, by hash of order_id.
+
+    They lie ready to be written in folders by bucket: the shuffle that brings the
+    versions of an order together leaves each bucket to a few tasks.
+    """
+    parts = buckets * max(1, ORDER_PARTS // buckets)
+    rows = bronze_orders.withColumns({"bucket": order_bucket(buckets), "__part": order_bucket(parts)}).repartition("__part")
+    return latest_per_key(rows, ["bucket", "__part", "order_id"], best_version_first()).select(*silver_columns(), "bucket")
+
+
+def order_bucket(buckets: int) -> Column:
+    """The number of an order's bucket."""
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
+def silver_columns() -> list[Column | str]:
+    """The columns of silver orders, from bronze ones."""
+    return [
         "order_id",
         "customer_id",
         "store_id",
@@ -63,7 +86,7 @@ def stg_sales_orders(bronze_orders: DataFrame) -> DataFrame:
         F.col("transaction_timestamp").alias("transaction_at"),
         "_file_name",
         F.col("_ingested_at").alias("ingested_at"),
-    )
+    ]
 
 
 def attributes_json(text: str, parsed: str) -> F.Column:

@@ -132,28 +132,26 @@ def ingest_catalog_stream(
 
 
 # ---- silver orders ---------------------------------------------------------
-def _bucket(c, buckets: int = SILVER_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
-
 def merge_silver(store: TableStore, bronze_batch: DataFrame) -> list[int]:
     """Merge a batch of bronze rows into silver orders, stored in hash
     buckets of order_id; only buckets holding the batch's orders are
     rewritten. Returns the numbers of those buckets.
 
     The silver rule is a total order, so the new silver row of an order is
-    the best of its previous silver row and the best of its new versions:
-    merging is associative and a replayed batch gives the same table."""
-    bucket = _bucket(F.col("order_id"))
-    new = silver.stg_sales_orders(bronze_batch).withColumn("bucket", bucket).persist()
-    touched = [r[0] for r in new.select("bucket").distinct().collect()]
-    if touched and store.exists("stg_sales_orders"):
-        current = read_partitions(store, "stg_sales_orders", "bucket", touched)
-        both = silver.as_bronze(current.unionByName(new.drop("bucket")))
-        rewrite_partitions(store, "stg_sales_orders", silver.stg_sales_orders(both).withColumn("bucket", bucket), "bucket", touched)
-    elif touched:
-        replace_partitioned(store, "stg_sales_orders", new, "bucket")
-    new.unpersist()
+    the best of its previous silver row and its new versions: merging is
+    associative and a replayed batch gives the same table. Stored and new rows
+    are shuffled once, together, and the batch is typed once."""
+    new = bronze_batch.persist()
+    try:
+        touched = [r[0] for r in new.select(silver.order_bucket(SILVER_BUCKETS)).distinct().collect()]
+        if touched and store.exists("stg_sales_orders"):
+            current = read_partitions(store, "stg_sales_orders", "bucket", touched)
+            orders = silver.bucketed_sales_orders(silver.as_bronze(current).unionByName(new), SILVER_BUCKETS)
+            rewrite_partitions(store, "stg_sales_orders", orders, "bucket", touched, spread=0)
+        elif touched:
+            replace_partitioned(store, "stg_sales_orders", silver.bucketed_sales_orders(new, SILVER_BUCKETS), "bucket", spread=0)
+    finally:
+        new.unpersist()
     return touched
 
 
@@ -184,7 +182,7 @@ def daily_revenue_stream(
         if not touched:
             return
         orders = read_partitions(store, "stg_sales_orders", "bucket", touched)
-        totals = gold.fct_sales(orders).groupBy(_bucket(F.col("order_id")).alias("bucket"), "date_key").agg(
+        totals = gold.fct_sales(orders).groupBy(silver.order_bucket(SILVER_BUCKETS).alias("bucket"), "date_key").agg(
             reports.revenue().alias("revenue"), reports.order_count().alias("orders"), reports.units().alias("units")
         )
         if store.exists("daily_revenue_state"):

@@ -2,9 +2,11 @@
 
 import pytest
 
+from retailstar import tables
 from retailstar.jobs import incremental
 from retailstar.plans import customers, gold, propensity, silver
 from retailstar.sources.landing import ORDER_ROWS_SCHEMA
+from retailstar.streaming import jobs
 from retailstar.tables import TableStore
 
 PRODUCTS = "product_id string, product_name string, category string, subcategory string"
@@ -57,3 +59,18 @@ def test_no_join_follows_on_pairs_of_products(spark, no_automatic_broadcast):
     found = customers.customers_also_bought(gold.fct_sales(silver_orders(spark)), spark.createDataFrame([], PRODUCTS))
     after_pairing = found._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
     assert "HashAggregate" in after_pairing and "Join" not in after_pairing
+
+
+def exchanges(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange" in line]
+
+
+def test_a_stream_merge_shuffles_stored_and_new_orders_once(spark, tmp_path, monkeypatch):
+    written, spread = [], tables._spread
+    monkeypatch.setattr(tables, "_spread", lambda *args: written.append(spread(*args)) or written[-1])
+    store, order = TableStore(spark, str(tmp_path)), ("SO-1", *[None] * 12)
+    for _ in range(2):
+        jobs.merge_silver(store, spark.createDataFrame([order], incremental.BRONZE_ORDER_SCHEMA))
+    assert [len(exchanges(df)) for df in written] == [1, 1]
+    assert store.read("stg_sales_orders").count() == 1
