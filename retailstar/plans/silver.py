@@ -47,10 +47,11 @@ def stg_sales_orders(bronze_orders: DataFrame) -> DataFrame:
     greatest _file_name and remaining columns. Status filters never apply
     before this choice, so a cancelled latest version is kept as cancelled.
 
-    One shuffle on order_id; the partial window limit keeps one row per order
-    per task before it.
+    Rows are shuffled on order_id before they are sorted. Most orders have one
+    version, so sorting before the shuffle as well would save little of it, and
+    a task that reads a large piece of a compressed file would sort all of that.
     """
-    latest = latest_per_key(bronze_orders, ["order_id"], best_version_first())
+    latest = latest_per_key(bronze_orders.repartition("order_id"), ["order_id"], best_version_first())
     return latest.select(*silver_columns())
 
 

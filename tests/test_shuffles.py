@@ -66,6 +66,11 @@ def exchanges(df):
     return [line for line in plan.splitlines() if "Exchange" in line]
 
 
+def test_orders_are_sorted_only_after_their_shuffle(spark):
+    plan = silver_orders(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
+
+
 def test_a_stream_merge_shuffles_stored_and_new_orders_once(spark, tmp_path, monkeypatch):
     written, spread = [], tables._spread
     monkeypatch.setattr(tables, "_spread", lambda *args: written.append(spread(*args)) or written[-1])
