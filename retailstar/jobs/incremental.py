@@ -15,6 +15,7 @@ from retailstar.plans import catalog_bronze, gold, orders_bronze, reports, silve
 from retailstar.tables import TableStore, append_partitioned, read_partitions, replace_partitioned
 
 SALES_VERSIONS = "sales_versions"
+REPEATED_ORDERS = "repeated_orders"  # ids of all orders stored in several versions, and maybe others
 FACT_BUCKETS = 64  # a merge reads only the buckets it touches
 
 BRONZE_ORDER_SCHEMA = T.StructType(
@@ -36,10 +37,6 @@ BRONZE_ORDER_SCHEMA = T.StructType(
 )
 
 
-def _bucket(key: Column, buckets: int = FACT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
 # ---- incremental fact merge ----------------------------------------------
 def incremental_fact_merge(
     store: TableStore, order_rows: DataFrame, cutoff: Column, buckets: int = FACT_BUCKETS
@@ -59,35 +56,57 @@ def merge_new_orders(store: TableStore, new_rows: DataFrame, buckets: int = FACT
     those stored in the same buckets, and adds it only where it wins. Nothing
     stored is written again, and a merge that is repeated, finished or stopped
     halfway, adds nothing twice.
+
+    Orders that come again are listed before their new versions are added. They
+    are usually few, and only they have versions to compare, here and in readers.
     """
-    new = silver.stg_sales_orders(new_rows).withColumn("bucket", _bucket(F.col("order_id"), buckets))
+    new = silver.bucketed_sales_orders(new_rows, buckets)
     if not store.exists(SALES_VERSIONS):
-        replace_partitioned(store, SALES_VERSIONS, new, "bucket")
+        store.replace(REPEATED_ORDERS, new_rows.select("order_id").limit(0))
+        replace_partitioned(store, SALES_VERSIONS, new, "bucket", spread=0)
         return
-    new = store.replace("merging_orders", new)
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    new = replace_partitioned(store, "merging_orders", new, "bucket", spread=0)
+    touched = [r["bucket"] for r in new.select(silver.order_bucket(buckets).alias("bucket")).distinct().collect()]
     stored = read_partitions(store, SALES_VERSIONS, "bucket", touched)
-    keys = new.select(F.col("order_id").alias("__key"))
-    rivals = stored.join(keys, stored["order_id"].eqNullSafe(keys["__key"]), "left_semi").withColumn("__new", F.lit(0))
-    both = silver.as_bronze(rivals.unionByName(new.drop("bucket").withColumn("__new", F.lit(1))))
+    again = store.replace("orders_again", _among(new.select("order_id"), stored, "left_semi"))
+    if store.exists(REPEATED_ORDERS):
+        store.append(REPEATED_ORDERS, again)
+
+    rivals = _among(stored, again, "left_semi").withColumn("__new", F.lit(0))
+    both = silver.as_bronze(rivals.unionByName(_among(new, again, "left_semi").withColumn("__new", F.lit(1))))
     best = latest_per_key(both, ["order_id"], [*silver.best_version_first(), F.col("__new")]).where("__new = 1")
-    won = best.select("*", _bucket(F.col("order_id"), buckets).alias("bucket")).drop("__new")
-    won = won.withColumnsRenamed({"transaction_timestamp": "transaction_at", "_ingested_at": "ingested_at"})
-    won = store.replace("changed_orders", won)
+    won = _among(new, again, "left_anti").unionByName(best.select(*silver.silver_columns()))
     if not won.isEmpty():
-        append_partitioned(store, SALES_VERSIONS, won, "bucket")
+        append_partitioned(store, SALES_VERSIONS, won.withColumn("bucket", silver.order_bucket(buckets)), "bucket", spread=0)
+
+
+def _among(orders: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """The orders whose id, NULL being one, is among ``others`` (left_semi) or is not (left_anti)."""
+    keys = others.select(F.col("order_id").alias("__key"))
+    return orders.join(keys, orders["order_id"].eqNullSafe(keys["__key"]), how)
+
+
+def _current_sales(store: TableStore) -> DataFrame:
+    """The best stored version of each order. Tables without a list of repeated orders are compared whole."""
+    versions = store.read(SALES_VERSIONS)
+    if not store.exists(REPEATED_ORDERS):
+        return silver.stg_sales_orders(silver.as_bronze(versions))
+    repeated = store.read(REPEATED_ORDERS)
+    several = silver.stg_sales_orders(silver.as_bronze(_among(versions, repeated, "left_semi")))
+    return _among(versions, repeated, "left_anti").unionByName(several)
 
 
 def read_fact(store: TableStore) -> DataFrame:
     """The sales fact from the stored versions, the best one of each order."""
-    return gold.fct_sales(silver.stg_sales_orders(silver.as_bronze(store.read(SALES_VERSIONS))))
+    return gold.fct_sales(_current_sales(store))
 
 
 def compact_sales(store: TableStore, buckets: int = FACT_BUCKETS) -> None:
     """Write the stored sales anew without superseded versions. Worth running
     from time to time, as each merge adds files that every reader opens."""
-    current = silver.stg_sales_orders(silver.as_bronze(store.read(SALES_VERSIONS)))
-    replace_partitioned(store, SALES_VERSIONS, current.withColumn("bucket", _bucket(F.col("order_id"), buckets)), "bucket")
+    current = silver.bucketed_sales_orders(silver.as_bronze(store.read(SALES_VERSIONS)), buckets)
+    replace_partitioned(store, SALES_VERSIONS, current, "bucket", spread=0)
+    store.replace(REPEATED_ORDERS, store.read(SALES_VERSIONS).select("order_id").limit(0))
 
 
 # ---- schema evolution ------------------------------------------------------

@@ -71,11 +71,22 @@ def test_orders_are_sorted_only_after_their_shuffle(spark):
     assert "Sort" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
 
 
-def test_a_stream_merge_shuffles_stored_and_new_orders_once(spark, tmp_path, monkeypatch):
-    written, spread = [], tables._spread
-    monkeypatch.setattr(tables, "_spread", lambda *args: written.append(spread(*args)) or written[-1])
+@pytest.fixture
+def written(monkeypatch):
+    """What is written in folders, as it is shuffled for that."""
+    frames, spread = [], tables._spread
+    monkeypatch.setattr(tables, "_spread", lambda *args: frames.append(spread(*args)) or frames[-1])
+    return frames
+
+
+def test_a_stream_merge_shuffles_stored_and_new_orders_once(spark, tmp_path, written):
     store, order = TableStore(spark, str(tmp_path)), ("SO-1", *[None] * 12)
     for _ in range(2):
         jobs.merge_silver(store, spark.createDataFrame([order], incremental.BRONZE_ORDER_SCHEMA))
     assert [len(exchanges(df)) for df in written] == [1, 1]
     assert store.read("stg_sales_orders").count() == 1
+
+
+def test_new_sales_are_shuffled_once_to_be_stored(spark, tmp_path, written):
+    incremental.merge_new_orders(TableStore(spark, str(tmp_path)), spark.createDataFrame([], incremental.BRONZE_ORDER_SCHEMA))
+    assert [len(exchanges(df)) for df in written] == [1]
