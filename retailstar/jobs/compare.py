@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from retailstar.operators.latest import latest_per_key
 from retailstar.plans import catalog_bronze, gold, orders_bronze, silver
 from retailstar.tables import TableStore
 
@@ -21,6 +22,11 @@ NOT_COMPARED = "updated_at"  # every load renews it
 def build_gold(store: TableStore, name: str, order_rows: DataFrame, catalog_docs: DataFrame) -> dict[str, DataFrame]:
     """The five gold tables of these landed rows; silver orders are written once, as ``name``, for all of them."""
     orders = store.replace(name, silver.stg_sales_orders(orders_bronze.validate_order_rows(order_rows)))
+    return gold_tables(orders, catalog_docs)
+
+
+def gold_tables(orders: DataFrame, catalog_docs: DataFrame) -> dict[str, DataFrame]:
+    """The five gold tables of silver orders and landed documents."""
     catalog = catalog_bronze.catalog_upsert_state(catalog_bronze.parse_catalog_docs(catalog_docs))
     return {
         "dim_products": gold.dim_products(silver.stg_product_catalog(catalog)),
@@ -31,6 +37,16 @@ def build_gold(store: TableStore, name: str, order_rows: DataFrame, catalog_docs
     }
 
 
+def orders_then_and_now(order_rows: DataFrame, cutoff: Column) -> DataFrame:
+    """Silver orders as of ``cutoff``, marked ``then``, and of all landed rows,
+    marked ``now``. An order that no later load replaced is one row with both marks."""
+    bronze = orders_bronze.validate_order_rows(order_rows)
+    rows = bronze.withColumn("then", F.coalesce(F.col("_ingested_at") <= cutoff, F.lit(False))).repartition("order_id")
+    best = latest_per_key(rows, ["order_id", "then"], silver.best_version_first())
+    newest = F.row_number().over(Window.partitionBy("order_id").orderBy("then")) == 1
+    return best.select(*silver.silver_columns(), "then", newest.alias("now"))
+
+
 def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Per key of either table (one row each, NULL matching NULL): the key,
     ``change`` (added, removed, changed or unchanged), and the rows ``before``
@@ -56,15 +72,19 @@ def compare_gold_builds(store: TableStore, order_rows: DataFrame, catalog_docs:
     """Compare gold as of ``cutoff`` with gold of all landed rows: counts per
     table. The added, removed and changed rows are published with their old and
     new values as ``<table>_changes``."""
-    landed = F.col("landed_at") <= cutoff
-    before = build_gold(store, "orders_before", order_rows.where(landed), catalog_docs.where(landed))
-    after = build_gold(store, "orders_after", order_rows, catalog_docs)
+    orders = store.replace("orders_then_and_now", orders_then_and_now(order_rows, cutoff))
+    before = gold_tables(orders.where("then"), catalog_docs.where(F.col("landed_at") <= cutoff))
+    after = gold_tables(orders.where("now"), catalog_docs)
+    # Orders that no load replaced are the same in both and need no matching.
+    before["fct_sales"], after["fct_sales"] = (gold.fct_sales(orders.where(w)) for w in ("then and not now", "now and not then"))
+    same = {"fct_sales": orders.where("then and now").count()}
     kinds, counts = ("added", "removed", "changed", "unchanged"), []
     for name, key in KEYS.items():
         seen = Observation(name)
         changes = row_changes(before[name], after[name], key).observe(seen, *[F.count_if(F.col("change") == k).alias(k) for k in kinds])
         store.replace(f"{name}_changes", changes.where("change <> 'unchanged'"))
-        n = seen.get
+        n = dict(seen.get)
+        n["unchanged"] += same.get(name, 0)
         kept = n["changed"] + n["unchanged"]
         counts.append((name, n["removed"] + kept, n["added"] + kept, *[n[k] for k in kinds]))
     columns = ("rows_before", "rows_after", *kinds)

@@ -1,9 +1,10 @@
 """Large tables are shuffled no more often than their results need. The rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailstar import tables
-from retailstar.jobs import incremental
+from retailstar.jobs import compare, incremental
 from retailstar.plans import customers, gold, propensity, silver
 from retailstar.sources.landing import ORDER_ROWS_SCHEMA
 from retailstar.streaming import jobs
@@ -90,3 +91,8 @@ def test_a_stream_merge_shuffles_stored_and_new_orders_once(spark, tmp_path, wri
 def test_new_sales_are_shuffled_once_to_be_stored(spark, tmp_path, written):
     incremental.merge_new_orders(TableStore(spark, str(tmp_path)), spark.createDataFrame([], incremental.BRONZE_ORDER_SCHEMA))
     assert [len(exchanges(df)) for df in written] == [1]
+
+
+def test_one_shuffle_gives_the_orders_of_two_builds(spark):
+    orders = compare.orders_then_and_now(spark.createDataFrame([], ORDER_ROWS_SCHEMA), F.lit("2026-01-01").cast("timestamp_ntz"))
+    assert len(exchanges(orders)) == 1
