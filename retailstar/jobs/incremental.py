@@ -77,7 +77,7 @@ def merge_new_orders(store: TableStore, new_rows: DataFrame, buckets: int = FACT
     best = latest_per_key(both, ["order_id"], [*silver.best_version_first(), F.col("__new")]).where("__new = 1")
     won = _among(new, again, "left_anti").unionByName(best.select(*silver.silver_columns()))
     if not won.isEmpty():
-        append_partitioned(store, SALES_VERSIONS, won.withColumn("bucket", silver.order_bucket(buckets)), "bucket", spread=0)
+        append_partitioned(store, SALES_VERSIONS, won.withColumn("bucket", silver.order_bucket(buckets)), "bucket", 0)
 
 
 def _among(orders: DataFrame, others: DataFrame, how: str) -> DataFrame:
