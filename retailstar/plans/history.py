@@ -44,9 +44,11 @@ def order_version_history(bronze_orders: DataFrame) -> DataFrame:
 def versions_per_load(bronze_orders: DataFrame) -> DataFrame:
     """The best version of each order (NULL being one) within every load time
     that carried it. A later load always wins, so this is also the order's
-    state from that load to the next one."""
+    state from that load to the next one. Rows are shuffled before they are
+    sorted, as in silver orders."""
     best = F.max(F.struct(*VERSION_ORDER)).alias("best")
-    return bronze_orders.groupBy("order_id", F.col("_ingested_at").alias("loaded_at")).agg(best).select("order_id", "loaded_at", "best.*")
+    orders = bronze_orders.repartition("order_id").groupBy("order_id", F.col("_ingested_at").alias("loaded_at"))
+    return orders.agg(best).select("order_id", "loaded_at", "best.*")
 
 
 def revenue_changes_by_load(bronze_orders: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from retailstar import tables
 from retailstar.jobs import compare, incremental, undo
-from retailstar.plans import customers, gold, propensity, silver
+from retailstar.plans import customers, gold, history, propensity, silver
 from retailstar.sources.landing import ORDER_ROWS_SCHEMA
 from retailstar.streaming import jobs
 from retailstar.tables import TableStore
@@ -68,8 +68,10 @@ def exchanges(df):
 
 
 def test_orders_are_sorted_only_after_their_shuffle(spark):
-    plan = silver_orders(spark)._jdf.queryExecution().executedPlan().toString()
-    assert "Sort" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
+    per_load = history.versions_per_load(spark.createDataFrame([], incremental.BRONZE_ORDER_SCHEMA))
+    for orders in (silver_orders(spark), per_load):
+        plan = orders._jdf.queryExecution().executedPlan().toString()
+        assert "Sort" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
 
 
 @pytest.fixture
