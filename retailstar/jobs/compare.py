@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from retailstar.operators.latest import latest_per_key
+from retailstar.operators.latest import brought_together, latest_per_key
 from retailstar.plans import catalog_bronze, gold, orders_bronze, silver
 from retailstar.tables import TableStore
 
@@ -41,8 +41,8 @@ def orders_then_and_now(order_rows: DataFrame, cutoff: Column) -> DataFrame:
     """Silver orders as of ``cutoff``, marked ``then``, and of all landed rows,
     marked ``now``. An order that no later load replaced is one row with both marks."""
     bronze = orders_bronze.validate_order_rows(order_rows)
-    rows = bronze.withColumn("then", F.coalesce(F.col("_ingested_at") <= cutoff, F.lit(False))).repartition("order_id")
-    best = latest_per_key(rows, ["order_id", "then"], silver.best_version_first())
+    rows = bronze.withColumn("then", F.coalesce(F.col("_ingested_at") <= cutoff, F.lit(False)))
+    best = latest_per_key(brought_together(rows, "order_id"), ["order_id", "then"], silver.best_version_first())
     newest = F.row_number().over(Window.partitionBy("order_id").orderBy("then")) == 1
     return best.select(*silver.silver_columns(), "then", newest.alias("now"))
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstar.operators.latest import latest_per_key
+from retailstar.operators.latest import brought_together, latest_per_key
 from retailstar.operators.median import exact_medians
 from retailstar.operators.periods import collapse_periods
 from retailstar.plans.reports import order_count, revenue, units
@@ -47,7 +47,7 @@ def versions_per_load(bronze_orders: DataFrame) -> DataFrame:
     state from that load to the next one. Rows are shuffled before they are
     sorted, as in silver orders."""
     best = F.max(F.struct(*VERSION_ORDER)).alias("best")
-    orders = bronze_orders.repartition("order_id").groupBy("order_id", F.col("_ingested_at").alias("loaded_at"))
+    orders = brought_together(bronze_orders, "order_id").groupBy("order_id", F.col("_ingested_at").alias("loaded_at"))
     return orders.agg(best).select("order_id", "loaded_at", "best.*")
 
 

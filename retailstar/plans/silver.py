@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.operators.latest import latest_per_key
+from retailstar.operators.latest import brought_together, latest_per_key
 
 # Bronze columns in the order that picks an order's current version: the greatest wins, NULL lowest.
 VERSION_ORDER = (
@@ -51,7 +51,7 @@ def stg_sales_orders(bronze_orders: DataFrame) -> DataFrame:
     version, so sorting before the shuffle as well would save little of it, and
     a task that reads a large piece of a compressed file would sort all of that.
     """
-    latest = latest_per_key(bronze_orders.repartition("order_id"), ["order_id"], best_version_first())
+    latest = latest_per_key(brought_together(bronze_orders, "order_id"), ["order_id"], best_version_first())
     return latest.select(*silver_columns())
 
 
@@ -62,8 +62,8 @@ def bucketed_sales_orders(bronze_orders: DataFrame, buckets: int) -> DataFrame:
     versions of an order together leaves each bucket to a few tasks.
     """
     parts = buckets * max(1, ORDER_PARTS // buckets)
-    rows = bronze_orders.withColumns({"bucket": order_bucket(buckets), "__part": order_bucket(parts)}).repartition("__part")
-    return latest_per_key(rows, ["bucket", "__part", "order_id"], best_version_first()).select(*silver_columns(), "bucket")
+    rows = bronze_orders.withColumns({"bucket": order_bucket(buckets), "__part": order_bucket(parts)})
+    return latest_per_key(brought_together(rows, "__part"), ["bucket", "__part", "order_id"], best_version_first()).select(*silver_columns(), "bucket")
 
 
 def order_bucket(buckets: int) -> Column:

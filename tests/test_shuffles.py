@@ -74,6 +74,13 @@ def test_orders_are_sorted_only_after_their_shuffle(spark):
         assert "Sort" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
 
 
+def test_large_order_tables_are_sorted_in_more_tasks(spark):
+    for ids, tasks in ((10, 8), (1 << 27, 200)):
+        columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in incremental.BRONZE_ORDER_SCHEMA.fields[1:]]
+        orders = spark.range(ids).select(F.col("id").cast("string").alias("order_id"), *columns)
+        assert f", {tasks})" in exchanges(silver.stg_sales_orders(orders))[0]
+
+
 @pytest.fixture
 def written(monkeypatch):
     """What is written in folders, as it is shuffled for that."""
