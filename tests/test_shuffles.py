@@ -1,10 +1,12 @@
 """Large tables are shuffled no more often than their results need. The rows are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from retailstar import tables
-from retailstar.jobs import compare, incremental, undo
+from retailstar.jobs import compare, incremental, ingest, undo
 from retailstar.plans import customers, gold, history, propensity, silver
 from retailstar.sources.landing import ORDER_ROWS_SCHEMA
 from retailstar.streaming import jobs
@@ -102,6 +104,27 @@ def test_new_sales_are_shuffled_once_to_be_stored(spark, tmp_path, written):
     assert [len(exchanges(df)) for df in written] == [1]
 
 
+def test_a_load_types_each_order_once(spark, tmp_path):
+    quarantined = []
+
+    class Watched(TableStore):
+        def replace(self, name, df, partition_by=None):
+            quarantined.append((name, df._jdf.queryExecution().executedPlan().toString()))
+            return super().replace(name, df, partition_by)
+
+    file, at = "landing/sales_orders_01072025_r00.csv", dt.datetime(2025, 7, 1, 7)
+    order = lambda key, quantity: (file, key, "C1", "ST-101", "Banff", "AB", "P1", quantity, "2.50", "5.00", "2025-06-30", None, at)
+    rows = spark.createDataFrame([order("SO-1", "2"), order("SO-2", "two")], ORDER_ROWS_SCHEMA)
+    store = Watched(spark, str(tmp_path))
+    for _ in range(2):
+        report = ingest.load_sales_orders(store, rows, spark.createDataFrame([(file,)], "file_name string"))
+        assert (report.rows_read, report.rows_loaded, report.rows_rejected, report.table_rows) == (2, 1, 1, 1)
+    assert [(r["order_id"], r["quantity"]) for r in store.read(ingest.RAW_ORDERS).collect()] == [("SO-1", 2)]
+    assert [(r["order_id"], r["quantity"], r["reason"], r["layout"]) for r in store.read(ingest.ORDER_QUARANTINE).collect()] == [("SO-2", "two", "quantity", "old")]
+    assert [name for name, _ in quarantined] == [ingest.ORDER_QUARANTINE] * 2
+    assert not any("try_cast" in plan for _, plan in quarantined)
+
+
 def test_one_shuffle_gives_the_orders_of_two_builds(spark):
     orders = compare.orders_then_and_now(spark.createDataFrame([], ORDER_ROWS_SCHEMA), F.lit("2026-01-01").cast("timestamp_ntz"))
     assert len(exchanges(orders)) == 1
