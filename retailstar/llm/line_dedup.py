@@ -25,6 +25,8 @@ from retailstar.llm.storage import saved
 
 #: The low half of a 64-bit number.
 LOW = (1 << 32) - 1
+#: So many bits mark the texts that lose something, in rows of ROW_BITS each: 16 MB in all at any size of the data.
+BITS, ROW_BITS = 1 << 27, 1 << 15
 #: What \s matches.
 SPACE = " \t\n\x0b\f\r"
 
@@ -123,6 +125,18 @@ def kept_parts(docs: DataFrame, min_words: int) -> DataFrame:
     return saved(runs.select("key", after.alias("begins"), F.transform(begins, lambda x: x["at"]).alias("ends")))
 
 
+def with_changed(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """rows with changed: true if row_key is a key of `parts`, and for a few others by chance."""
+    place = lambda key: F.pmod(key, F.lit(BITS))
+    row = lambda key: F.shiftright(place(key), ROW_BITS.bit_length() - 1)
+    bit = lambda key: place(key).bitwiseAND(F.lit(ROW_BITS - 1))
+    marks = saved(parts.groupBy(row("key").alias("mark_row")).agg(F.bitmap_construct_agg(bit(F.col("key"))).alias("marks")))
+    at = bit("row_key").cast("int")
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(marks), row("row_key") == F.col("mark_row"), "left")
+    return found.select(*rows.columns, F.coalesce(F.getbit(byte, at.bitwiseAND(F.lit(7))) == 1, F.lit(False)).alias("changed"))
+
+
 def deduplicate_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """docs with every run of at least `min_words` words deleted that repeats earlier text.
 
@@ -135,11 +149,13 @@ def deduplicate_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     key = F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text"))
     parts = kept_parts(docs.select(key.alias("key"), F.col("doc_id").cast("bigint"), F.col("text").cast("string")), min_words)
-    rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
-    joined = rows.join(parts.select(F.struct("*").alias("kept")), F.col("row_key") == F.col("kept.key"), "left")
+    # Only texts that lose something are shuffled to where their parts are.
+    rows = with_changed(docs.select(F.struct("*").alias("row"), key.alias("row_key")), parts)
+    joined = rows.where("changed").join(parts.select(F.struct("*").alias("kept")), F.col("row_key") == F.col("kept.key"), "left")
     words = F.when(F.col("kept").isNotNull(), F.regexp_extract_all(F.col("row.text"), F.lit(r"\s*\S+\s*"), F.lit(0)))
     joined = joined.withColumn("words", words)
     ends = F.concat("kept.ends", F.array(F.size("words")))
     left = F.flatten(F.zip_with("kept.begins", ends, lambda a, b: F.slice("words", a + 1, b - a)))
     text = F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(F.array_join(left, ""))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    cut = joined.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    return cut.union(rows.where("not changed").select("row.*"))

@@ -77,3 +77,16 @@ def test_full_copies_go_although_an_earlier_text_quotes_a_part(spark):
     own = [sentence(draw) for _ in range(4)]
     rows = [(0, own[0] + parts[1] + parts[2] + own[1]), (1, own[2] + "".join(parts)), (2, own[3] + "".join(parts))]
     assert texts(deduplicate_lines(spark.createDataFrame(rows, SCHEMA))) == dict(rows[:2]) | {2: own[3]}
+
+
+def test_only_texts_that_lose_something_are_shuffled(spark):
+    rows = [(k, f"Own text {k}. " + "Again. " * 60 * (k % 2)) for k in range(40)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = deduplicate_lines(spark.createDataFrame(rows, SCHEMA))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        got = texts(out)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert all(got[k] == text for k, text in rows[::2]) and all(got[k] != text for k, text in rows[1::2])
+    assert "SortMergeJoin" in plan and "SortMergeJoin" not in plan.split("\n   +- ")[-1]
